@@ -43,7 +43,9 @@ def day_glob(as_of: dt.date, days_to_load: int) -> str:
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """Drop stored copies of one file line: rows equal in ``(object_key, line_no)``."""
-    return lines.dropDuplicates(["object_key", "line_no"])
+    cols = [c for c in lines.columns]
+    # Copies are equal in every column, so a plain distinct drops them with a hash aggregate.
+    return lines.select(*cols).distinct()
 
 
 def split_staged_key(key: Column | str) -> dict[str, Column]:
