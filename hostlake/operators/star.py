@@ -76,6 +76,14 @@ def resolve_fact(
     fact: DataFrame, dim_host: DataFrame, dim_category: DataFrame, dim_vendor: DataFrame
 ) -> DataFrame:
     """Fact rows with each key replaced by its natural value (null when null or unmatched)."""
+    counted = resolve_fact_counts(fact, dim_host, dim_category, dim_vendor)
+    return expand_counts(counted).select("date", "host", "category", "vendor")
+
+
+def resolve_fact_counts(
+    fact: DataFrame, dim_host: DataFrame, dim_category: DataFrame, dim_vendor: DataFrame
+) -> DataFrame:
+    """Distinct fact rows resolved to natural values, with their count ``n``."""
     counted = fact.groupBy("date", "host_key", "category_key", "vendor_key").agg(F.count(F.lit(1)).alias("n"))
     hosts = dim_host.select("host_key", "host")
     cats = broadcast_if_small(dim_category.select("category_key", "category"))
@@ -86,4 +94,4 @@ def resolve_fact(
         .join(vendors, "vendor_key", "left")
         .select("date", "host", "category", "vendor", "n")
     )
-    return expand_counts(joined).select("date", "host", "category", "vendor")
+    return joined

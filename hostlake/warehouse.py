@@ -52,7 +52,9 @@ class Warehouse:
             except Exception:
                 return False
         local = p.replace("file:", "")
-        return os.path.isdir(local) and os.path.exists(os.path.join(local, "_SUCCESS"))
+        if not os.path.isdir(local):
+            return False
+        return any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(local))
 
     def schema(self, name: str) -> T.StructType:
         return ALL_TABLES[name]
