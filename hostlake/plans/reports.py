@@ -336,3 +336,29 @@ def weekly_listing_trend(silver: DataFrame, calendar: DataFrame) -> DataFrame:
             F.countDistinct("date").alias("n_days"),
         )
     )
+
+
+def vendor_jaccard(silver: DataFrame) -> DataFrame:
+    """All-time Jaccard similarity of every pair of vendors that share at least one host."""
+    sizes = _set_sizes(silver.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
+    both = _pair_counts(vendor_sets_by_key(silver.withColumn("_all", F.lit(0)), ["_all"]), ["_all"]).drop("_all")
+    a = sizes.select(F.col("vendor").alias("vendor_a"), F.col("n").alias("n_a"))
+    b = sizes.select(F.col("vendor").alias("vendor_b"), F.col("n").alias("n_b"))
+    return both.join(a, "vendor_a").join(b, "vendor_b").withColumn(
+        "jaccard", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    )
+
+
+def vendor_similarity_components(silver: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Vendors grouped into connected clusters of strongly overlapping all-time host lists.
+
+    Two vendors are linked when the Jaccard similarity of their host sets is at least
+    ``threshold``; a component is named by its smallest vendor.
+    """
+    from hostlake.operators.graph import connected_components
+
+    vertices = _hosts(silver).select(F.col("vendor").alias("id")).distinct()
+    links = vendor_jaccard(silver).where(F.col("jaccard") >= threshold)
+    comps = connected_components(vertices, links.select(F.col("vendor_a").alias("src"), F.col("vendor_b").alias("dst")))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
+    return comps.join(sizes, "component").select(F.col("id").alias("vendor"), "component", "n_members")

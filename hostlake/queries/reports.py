@@ -6,7 +6,10 @@ the tests compare the Spark plans with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlake.plans import reports
 from hostlake.plans.calendar import calendar
@@ -257,3 +260,33 @@ SELECT category, CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS I
        count(*) AS n_rows, count(DISTINCT value) AS n_hosts, count(DISTINCT date) AS n_days
 FROM silver_hosts GROUP BY 1, 2, 3
 """
+
+
+def vendor_similarity_components(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Vendors grouped into connected clusters of strongly overlapping all-time host lists."""
+    return reports.vendor_similarity_components(open_lake(spark, lake_dir).silver_hosts(), threshold=0.3)
+
+
+#: The last day of the first status batch; the second batch starts the day after.
+STATUS_SPLIT_DAY = dt.date(2025, 4, 20)
+
+
+def host_status_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The per-feed host status table after merging two batches of silver in order."""
+    from hostlake.plans import status
+    from hostlake.session import fresh_folder
+
+    silver = open_lake(spark, lake_dir).silver_hosts()
+    path = fresh_folder(spark, "host-status")
+    status.merge_batch(spark, path, silver.where(F.col("date") <= F.lit(STATUS_SPLIT_DAY)))
+    status.merge_batch(spark, path, silver.where(F.col("date") > F.lit(STATUS_SPLIT_DAY)))
+    return status.status_with_activity(spark, path, silver)
+
+
+HOST_STATUS_UPSERT_SQL = """
+WITH l AS (SELECT category, vendor, max(date) AS latest FROM silver_hosts GROUP BY ALL)
+SELECT s.value AS host, s.category, s.vendor, min(s.date) AS first_seen, max(s.date) AS last_seen,
+       max(s.date) = any_value(l.latest) AS is_active
+FROM silver_hosts s JOIN l ON l.category = s.category AND l.vendor = s.vendor
+WHERE s.value IS NOT NULL GROUP BY s.value, s.category, s.vendor
+"""

@@ -33,3 +33,49 @@ CASES = [
 def test_report_matches_sql(spark, request, lake, query, sql):
     path = request.getfixturevalue(lake)
     assert_same_bag(query(spark, path), duck(path), sql)
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_host_status_upsert(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    assert_same_bag(q.host_status_upsert(spark, path), duck(path), q.HOST_STATUS_UPSERT_SQL)
+
+
+def test_status_merge_is_idempotent(spark, lake_dir):
+    from pyspark.sql import functions as F
+
+    from hostlake.lake import Lake
+    from hostlake.plans import status
+    from hostlake.session import fresh_folder
+
+    silver = Lake(spark, lake_dir).silver_hosts()
+    path = fresh_folder(spark, "status-test")
+    batch = silver.where(F.col("date") > F.lit(q.STATUS_SPLIT_DAY))
+    status.merge_batch(spark, path, batch)
+    once = sorted(tuple(r) for r in status.read_status(spark, path).collect())
+    status.merge_batch(spark, path, batch)
+    assert sorted(tuple(r) for r in status.read_status(spark, path).collect()) == once
+
+
+def test_vendor_components_match_union_find(spark, lake_dir):
+    con = duck(lake_dir)
+    sets = {}
+    for v, h in con.execute("SELECT DISTINCT vendor, value FROM silver_hosts WHERE value IS NOT NULL").fetchall():
+        sets.setdefault(v, set()).add(h)
+    parent = {v: v for v in sets}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    names = sorted(sets)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.3:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    comp = {v: min(u for u in names if find(u) == find(v)) for v in names}
+    size = {v: sum(1 for u in names if find(u) == find(v)) for v in names}
+    got = {r["vendor"]: (r["component"], r["n_members"]) for r in q.vendor_similarity_components(spark, lake_dir).collect()}
+    assert got == {v: (comp[v], size[v]) for v in names}
