@@ -62,3 +62,20 @@ FROM g JOIN l ON l.param_str = g.param_str
 def validate_feed_config(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every feed's configuration checked before a run: problem codes and a validity flag."""
     return validate_feeds(open_lake(spark, lake_dir).feeds())
+
+
+def land_manifest(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed, the vendor objects its landing would copy and those it skips, with the reason."""
+    from hostlake.plans.landing import manifest
+
+    lake = open_lake(spark, lake_dir)
+    return manifest(lake.source_objects(), load_feeds(lake.feeds()))
+
+
+LAND_MANIFEST_SQL = r"""
+SELECT f.category, f.vendor, o.object_key, o.size_bytes,
+       CASE WHEN ends_with(o.object_key, '/') THEN 'folder'
+            WHEN o.size_bytes = 0 THEN 'empty'
+            WHEN regexp_matches(regexp_extract(o.object_key, '[^/]*$'), '^[_.]') THEN 'hidden' END AS skip_reason
+FROM source_objects o JOIN feeds f ON starts_with(o.object_key, f.source_prefix)
+"""

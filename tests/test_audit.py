@@ -57,3 +57,9 @@ def test_validate_feed_problem_codes(spark):
         "many": (["bad_days", "bad_pattern", "unsupported_type"], False),
         "json": ([], True),
     }
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_land_manifest(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    assert_same_bag(q.land_manifest(spark, path), duck(path), q.LAND_MANIFEST_SQL)
