@@ -24,9 +24,6 @@ from hostlake.feeds import EXTENSIONS, Feed
 from hostlake.functions import paths
 from hostlake.functions._util import as_col
 
-#: Key layout of a staged bronze file: the feed's sink prefix, a day folder and a base name.
-STAGED_KEY_PATTERN = r"^(.*)/([^/]*)/([^/]*)$"
-
 #: Past this many window prefixes the key filter is left to the join alone.
 MAX_PREFIX_FILTERS = 512
 
@@ -49,12 +46,20 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_staged_key(key: Column | str) -> dict[str, Column]:
-    """Parts of a key laid out as ``prefix/day/name``."""
+    """Parts of a key laid out as ``prefix/day/name``; all '' when it has fewer than two '/'.
+
+    Plain string functions, no regular expression: this runs on every bronze line.
+    """
     k = as_col(key)
+    name = F.substring_index(k, "/", -1)
+    rest = F.substr(k, F.lit(1), F.length(k) - F.length(name) - 1)
+    day = F.substring_index(rest, "/", -1)
+    prefix = F.substr(rest, F.lit(1), F.length(rest) - F.length(day) - 1)
+    deep = F.length(k) - F.length(F.replace(k, F.lit("/"), F.lit(""))) >= 2
     return {
-        "key_prefix": F.regexp_extract(k, STAGED_KEY_PATTERN, 1),
-        "day_text": F.regexp_extract(k, STAGED_KEY_PATTERN, 2),
-        "file_name": F.regexp_extract(k, STAGED_KEY_PATTERN, 3),
+        "key_prefix": F.when(deep, prefix).otherwise(F.lit("")),
+        "day_text": F.when(deep, day).otherwise(F.lit("")),
+        "file_name": F.when(deep, name).otherwise(F.lit("")),
     }
 
 
