@@ -26,28 +26,32 @@ def base_name(key) -> Column:
 
 def parent_segment(key) -> Column:
     """The path segment just before the base name; '' for a key without ``/``."""
-    return F.regexp_extract(as_col(key), r"([^/]*)/[^/]*$", 1)
+    k = as_col(key)
+    return F.when(k.contains("/"), F.substring_index(F.substring_index(k, "/", -2), "/", 1)).otherwise(F.lit(""))
 
 
 def parent_folder(key) -> Column:
     """Everything before the last ``/``; '' for a key without ``/``."""
-    return F.regexp_extract(as_col(key), r"^(.*)/[^/]*$", 1)
+    k = as_col(key)
+    return F.when(k.contains("/"), F.substr(k, F.lit(1), F.length(k) - F.length(base_name(k)) - 1)).otherwise(F.lit(""))
 
 
 def extension(key) -> Column:
     """The base name's last ``.`` and what follows, or '' when it has no ``.``."""
-    return F.regexp_extract(base_name(key), r"(\.[^.]*)$", 1)
+    name = base_name(key)
+    return F.when(name.contains("."), F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise(F.lit(""))
 
 
 def stem(key) -> Column:
     """The base name without its extension."""
-    return F.regexp_replace(base_name(key), r"\.[^.]*$", "")
+    name = base_name(key)
+    return F.substr(name, F.lit(1), F.length(name) - F.length(extension(key)))
 
 
 def parse_day(text) -> Column:
     """``yyyy-MM-dd`` text to a date when it is a real calendar day, else null."""
     t = as_col(text)
-    return F.when(t.rlike(DAY_FOLDER_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when((F.length(t) == 10) & t.rlike(DAY_FOLDER_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def folder_date(key) -> Column:
@@ -55,9 +59,23 @@ def folder_date(key) -> Column:
     return parse_day(parent_segment(key))
 
 
+def stamp_text(key) -> Column:
+    """The last ``_yyyyMMdd_HHmmss`` in the file stem, without its '_'; '' when there is none.
+
+    Stems normally end in their stamp, which is checked on the last 16 characters; only
+    other stems are searched with a regular expression.
+    """
+    s = stem(key)
+    tail = F.substr(s, F.greatest(F.length(s) - 14, F.lit(1)), F.lit(15))
+    ends_in_stamp = (F.length(s) >= 16) & F.substr(s, F.greatest(F.length(s) - 15, F.lit(1)), F.lit(16)).rlike(
+        r"^_\d{8}_\d{6}$"
+    )
+    return F.when(ends_in_stamp, tail).otherwise(F.regexp_extract(s, STAMP_PATTERN, 1))
+
+
 def run_stamp(key) -> Column:
     """The last ``_yyyyMMdd_HHmmss`` in the file stem as a timestamp (session time zone), or null."""
-    text = F.regexp_extract(stem(key), STAMP_PATTERN, 1)
+    text = stamp_text(key)
     return F.when(text != "", F.try_to_timestamp(text, F.lit(STAMP_FORMAT)))
 
 

@@ -145,21 +145,35 @@ def missing_landing_days(lines: DataFrame, feeds: Sequence[Feed], first: dt.date
     return expected.join(folders, "folder", "left_anti").select("category", "vendor", "date")
 
 
+def distinct_keys(lines: DataFrame) -> DataFrame:
+    """One row per object key, with its stored line rows counted as ``_rows``.
+
+    Filters on per-key expressions are written ``after_keys(...)`` so that the optimizer
+    keeps them above the aggregation: they then run once per file instead of once per line.
+    """
+    return lines.groupBy("object_key").agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def after_keys(cond: Column) -> Column:
+    """A per-key filter that references the key count, so it is not pushed below the grouping."""
+    return F.when(F.col("_rows") > 0, cond).otherwise(F.lit(False))
+
+
 def _day_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Distinct keys laid out as ``<sink_prefix>/<yyyy-MM-dd>/<name>``, tagged with their feed."""
-    keys = lines.select("object_key").distinct()
+    keys = distinct_keys(lines)
     parts = bronze.split_staged_key("object_key")
     spark = lines.sparkSession
     feeds_t = F.broadcast(feed_table(spark, feeds).select("category", "vendor", "sink_prefix"))
-    tagged = keys.withColumns(parts).where(F.col("file_name") != "")
-    joined = tagged.join(feeds_t, tagged["key_prefix"] == feeds_t["sink_prefix"])
-    return joined.withColumn("date", paths.parse_day("day_text")).where(F.col("date").isNotNull())
+    tagged = keys.withColumns(parts).withColumn("date", paths.parse_day("day_text"))
+    tagged = tagged.where(after_keys((F.col("file_name") != "") & F.col("date").isNotNull()))
+    return tagged.join(feeds_t, tagged["key_prefix"] == feeds_t["sink_prefix"]).drop("_rows")
 
 
 def double_landed_days(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Feed-days whose folder holds files of two or more distinct run stamps."""
     files = _day_files(lines, feeds).withColumn(
-        "stamp_text", F.regexp_extract(paths.stem("object_key"), paths.STAMP_PATTERN, 1)
+        "stamp_text", paths.stamp_text("object_key")
     )
     return (
         files.groupBy("category", "vendor", "date")
@@ -173,16 +187,15 @@ def double_landed_days(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def late_landed_files(lines: DataFrame) -> DataFrame:
     """Files whose run stamp falls on another day than their folder's."""
-    keys = lines.select("object_key").distinct()
-    tagged = keys.select(
+    tagged = distinct_keys(lines).select(
         "object_key",
+        "_rows",
         paths.folder_date("object_key").alias("folder_date"),
         paths.run_stamp("object_key").alias("stamp"),
     )
-    return (
-        tagged.where(F.col("folder_date").isNotNull() & F.col("stamp").isNotNull())
-        .withColumn("days_late", F.datediff(F.to_date("stamp"), F.col("folder_date")).cast("int"))
-        .where(F.col("days_late") != 0)
+    late = tagged.withColumn("days_late", F.datediff(F.to_date("stamp"), F.col("folder_date")).cast("int"))
+    return late.where(after_keys(F.coalesce(F.col("days_late") != 0, F.lit(False)))).select(
+        "object_key", "folder_date", "stamp", "days_late"
     )
 
 

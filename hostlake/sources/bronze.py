@@ -24,8 +24,8 @@ from hostlake.feeds import EXTENSIONS, Feed
 from hostlake.functions import paths
 from hostlake.functions._util import as_col
 
-#: Past this many window prefixes the key filter is left to the join alone.
-MAX_PREFIX_FILTERS = 512
+#: Past this many day prefixes the pushed key filter names feed folders only.
+MAX_PREFIX_FILTERS = 64
 
 
 def window_days(as_of: dt.date, days_to_load: int) -> list[dt.date]:
@@ -94,6 +94,9 @@ def window_prefix_filter(key: Column, feeds: Sequence[Feed], as_of: dt.date, all
             for d in (all_days if all_days is not None else window_days(as_of, f.days_to_load or 0))
         }
     )
+    if len(prefixes) > MAX_PREFIX_FILTERS:
+        # Long windows: filter on the feeds' folders only and leave the days to the join.
+        prefixes = sorted({f"{f.sink_prefix}/" for f in feeds if EXTENSIONS.get(f.data_type)})
     if not prefixes or len(prefixes) > MAX_PREFIX_FILTERS:
         return None
     cond = None
