@@ -37,14 +37,16 @@ def new_members(candidates: DataFrame, dim: DataFrame, natural_col: str) -> Data
 def expand_counts(counted: DataFrame, n_col: str = "n") -> DataFrame:
     """Turn each row carrying a count ``n`` back into ``n`` identical rows.
 
-    Rows are first split into chunks of at most ``EXPAND_CHUNK``; chunks of one large
-    group are spread over tasks before they are expanded.
+    Rows are first split into chunks of at most ``EXPAND_CHUNK``; the chunks are hashed on
+    all their columns, so the chunks of one large group land on different tasks and no
+    task expands more than its share.
     """
     n = F.col(n_col)
     chunks = counted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / EXPAND_CHUNK).cast("long")))
     ).withColumn("_m", F.least(F.lit(EXPAND_CHUNK).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK))
-    spread = chunks.repartition("date", "_chunk") if "date" in counted.columns else chunks
+    keys = [c for c in counted.columns if c != n_col] + ["_chunk"]
+    spread = chunks.repartition(*keys)
     out = spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))))
     return out.drop("_chunk", "_m", "_i", n_col)
 

@@ -31,11 +31,6 @@ from hostlake.operators.feed_match import match_source_prefix
 from hostlake.session import cut_lineage
 from hostlake.warehouse import Warehouse
 
-OUTCOME_SCHEMA = (
-    "category string, vendor string, file_source string, file_destination string, is_success boolean, ts timestamp"
-)
-
-
 def manifest(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per feed, every listed object under its source prefix and why it would be skipped."""
     matched = match_source_prefix(listing.select("object_key", "size_bytes"), "object_key", feeds)
