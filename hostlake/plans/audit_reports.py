@@ -62,3 +62,47 @@ def stage_audit_latest(ops_stage_load: DataFrame) -> DataFrame:
         F.when(F.col("last_is_success"), F.lit("")).otherwise(F.col("_err")).alias("last_error"),
         "last_success_ts",
     )
+
+
+def feed_freshness(
+    feeds: Sequence[Feed],
+    bronze_keys: DataFrame,
+    ops_stage_load: DataFrame,
+    silver: DataFrame,
+    as_of,
+) -> DataFrame:
+    """Per feed: last landing day in bronze, last successful staging, last silver day, and
+    how many days before ``as_of`` each of them lies (null when never)."""
+    from hostlake.functions import paths
+    from hostlake.operators.feed_match import feed_table
+
+    spark = bronze_keys.sparkSession
+    table = feed_table(spark, feeds).select("category", "vendor", "sink_prefix")
+    landed = (
+        match_sink_prefix(bronze_keys.select("object_key").distinct(), "object_key", feeds)
+        .groupBy("category", "vendor")
+        .agg(F.max(paths.folder_date("object_key")).alias("last_landed"))
+    )
+    staged = (
+        ops_stage_load.where(F.col("is_success"))
+        .select(F.regexp_extract("param_str", r"(?:^| )source_prefix: (\S+)", 1).alias("sink_prefix"), "ts")
+        .groupBy("sink_prefix")
+        .agg(F.max("ts").alias("last_staged_ts"))
+    )
+    in_silver = silver.groupBy("category", "vendor").agg(F.max("date").alias("last_silver_date"))
+    day = F.lit(as_of)
+    return (
+        table.join(landed, ["category", "vendor"], "left")
+        .join(staged, "sink_prefix", "left")
+        .join(in_silver, ["category", "vendor"], "left")
+        .select(
+            "category",
+            "vendor",
+            "last_landed",
+            "last_staged_ts",
+            "last_silver_date",
+            F.datediff(day, "last_landed").alias("days_since_landed"),
+            F.datediff(day, F.to_date("last_staged_ts")).alias("days_since_staged"),
+            F.datediff(day, "last_silver_date").alias("days_since_silver"),
+        )
+    )

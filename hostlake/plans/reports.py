@@ -362,3 +362,22 @@ def vendor_similarity_components(silver: DataFrame, threshold: float = 0.3) -> D
     comps = connected_components(vertices, links.select(F.col("vendor_a").alias("src"), F.col("vendor_b").alias("dst")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
     return comps.join(sizes, "component").select(F.col("id").alias("vendor"), "component", "n_members")
+
+
+def host_reappearances(silver: DataFrame, min_gap_days: int = 7) -> DataFrame:
+    """Hosts that every feed dropped for at least ``min_gap_days`` days and that came back.
+
+    One row per such gap: the last day before it, the day the host returned, and the
+    number of days without any listing in between.
+    """
+    days = _hosts(silver).select(F.col("value").alias("host"), "date").distinct()
+    runs = day_runs(days, ["host"])
+    w = Window.partitionBy("host").orderBy("start_date")
+    gaps = runs.select(
+        "host",
+        F.lag("end_date").over(w).alias("last_before"),
+        F.col("start_date").alias("returned"),
+    ).where(F.col("last_before").isNotNull())
+    return gaps.withColumn("gap_days", (F.datediff("returned", "last_before") - 1).cast("long")).where(
+        F.col("gap_days") >= min_gap_days
+    )

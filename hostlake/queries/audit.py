@@ -79,3 +79,33 @@ SELECT f.category, f.vendor, o.object_key, o.size_bytes,
             WHEN regexp_matches(regexp_extract(o.object_key, '[^/]*$'), '^[_.]') THEN 'hidden' END AS skip_reason
 FROM source_objects o JOIN feeds f ON starts_with(o.object_key, f.source_prefix)
 """
+
+
+def feed_freshness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed, how many days ago it last landed a file, was staged and reached silver."""
+    from hostlake.queries.common import AS_OF
+
+    lake = open_lake(spark, lake_dir)
+    return ar.feed_freshness(
+        load_feeds(lake.feeds()), lake.bronze_lines(), lake.ops_stage_load(), lake.silver_hosts(), AS_OF
+    )
+
+
+FEED_FRESHNESS_SQL = r"""
+WITH l AS (SELECT f.category, f.vendor,
+                  max(CASE WHEN regexp_matches(regexp_extract(b.object_key, '([^/]*)/[^/]*$', 1), '^\d{4}-\d{2}-\d{2}$')
+                           THEN try_strptime(regexp_extract(b.object_key, '([^/]*)/[^/]*$', 1), '%Y-%m-%d')::DATE END) AS last_landed
+           FROM (SELECT DISTINCT object_key FROM bronze_lines) b
+           JOIN feeds f ON starts_with(b.object_key, f.sink_prefix || '/') GROUP BY 1, 2),
+s AS (SELECT regexp_extract(param_str, '(?:^| )source_prefix: (\S+)', 1) AS sink_prefix, max(ts) AS last_staged_ts
+      FROM ops_stage_load WHERE is_success GROUP BY 1),
+v AS (SELECT category, vendor, max(date) AS last_silver_date FROM silver_hosts GROUP BY 1, 2)
+SELECT f.category, f.vendor, l.last_landed, s.last_staged_ts, v.last_silver_date,
+       CAST(DATE '2025-04-29' - l.last_landed AS INTEGER) AS days_since_landed,
+       CAST(DATE '2025-04-29' - CAST(s.last_staged_ts AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS days_since_staged,
+       CAST(DATE '2025-04-29' - v.last_silver_date AS INTEGER) AS days_since_silver
+FROM feeds f
+LEFT JOIN l ON l.category = f.category AND l.vendor = f.vendor
+LEFT JOIN s ON s.sink_prefix = f.sink_prefix
+LEFT JOIN v ON v.category = f.category AND v.vendor = f.vendor
+"""

@@ -290,3 +290,18 @@ SELECT s.value AS host, s.category, s.vendor, min(s.date) AS first_seen, max(s.d
 FROM silver_hosts s JOIN l ON l.category = s.category AND l.vendor = s.vendor
 WHERE s.value IS NOT NULL GROUP BY s.value, s.category, s.vendor
 """
+
+
+def host_reappearance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hosts that disappeared from every feed for a week or more and were listed again."""
+    return reports.host_reappearances(open_lake(spark, lake_dir).silver_hosts(), min_gap_days=7)
+
+
+HOST_REAPPEARANCE_SQL = """
+WITH d AS (SELECT DISTINCT value AS host, date FROM silver_hosts WHERE value IS NOT NULL),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY host ORDER BY date) AS INTEGER) AS grp FROM d),
+r AS (SELECT host, min(date) AS start_date, max(date) AS end_date FROM g GROUP BY host, grp),
+x AS (SELECT host, lag(end_date) OVER (PARTITION BY host ORDER BY start_date) AS last_before, start_date AS returned FROM r)
+SELECT host, last_before, returned, CAST(returned - last_before - 1 AS BIGINT) AS gap_days
+FROM x WHERE last_before IS NOT NULL AND returned - last_before - 1 >= 7
+"""

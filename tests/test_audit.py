@@ -63,3 +63,9 @@ def test_validate_feed_problem_codes(spark):
 def test_land_manifest(spark, request, lake):
     path = request.getfixturevalue(lake)
     assert_same_bag(q.land_manifest(spark, path), duck(path), q.LAND_MANIFEST_SQL)
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_feed_freshness(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    assert_same_bag(q.feed_freshness(spark, path), duck(path), q.FEED_FRESHNESS_SQL)

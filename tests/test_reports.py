@@ -79,3 +79,9 @@ def test_vendor_components_match_union_find(spark, lake_dir):
     size = {v: sum(1 for u in names if find(u) == find(v)) for v in names}
     got = {r["vendor"]: (r["component"], r["n_members"]) for r in q.vendor_similarity_components(spark, lake_dir).collect()}
     assert got == {v: (comp[v], size[v]) for v in names}
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_host_reappearance(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    assert_same_bag(q.host_reappearance(spark, path), duck(path), q.HOST_REAPPEARANCE_SQL)
