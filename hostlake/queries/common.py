@@ -46,6 +46,7 @@ def warehouse_from_lake(
 ) -> Warehouse:
     """A fresh warehouse holding copies of the lake's current tables.
 
+    Tables not copied read as empty until a job writes them.
     ``silver`` copies the silver history into per-feed date-partitioned tables; ``obt``
     derives the prior flat table from the fact and the dimensions.
     """
@@ -60,5 +61,4 @@ def warehouse_from_lake(
             "obt_hosts",
             resolve_fact(wh.read("fact_hosts"), wh.read("dim_host"), wh.read("dim_category"), wh.read("dim_vendor")),
         )
-    wh.init()
     return wh

@@ -85,3 +85,25 @@ def test_vendor_components_match_union_find(spark, lake_dir):
 def test_host_reappearance(spark, request, lake):
     path = request.getfixturevalue(lake)
     assert_same_bag(q.host_reappearance(spark, path), duck(path), q.HOST_REAPPEARANCE_SQL)
+
+
+def test_blocklist_files_one_per_category_sorted(spark, lake_dir):
+    import glob
+    import os
+
+    from hostlake.lake import Lake
+    from hostlake.plans import reports as plans
+    from hostlake.queries.common import REPORT_DAY
+    from hostlake.session import fresh_folder
+
+    lists = plans.consolidated_blocklist(Lake(spark, lake_dir).silver_hosts(), REPORT_DAY)
+    path = fresh_folder(spark, "blocklists-test")
+    plans.write_blocklists(lists, path)
+    want = {}
+    for r in lists.collect():
+        want.setdefault(r["category"], []).append(r["host"])
+    for cat, hosts in want.items():
+        files = [f for f in glob.glob(os.path.join(path, f"category={cat}", "*")) if not os.path.basename(f).startswith((".", "_"))]
+        assert len(files) == 1
+        lines = open(files[0], encoding="utf-8").read().split("\n")[:-1]
+        assert lines == sorted(hosts, key=lambda h: h.encode("utf-8"))
