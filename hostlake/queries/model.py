@@ -22,6 +22,8 @@ from hostlake.schemas import DECLARED_TABLES
 from hostlake.session import fresh_folder
 from hostlake.warehouse import Warehouse
 
+#: Tables a model run reads and writes besides silver.
+MODEL_TABLES = ("dim_host", "dim_category", "dim_vendor", "fact_hosts")
 #: The date range reloaded by the ranged model run.
 MODEL_RANGE = (dt.date(2025, 4, 19), dt.date(2025, 4, 25))
 
@@ -29,8 +31,8 @@ MODEL_RANGE = (dt.date(2025, 4, 19), dt.date(2025, 4, 25))
 def stg_hosts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The whole silver history of the configured feeds, written as the staging table."""
     lake = open_lake(spark, lake_dir)
-    wh = warehouse_from_lake(lake, tables=(), silver=True)
-    return modeling.load_stg_hosts(wh, lake.feeds())
+    wh = warehouse_from_lake(lake, tables=())
+    return modeling.load_stg_hosts(wh, lake.feeds(), silver=lake.silver_hosts())
 
 
 STG_HOSTS_SQL = """
@@ -105,8 +107,8 @@ SELECT date, value AS host, category, vendor FROM silver_hosts
 def build_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The star schema rebuilt from silver; the fact is returned with natural values."""
     lake = open_lake(spark, lake_dir)
-    wh = warehouse_from_lake(lake, silver=True, obt=True)
-    modeling.build_model(wh, lake.feeds())
+    wh = warehouse_from_lake(lake, tables=MODEL_TABLES, obt=True)
+    modeling.build_model(wh, lake.feeds(), silver=lake.silver_hosts())
     return modeling.natural_fact(wh)
 
 
@@ -126,22 +128,22 @@ SELECT date, value AS host, category, vendor FROM stg
 def restart_build_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     """A model run stopped part-way, inside the fact reload, then run again to the end."""
     lake = open_lake(spark, lake_dir)
-    wh = warehouse_from_lake(lake, silver=True, obt=True)
-    modeling.build_model(wh, lake.feeds(), stop_after="dim_host")
+    wh = warehouse_from_lake(lake, tables=MODEL_TABLES, obt=True)
+    modeling.build_model(wh, lake.feeds(), stop_after="dim_host", silver=lake.silver_hosts())
     # The stopped run had replaced the fact rows of the staged dates before the model
     # range when it stopped; the dates after are still the old ones.
     staging = wh.read("stg_hosts").where(F.col("date") < F.lit(MODEL_RANGE[0]))
     partial = lookup_keys(staging, wh.read("dim_host"), wh.read("dim_category"), wh.read("dim_vendor"))
     wh.replace_dates("fact_hosts", partial)
-    modeling.build_model(wh, lake.feeds())
+    modeling.build_model(wh, lake.feeds(), silver=lake.silver_hosts())
     return modeling.natural_fact(wh)
 
 
 def model_date_range(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The model reloaded for one range of silver dates only; other dates untouched."""
     lake = open_lake(spark, lake_dir)
-    wh = warehouse_from_lake(lake, silver=True, obt=True)
-    modeling.build_model(wh, lake.feeds(), date_range=MODEL_RANGE)
+    wh = warehouse_from_lake(lake, tables=MODEL_TABLES, obt=True)
+    modeling.build_model(wh, lake.feeds(), date_range=MODEL_RANGE, silver=lake.silver_hosts())
     return modeling.natural_fact(wh)
 
 
