@@ -156,7 +156,7 @@ def validate_feeds(feeds_df: DataFrame, supported: tuple[str, ...] = LINE_FORMAT
 
 
 def feed_problems(feeds_df: DataFrame, supported: tuple[str, ...] = LINE_FORMATS) -> dict[tuple[str, str], list[str]]:
-    """Problem codes per feed, collected for the driver's run bookkeeping (config-sized)."""
+    """Problem codes per feed, collected for the run's bookkeeping (configuration-sized)."""
     out = {}
     for r in validate_feeds(feeds_df, supported).limit(MAX_FEEDS + 1).collect():
         out[(r["category"], r["vendor"])] = list(r["problems"])
