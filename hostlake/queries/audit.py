@@ -20,7 +20,7 @@ WITH m AS (SELECT o.file_destination, f.category, f.vendor,
                   row_number() OVER (PARTITION BY o.file_destination ORDER BY length(f.sink_prefix) DESC) AS rk
            FROM (SELECT DISTINCT file_destination FROM ops_raw_load) o
            JOIN feeds f ON starts_with(o.file_destination, f.sink_prefix || '/'))
-SELECT m.category, m.vendor, CAST(o.ts AS DATE) AS date, count(*) AS n_attempts,
+SELECT m.category, m.vendor, CAST(o.ts AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS n_attempts,
        count(*) FILTER (WHERE o.is_success) AS n_success, count(*) FILTER (WHERE NOT o.is_success) AS n_failed,
        count(DISTINCT o.file_source) AS n_sources
 FROM ops_raw_load o LEFT JOIN m ON m.file_destination = o.file_destination AND m.rk = 1
@@ -37,7 +37,8 @@ FAILED_COPIES_UNRETRIED_SQL = """
 WITH g AS (SELECT file_source, max(ts) AS last_ts, count(*) FILTER (WHERE NOT is_success) AS n_failed,
                   max(ts) FILTER (WHERE is_success) AS last_success
            FROM ops_raw_load GROUP BY file_source)
-SELECT * FROM g WHERE NOT EXISTS (SELECT 1 FROM ops_raw_load o WHERE o.file_source = g.file_source
+SELECT file_source, last_ts AT TIME ZONE 'UTC' AS last_ts, n_failed, last_success AT TIME ZONE 'UTC' AS last_success
+FROM g WHERE NOT EXISTS (SELECT 1 FROM ops_raw_load o WHERE o.file_source = g.file_source
                                    AND o.ts = g.last_ts AND o.is_success)
 """
 
@@ -53,8 +54,8 @@ WITH g AS (SELECT param_str, count(*) AS n_runs, count(*) FILTER (WHERE NOT is_s
            FROM ops_stage_load GROUP BY param_str),
 l AS (SELECT o.param_str, bool_and(o.is_success) AS last_is_success, max(o.error_message) AS err
       FROM ops_stage_load o JOIN g ON o.param_str = g.param_str AND o.ts = g.last_ts GROUP BY o.param_str)
-SELECT g.param_str, g.n_runs, g.n_failed, g.last_ts, l.last_is_success,
-       CASE WHEN l.last_is_success THEN '' ELSE l.err END AS last_error, g.last_success_ts
+SELECT g.param_str, g.n_runs, g.n_failed, g.last_ts AT TIME ZONE 'UTC' AS last_ts, l.last_is_success,
+       CASE WHEN l.last_is_success THEN '' ELSE l.err END AS last_error, g.last_success_ts AT TIME ZONE 'UTC' AS last_success_ts
 FROM g JOIN l ON l.param_str = g.param_str
 """
 
@@ -100,7 +101,7 @@ WITH l AS (SELECT f.category, f.vendor,
 s AS (SELECT regexp_extract(param_str, '(?:^| )source_prefix: (\S+)', 1) AS sink_prefix, max(ts) AS last_staged_ts
       FROM ops_stage_load WHERE is_success GROUP BY 1),
 v AS (SELECT category, vendor, max(date) AS last_silver_date FROM silver_hosts GROUP BY 1, 2)
-SELECT f.category, f.vendor, l.last_landed, s.last_staged_ts, v.last_silver_date,
+SELECT f.category, f.vendor, l.last_landed, s.last_staged_ts AT TIME ZONE 'UTC' AS last_staged_ts, v.last_silver_date,
        CAST(DATE '2025-04-29' - l.last_landed AS INTEGER) AS days_since_landed,
        CAST(DATE '2025-04-29' - CAST(s.last_staged_ts AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS days_since_staged,
        CAST(DATE '2025-04-29' - v.last_silver_date AS INTEGER) AS days_since_silver

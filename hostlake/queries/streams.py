@@ -18,7 +18,7 @@ def stream_audit_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 STREAM_AUDIT_OUTCOMES_SQL = """
-SELECT CAST(ts AS DATE) AS date, is_success, count(*) AS n, count(DISTINCT file_source) AS n_sources
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, is_success, count(*) AS n, count(DISTINCT file_source) AS n_sources
 FROM ops_raw_load GROUP BY 1, 2
 """
 

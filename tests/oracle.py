@@ -13,7 +13,8 @@ import duckdb
 
 def duck(lake_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The reference SQL must not depend on the session time zone: use another one here.
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for path in glob.glob(os.path.join(lake_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
