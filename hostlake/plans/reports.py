@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.hosts import is_valid_host, parent_domain, suffixes
+from hostlake.operators.star import broadcast_if_small
 
 FEED = ["category", "vendor"]
 
@@ -31,23 +32,29 @@ def hosts_per_vendor_day(silver: DataFrame) -> DataFrame:
 
 
 def vendor_sets_by_key(silver: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` and host, the sorted array of vendors listing it (at most the vendor count)."""
+    """Per ``keys`` and host, the sorted array of vendors listing it.
+
+    ``collect_set`` deduplicates map-side, so a host listed many times by every vendor
+    sends at most one short set per task into the shuffle.
+    """
     return (
         _hosts(silver)
-        .select(*keys, "value", "vendor")
-        .distinct()
         .groupBy(*keys, "value")
-        .agg(F.array_sort(F.collect_list("vendor")).alias("vendors"))
+        .agg(F.array_sort(F.collect_set("vendor")).alias("vendors"))
     )
 
 
-def _pair_counts(vendor_sets: DataFrame, keys: list[str]) -> DataFrame:
-    """Hosts shared by each vendor pair, counted per distinct vendor set first.
+def _vendor_set_counts(silver: DataFrame, keys: list[str]) -> DataFrame:
+    """Hosts per ``keys`` and distinct vendor set: ``keys, vendors, n``."""
+    return vendor_sets_by_key(silver, keys).groupBy(*keys, "vendors").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _pair_counts(by_set: DataFrame, keys: list[str]) -> DataFrame:
+    """Hosts shared by each vendor pair, from host counts per distinct vendor set.
 
     Hosts are collapsed into one row per distinct vendor set before pairs are formed, so
     pairs are only ever built from vendor lists, whatever the number of hosts.
     """
-    by_set = vendor_sets.groupBy(*keys, "vendors").agg(F.count(F.lit(1)).alias("n"))
     pairs = F.flatten(
         F.transform(
             F.col("vendors"),
@@ -64,11 +71,12 @@ def _pair_counts(vendor_sets: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _set_sizes(silver: DataFrame, keys: list[str]) -> DataFrame:
+def _set_sizes(by_set: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct hosts per ``keys`` and vendor, from host counts per distinct vendor set."""
     return (
-        _hosts(silver)
+        by_set.select(*keys, F.explode("vendors").alias("vendor"), "n")
         .groupBy(*keys, "vendor")
-        .agg(F.countDistinct("value").alias("n"))
+        .agg(F.sum("n").cast("long").alias("n"))
     )
 
 
@@ -77,11 +85,12 @@ def vendor_overlap_daily(silver: DataFrame) -> DataFrame:
 
     Pairs with no shared host still appear when both vendors listed something that day.
     """
-    sizes = _set_sizes(silver, ["date"])
+    by_set = _vendor_set_counts(silver, ["date"])
+    sizes = _set_sizes(by_set, ["date"])
     a = sizes.select("date", F.col("vendor").alias("vendor_a"), F.col("n").alias("n_a"))
     b = sizes.select("date", F.col("vendor").alias("vendor_b"), F.col("n").alias("n_b"))
     pairs = a.join(b, "date").where(F.col("vendor_a") < F.col("vendor_b"))
-    both = _pair_counts(vendor_sets_by_key(silver, ["date"]), ["date"])
+    both = _pair_counts(by_set, ["date"])
     out = pairs.join(both, ["date", "vendor_a", "vendor_b"], "left").withColumn(
         "n_both", F.coalesce("n_both", F.lit(0)).cast("long")
     )
@@ -124,6 +133,8 @@ def host_churn_daily(silver: DataFrame) -> DataFrame:
         F.row_number().over(w_feed).alias("rank"),
         F.lag("date").over(w_feed).alias("prev_date"),
     )
+    # One row per feed and day: bounded by the configuration and the calendar, not by rows.
+    ranked_days = broadcast_if_small(ranked_days)
     listings = _hosts(silver).select(*FEED, "date", "value").distinct()
     lr = listings.join(ranked_days.select(*FEED, "date", "rank"), [*FEED, "date"])
     w_host = Window.partitionBy(*FEED, "value").orderBy("rank")
@@ -340,8 +351,9 @@ def weekly_listing_trend(silver: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def vendor_jaccard(silver: DataFrame) -> DataFrame:
     """All-time Jaccard similarity of every pair of vendors that share at least one host."""
-    sizes = _set_sizes(silver.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
-    both = _pair_counts(vendor_sets_by_key(silver.withColumn("_all", F.lit(0)), ["_all"]), ["_all"]).drop("_all")
+    by_set = _vendor_set_counts(silver, [])
+    sizes = _set_sizes(by_set, [])
+    both = _pair_counts(by_set, [])
     a = sizes.select(F.col("vendor").alias("vendor_a"), F.col("n").alias("n_a"))
     b = sizes.select(F.col("vendor").alias("vendor_b"), F.col("n").alias("n_b"))
     return both.join(a, "vendor_a").join(b, "vendor_b").withColumn(
