@@ -178,8 +178,9 @@ def test_warehouse_init_keeps_rows_and_resets_on_request(spark, lake_dir):
     wh = warehouse_from_lake(lk, tables=("dim_vendor",))
     n = lk.dim_vendor().count()
     created = wh.init()
-    assert created == []
+    assert sorted(created) == sorted(["dim_category", "obt_hosts", "dim_host", "fact_hosts", "ops_raw_load", "ops_stage_load"])
     assert wh.read("dim_vendor").count() == n
+    assert wh.init() == []
     reset = wh.init(reset=True)
     assert sorted(reset) == sorted(["dim_vendor", "dim_category", "obt_hosts", "dim_host", "fact_hosts", "ops_raw_load", "ops_stage_load"])
     assert all(wh.read(t).count() == 0 for t in reset)
