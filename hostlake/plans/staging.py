@@ -237,3 +237,30 @@ def audit_stage_outcomes(warehouse: Warehouse, outcomes: Sequence[StageOutcome])
     rows = [(o.finished, o.is_success, o.feed.param_str(), o.error_message) for o in outcomes]
     df = spark.createDataFrame(rows, "ts timestamp, is_success boolean, param_str string, error_message string")
     return warehouse.append_with_keys("ops_stage_load", df, "stage_load_key")
+
+
+def restage_diff(batch: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per feed and day of a staging batch: distinct hosts the batch adds, removes and keeps
+    against the silver rows it would replace (null values are not hosts)."""
+    feed_days = batch.select("category", "vendor", "date").distinct()
+    new = batch.where(F.col("value").isNotNull()).select("category", "vendor", "date", "value").distinct()
+    old = (
+        silver.join(feed_days, ["category", "vendor", "date"], "left_semi")
+        .where(F.col("value").isNotNull())
+        .select("category", "vendor", "date", "value")
+        .distinct()
+    )
+    both = new.withColumn("_new", F.lit(True)).join(
+        old.withColumn("_old", F.lit(True)), ["category", "vendor", "date", "value"], "full"
+    )
+    counts = both.groupBy("category", "vendor", "date").agg(
+        F.sum(F.when(F.col("_new") & F.col("_old").isNull(), 1).otherwise(0)).cast("long").alias("n_added"),
+        F.sum(F.when(F.col("_old") & F.col("_new").isNull(), 1).otherwise(0)).cast("long").alias("n_removed"),
+        F.sum(F.when(F.col("_new") & F.col("_old"), 1).otherwise(0)).cast("long").alias("n_kept"),
+    )
+    return feed_days.join(counts, ["category", "vendor", "date"], "left").select(
+        "category",
+        "vendor",
+        "date",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_added", "n_removed", "n_kept")],
+    )

@@ -87,3 +87,10 @@ def silver_bronze_reconcile(spark: SparkSession, lake_dir: str) -> DataFrame:
         F.coalesce("n_bronze", F.lit(0)).alias("n_bronze"),
         F.coalesce("n_silver", F.lit(0)).alias("n_silver"),
     ).withColumn("diff", F.col("n_bronze") - F.col("n_silver"))
+
+
+def stage_run_diff(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed and day, the hosts the current staging run adds, removes and keeps in silver."""
+    lake = open_lake(spark, lake_dir)
+    batch = staging.staged_rows(lake.bronze_lines(), load_feeds(lake.feeds()), AS_OF)
+    return staging.restage_diff(batch, lake.silver_hosts())

@@ -75,3 +75,21 @@ def test_silver_bronze_reconcile(spark, lake_dir):
     want = {k: (bronze_n[k], silver_n[k], bronze_n[k] - silver_n[k]) for k in set(bronze_n) | set(silver_n)}
     got = {(r["category"], r["vendor"], r["date"]): (r["n_bronze"], r["n_silver"], r["diff"]) for r in q.silver_bronze_reconcile(spark, lake_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_stage_run_diff(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    batch = brute.staged(path, AS_OF)
+    new, old = {}, {}
+    for v, d, vd, c in batch:
+        new.setdefault((c, vd, d), set())
+        if v is not None:
+            new[(c, vd, d)].add(v)
+    for r in pq.read_table(f"{path}/silver_hosts.parquet").to_pylist():
+        k = (r["category"], r["vendor"], r["date"])
+        if k in new and r["value"] is not None:
+            old.setdefault(k, set()).add(r["value"])
+    want = {k: (len(s - old.get(k, set())), len(old.get(k, set()) - s), len(s & old.get(k, set()))) for k, s in new.items()}
+    got = {(r["category"], r["vendor"], r["date"]): (r["n_added"], r["n_removed"], r["n_kept"]) for r in q.stage_run_diff(spark, path).collect()}
+    assert got == want
