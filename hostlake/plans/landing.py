@@ -130,7 +130,7 @@ def copy_files(plan: DataFrame, roots: Mapping[str, str], run_ts: dt.datetime, p
     read by several later steps.
     """
     spark = plan.sparkSession
-    n = parallelism or max(spark.sparkContext.defaultParallelism * 2, 1)
+    n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     outcomes = plan.repartition(n, "file_destination").mapInPandas(
         _copier(dict(roots)),
         "category string, vendor string, file_source string, file_destination string, is_success boolean",

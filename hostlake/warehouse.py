@@ -75,10 +75,10 @@ class Warehouse:
         schema = self.schema(name) if name in ALL_TABLES else df.schema
         parts = partition_by if partition_by is not None else (["date"] if name in DATE_PARTITIONED else [])
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = out.write.mode("overwrite")
         if parts:
-            writer = out.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts)
-        writer.parquet(self.path(name))
+            out.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+        else:
+            out.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, selecting the table's columns by name."""
