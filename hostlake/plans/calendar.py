@@ -25,7 +25,32 @@ def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     return date_spine(spark, start, end).select(*calendar_columns("date"))
 
 
-def build_dim_date(warehouse, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """Store the calendar as ``dim_date``, replacing its previous contents."""
-    warehouse.overwrite("dim_date", calendar(warehouse.spark, start, end), partition_by=[])
+def uncovered_dates(calendar_df: DataFrame, *dated: DataFrame) -> DataFrame:
+    """Distinct ``date`` values of the given tables that have no calendar row."""
+    days = None
+    for df in dated:
+        d = df.select("date").where(F.col("date").isNotNull()).distinct()
+        days = d if days is None else days.unionByName(d)
+    if days is None:
+        return calendar_df.select("date").limit(0)
+    return days.distinct().join(F.broadcast(calendar_df.select("date")), "date", "left_anti")
+
+
+def build_dim_date(
+    warehouse,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+    must_cover: tuple[DataFrame, ...] = (),
+) -> DataFrame:
+    """Store the calendar as ``dim_date``, replacing its previous contents.
+
+    The span is fixed by ``start`` and ``end``; every date of the ``must_cover`` tables
+    (silver, fact) must find its row, or the calendar is not stored. The calendar has one
+    row per day of a bounded span, so it is broadcast for that check.
+    """
+    cal = calendar(warehouse.spark, start, end)
+    missing = [r["date"] for r in uncovered_dates(cal, *must_cover).limit(10).collect()]
+    if missing:
+        raise ValueError(f"dates outside the calendar span {start}..{end}: {missing}")
+    warehouse.overwrite("dim_date", cal, partition_by=[])
     return warehouse.read("dim_date")

@@ -156,10 +156,11 @@ SELECT date, value AS host, category, vendor FROM stg
 
 
 def dim_date(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The calendar dimension from 2015-01-01 to 2030-12-31, stored as a table."""
-    open_lake(spark, lake_dir)
+    """The calendar dimension from 2015-01-01 to 2030-12-31, stored as a table after checking
+    that every date of silver and of the fact finds its row."""
+    lake = open_lake(spark, lake_dir)
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    return build_dim_date(wh)
+    return build_dim_date(wh, must_cover=(lake.silver_hosts(), lake.fact_hosts()))
 
 
 DIM_DATE_SQL = """

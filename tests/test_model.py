@@ -184,3 +184,15 @@ def test_warehouse_init_keeps_rows_and_resets_on_request(spark, lake_dir):
     reset = wh.init(reset=True)
     assert sorted(reset) == sorted(["dim_vendor", "dim_category", "obt_hosts", "dim_host", "fact_hosts", "ops_raw_load", "ops_stage_load"])
     assert all(wh.read(t).count() == 0 for t in reset)
+
+
+def test_calendar_refuses_uncovered_dates(spark):
+    from hostlake.plans.calendar import build_dim_date
+    from hostlake.session import fresh_folder
+    from hostlake.warehouse import Warehouse
+
+    wh = Warehouse(spark, fresh_folder(spark, "cal-test"))
+    late = spark.createDataFrame([(dt.date(2031, 1, 1),)], "date date")
+    with pytest.raises(ValueError):
+        build_dim_date(wh, must_cover=(late,))
+    assert not wh.exists("dim_date")
