@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.hosts import is_valid_host, parent_domain, suffixes
-from hostlake.operators.star import broadcast_if_small
 
 FEED = ["category", "vendor"]
 
@@ -133,8 +132,7 @@ def host_churn_daily(silver: DataFrame) -> DataFrame:
         F.row_number().over(w_feed).alias("rank"),
         F.lag("date").over(w_feed).alias("prev_date"),
     )
-    # One row per feed and day: bounded by the configuration and the calendar, not by rows.
-    ranked_days = broadcast_if_small(ranked_days)
+    # One row per feed and day: small, so adaptive execution broadcasts it at run time.
     listings = _hosts(silver).select(*FEED, "date", "value").distinct()
     lr = listings.join(ranked_days.select(*FEED, "date", "rank"), [*FEED, "date"])
     w_host = Window.partitionBy(*FEED, "value").orderBy("rank")
