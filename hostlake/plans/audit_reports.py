@@ -41,25 +41,27 @@ def failed_copies_unretried(ops_raw_load: DataFrame) -> DataFrame:
 
 
 def stage_audit_latest(ops_stage_load: DataFrame) -> DataFrame:
-    """The latest staging outcome of each distinct parameter set, with failure counts."""
+    """The latest staging outcome of each distinct parameter set, with failure counts.
+
+    One aggregation, no join back: the greatest ``(ts, failed, error_message)`` of a group
+    is its latest time, whether any row at that time failed, and the greatest message at
+    that time (successful rows carry '', which no message is below).
+    """
+    failed = ~F.col("is_success")
+    latest = F.max(F.struct(F.col("ts"), failed.alias("failed"), F.col("error_message")))
     per = ops_stage_load.groupBy("param_str").agg(
         F.count(F.lit(1)).alias("n_runs"),
-        F.sum(F.when(~F.col("is_success"), 1).otherwise(0)).cast("long").alias("n_failed"),
-        F.max("ts").alias("last_ts"),
+        F.sum(F.when(failed, 1).otherwise(0)).cast("long").alias("n_failed"),
+        latest.alias("_last"),
         F.max(F.when(F.col("is_success"), F.col("ts"))).alias("last_success_ts"),
     )
-    latest = ops_stage_load.join(per.select("param_str", "last_ts"), "param_str").where(F.col("ts") == F.col("last_ts"))
-    at_last = latest.groupBy("param_str").agg(
-        F.bool_and("is_success").alias("last_is_success"),
-        F.max("error_message").alias("_err"),
-    )
-    return per.join(at_last, "param_str").select(
+    return per.select(
         "param_str",
         "n_runs",
         "n_failed",
-        "last_ts",
-        "last_is_success",
-        F.when(F.col("last_is_success"), F.lit("")).otherwise(F.col("_err")).alias("last_error"),
+        F.col("_last.ts").alias("last_ts"),
+        (~F.col("_last.failed")).alias("last_is_success"),
+        F.when(F.col("_last.failed"), F.col("_last.error_message")).otherwise(F.lit("")).alias("last_error"),
         "last_success_ts",
     )
 
