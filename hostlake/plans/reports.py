@@ -283,19 +283,59 @@ def consolidated_blocklist(silver: DataFrame, day: dt.date) -> DataFrame:
 
 
 def write_blocklists(blocklist: DataFrame, path: str) -> None:
-    """Publish one text file per category (``category=<name>/``), one host per line, sorted.
+    """Publish one text file per category (``<path>/category=<name>/hosts.txt``), one host
+    per line, sorted ascending (binary order).
 
-    Each category is written by one task, which is what a single sorted file per category
-    requires; categories are few and a day's list is bounded by that day's hosts.
+    The sort is distributed: a range-partitioned global sort writes ordered part files
+    under ``<path>/_parts``; then, per category and in parallel over categories, the parts
+    are concatenated in order into the single published file, a streamed byte copy. No
+    task sorts a whole category.
     """
-    (
-        blocklist.select("category", "host")
-        .repartition("category")
-        .sortWithinPartitions("category", "host")
-        .write.mode("overwrite")
-        .partitionBy("category")
-        .text(path)
-    )
+    parts = f"{path.rstrip('/')}/_parts"
+    ordered = blocklist.select("category", "host").orderBy("category", "host")
+    ordered.write.mode("overwrite").partitionBy("category").text(parts)
+    spark = blocklist.sparkSession
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "part-*")
+        .load(parts)
+        .select("path")
+    )
+    per_category = listing.select(
+        F.regexp_extract("path", r"/category=([^/]*)/[^/]*$", 1).alias("category_dir"),
+        F.col("path"),
+    ).groupBy("category_dir").agg(F.array_sort(F.collect_list("path")).alias("files"))
+    target = path.rstrip("/")
+
+    def concat(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            done = []
+            for category_dir, files in zip(pdf["category_dir"], pdf["files"]):
+                out_fs, out_root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+                out_dir = f"{out_root}/category={category_dir}"
+                out_fs.create_dir(out_dir, recursive=True)
+                with out_fs.open_output_stream(f"{out_dir}/hosts.txt", compression=None) as out:
+                    for f in files:
+                        in_fs, in_path = pafs.FileSystem.from_uri(f)
+                        with in_fs.open_input_stream(in_path, compression=None) as src:
+                            while True:
+                                chunk = src.read(1 << 20)
+                                if not chunk:
+                                    break
+                                out.write(chunk)
+                done.append(category_dir)
+            yield pd.DataFrame({"category_dir": done})
+
+    per_category.mapInPandas(concat, "category_dir string").write.format("noop").mode("overwrite").save()
+    # The ordered parts were made by this call; once concatenated they are removed.
+    from pyarrow import fs as pafs
+
+    parts_fs, parts_path = pafs.FileSystem.from_uri(parts if "://" in parts else "file://" + parts)
+    parts_fs.delete_dir(parts_path)
 
 
 def invalid_host_values(silver: DataFrame) -> DataFrame:

@@ -104,6 +104,6 @@ def test_blocklist_files_one_per_category_sorted(spark, lake_dir):
         want.setdefault(r["category"], []).append(r["host"])
     for cat, hosts in want.items():
         files = [f for f in glob.glob(os.path.join(path, f"category={cat}", "*")) if not os.path.basename(f).startswith((".", "_"))]
-        assert len(files) == 1
+        assert [os.path.basename(f) for f in files] == ["hosts.txt"]
         lines = open(files[0], encoding="utf-8").read().split("\n")[:-1]
         assert lines == sorted(hosts, key=lambda h: h.encode("utf-8"))
