@@ -67,3 +67,17 @@ def test_daily_listing_counts(spark, lake_dir):
                 want[(start, start + dt.timedelta(days=1), c, v)] += 1
     got = {(r[0], r[1], r[2], r[3]): r[4] for r in q.stream_daily_listing_counts(spark, lake_dir).collect()}
     assert got == dict(want)
+
+
+def test_audit_outcomes_resume_on_one_checkpoint(spark, lake_dir):
+    from hostlake.lake import Lake
+
+    audit = Lake(spark, lake_dir).ops_raw_load()
+    src = fresh_folder(spark, "audit-arrivals")
+    work = fresh_folder(spark, "audit-stream")
+    audit.where("is_success").write.parquet(f"{src}/first")
+    jobs.audit_outcome_counts(spark, src, f"{work}/out", f"{work}/ck")
+    audit.where("NOT is_success").write.parquet(f"{src}/second")
+    jobs.audit_outcome_counts(spark, src, f"{work}/out", f"{work}/ck")
+    again = jobs.audit_outcome_counts(spark, src, f"{work}/out", f"{work}/ck")
+    assert_same_bag(again, duck(lake_dir), q.STREAM_AUDIT_OUTCOMES_SQL)
