@@ -46,11 +46,24 @@ def parquet_stream(spark: SparkSession, folder: str, schema, name_glob: str | No
     return reader.parquet(folder)
 
 
+#: Restarts of a failed stream from its checkpoint before the failure is raised.
+RESTARTS = 2
+
+
 def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    """Run a stream over everything available, restarting it from its checkpoint on failure.
+
+    The checkpoint holds committed progress and state and the sinks are idempotent per
+    micro-batch, so a restart neither skips nor repeats input.
+    """
+    for attempt in range(RESTARTS + 1):
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            q.awaitTermination()
+            return
+        except Exception:
+            if attempt == RESTARTS:
+                raise
 
 
 def _batch_sink(out_dir: str):
