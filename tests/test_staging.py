@@ -93,3 +93,33 @@ def test_stage_run_diff(spark, request, lake):
     want = {k: (len(s - old.get(k, set())), len(old.get(k, set()) - s), len(s & old.get(k, set()))) for k, s in new.items()}
     got = {(r["category"], r["vendor"], r["date"]): (r["n_added"], r["n_removed"], r["n_kept"]) for r in q.stage_run_diff(spark, path).collect()}
     assert got == want
+
+
+def test_broken_feed_is_isolated_and_audited(spark):
+    """A rule that fails at run time (a missing group in the replacement) stops only its feed."""
+    from hostlake.feeds import feeds_frame
+    from hostlake.feeds import Feed
+    from hostlake.plans import staging as plan
+    from hostlake.session import fresh_folder
+    from hostlake.warehouse import Warehouse
+
+    feeds = [
+        Feed("ads", "good", "drop", "in/good", "bronze", "ads/good", "text", 1, "||", ((r"^\|\|", ""),)),
+        Feed("ads", "broken", "drop", "in/broken", "bronze", "ads/broken", "text", 1, "||", ((r"^\|\|(.*)", "$9"),)),
+        Feed("ads", "empty", "drop", "in/empty", "bronze", "ads/empty", "text", 1, "||", ()),
+    ]
+    lines = spark.createDataFrame(
+        [
+            ("ads/good/2024-03-01/a_20240301_060000.txt", 1, "||good.example"),
+            ("ads/broken/2024-03-01/b_20240301_060000.txt", 1, "||broken.example"),
+        ],
+        "object_key string, line_no int, line string",
+    )
+    wh = Warehouse(spark, fresh_folder(spark, "wh-broken"))
+    outcomes = {o.feed.vendor: o for o in plan.stage_feeds(lines, feeds_frame(spark, feeds), wh, dt.date(2024, 3, 1))}
+    assert outcomes["good"].is_success and outcomes["good"].error_message == ""
+    assert not outcomes["broken"].is_success and outcomes["broken"].error_message.startswith("write:")
+    assert not outcomes["empty"].is_success and outcomes["empty"].error_message.startswith("read:")
+    assert [tuple(r) for r in wh.read_silver().collect()] == [("good.example", dt.date(2024, 3, 1), "good", "ads")]
+    audit = wh.read("ops_stage_load").collect()
+    assert len(audit) == 3 and sum(1 for r in audit if r["is_success"]) == 1
