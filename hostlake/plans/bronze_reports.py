@@ -225,8 +225,8 @@ def scan_csv(lines: DataFrame) -> DataFrame:
 def scan_json(lines: DataFrame) -> DataFrame:
     """JSON records of every ``.json`` file under the declared schema, with a corrupt flag.
 
-    A line that is not a JSON object with fields of the declared types is corrupt, and its
-    fields are all null.
+    A line that is not a JSON object with fields of the declared types is corrupt (text
+    fields must hold JSON strings, the confidence a number), and its fields are all null.
     """
     schema = JSON_RECORD_SCHEMA + ", _corrupt STRING"
     rec = F.from_json(
@@ -239,7 +239,16 @@ def scan_json(lines: DataFrame) -> DataFrame:
         .where(F.col("object_key").endswith(".json"))
         .select("object_key", "line_no", "line", rec.alias("r"))
     )
-    corrupt = F.col("r").isNull() | F.col("r._corrupt").isNotNull()
+    # Spark's JSON reader turns a number in a string field into text (and a number in a
+    # timestamp field into epoch seconds); the record's own types tell those lines apart.
+    doc = F.call_function("try_parse_json", F.col("line"))
+
+    def not_text(field: str) -> Column:
+        kind = F.call_function("schema_of_variant", F.call_function("variant_get", doc, F.lit(f"$.{field}"), F.lit("variant")))
+        return kind.isNotNull() & ~kind.isin("STRING", "VOID")
+
+    wrong_type = not_text("domain") | not_text("first_seen") | not_text("threat")
+    corrupt = F.col("r").isNull() | F.col("r._corrupt").isNotNull() | F.coalesce(wrong_type, F.lit(False))
     return parsed.select(
         "object_key",
         "line_no",

@@ -47,8 +47,13 @@ def csv_field(line: Column, index: int) -> Column:
 
 
 def json_string_field(line: Column, name: str) -> Column:
-    """String field ``name`` of a JSON object line; null when absent, null or not valid JSON."""
-    return F.from_json(line, f"`{name}` STRING", {"mode": "PERMISSIVE"})[name]
+    """String field ``name`` of a JSON object line; null when absent, null, not a JSON
+    string, or the line is not valid JSON."""
+    doc = F.call_function("try_parse_json", line)
+    path = F.lit("$['" + name.replace("'", "\\'") + "']")
+    field = F.call_function("variant_get", doc, path, F.lit("variant"))
+    is_text = F.call_function("schema_of_variant", field) == "STRING"
+    return F.when(is_text, F.call_function("variant_get", doc, path, F.lit("string")))
 
 
 def _rule_key(f: Feed) -> tuple:

@@ -121,6 +121,9 @@ def test_scan_json_flags_corrupt(spark):
             (key, 5, "# comment"),
             (key, 6, '{"domain": "c.example", "confidence": "high"}'),
             (key, 7, '{"domain": "müller.example"}'),
+            (key, 8, '{"domain": 5}'),
+            (key, 9, '{"domain": "n.example", "first_seen": 1700000000}'),
+            (key, 10, "[1]"),
         ],
     )
     got = {r["line_no"]: (r["domain"], r["is_corrupt"]) for r in br.scan_json(lines).collect()}
@@ -132,6 +135,9 @@ def test_scan_json_flags_corrupt(spark):
         5: (None, True),
         6: (None, True),
         7: ("müller.example", False),
+        8: (None, True),
+        9: (None, True),
+        10: (None, True),
     }
 
 
