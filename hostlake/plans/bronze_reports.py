@@ -20,7 +20,6 @@ from hostlake.sources import bronze
 
 #: Declared schema of vendor JSON threat records.
 JSON_RECORD_SCHEMA = "domain STRING, first_seen TIMESTAMP, threat STRING, confidence DOUBLE"
-JSON_FIELDS = ("domain", "first_seen", "threat", "confidence")
 #: Positional columns kept from a vendor CSV record.
 CSV_COLUMNS = ("_c0", "_c1", "_c2", "_c3")
 
@@ -222,37 +221,54 @@ def scan_csv(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Text that a non-string JSON token (number, boolean, object, array) turns into when
+#: Spark reads it into a string field; only such values are checked against the record.
+NON_STRING_TEXT = r"^(-?[0-9].*|true|false|\{.*|\[.*)$"
+
+
+def json_field_is_text(doc: Column, field: str) -> Column:
+    """True when ``field`` of a parsed JSON document is a JSON string (or null, or absent)."""
+    value = F.call_function("variant_get", doc, F.lit("$['" + field + "']"), F.lit("variant"))
+    kind = F.call_function("schema_of_variant", value)
+    return kind.isNull() | kind.isin("STRING", "VOID")
+
+
 def scan_json(lines: DataFrame) -> DataFrame:
     """JSON records of every ``.json`` file under the declared schema, with a corrupt flag.
 
     A line that is not a JSON object with fields of the declared types is corrupt (text
-    fields must hold JSON strings, the confidence a number), and its fields are all null.
+    fields must hold JSON strings, ``first_seen`` an ISO-8601 text, the confidence a
+    number), and its fields are all null.
     """
-    schema = JSON_RECORD_SCHEMA + ", _corrupt STRING"
-    rec = F.from_json(
-        F.col("line"),
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
+    schema = "domain STRING, first_seen STRING, threat STRING, confidence DOUBLE, _corrupt STRING"
+    rec = F.from_json(F.col("line"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = (
         _lines(lines)
         .where(F.col("object_key").endswith(".json"))
         .select("object_key", "line_no", "line", rec.alias("r"))
+        .withColumn("first_seen", F.try_to_timestamp(F.col("r.first_seen")))
     )
-    # Spark's JSON reader turns a number in a string field into text (and a number in a
-    # timestamp field into epoch seconds); the record's own types tell those lines apart.
+    # Spark reads a number or an object in a string field as its JSON text. Values that
+    # look like such a token are checked against the record's own types; ordinary text
+    # never pays for the second parse.
     doc = F.call_function("try_parse_json", F.col("line"))
-
-    def not_text(field: str) -> Column:
-        kind = F.call_function("schema_of_variant", F.call_function("variant_get", doc, F.lit(f"$.{field}"), F.lit("variant")))
-        return kind.isNotNull() & ~kind.isin("STRING", "VOID")
-
-    wrong_type = not_text("domain") | not_text("first_seen") | not_text("threat")
-    corrupt = F.col("r").isNull() | F.col("r._corrupt").isNotNull() | F.coalesce(wrong_type, F.lit(False))
+    suspect = {c: F.coalesce(F.col(f"r.{c}").rlike(NON_STRING_TEXT), F.lit(False)) for c in ("domain", "threat", "first_seen")}
+    wrong_type = None
+    for c, look in suspect.items():
+        bad = F.when(look, ~json_field_is_text(doc, c)).otherwise(F.lit(False))
+        wrong_type = bad if wrong_type is None else (wrong_type | bad)
+    bad_time = F.col("r.first_seen").isNotNull() & F.col("first_seen").isNull()
+    corrupt = F.col("r").isNull() | F.col("r._corrupt").isNotNull() | bad_time | wrong_type
+    fields = {
+        "domain": F.col("r.domain"),
+        "first_seen": F.col("first_seen"),
+        "threat": F.col("r.threat"),
+        "confidence": F.col("r.confidence"),
+    }
     return parsed.select(
         "object_key",
         "line_no",
-        *[F.when(~corrupt, F.col(f"r.{c}")).alias(c) for c in JSON_FIELDS],
+        *[F.when(~corrupt, v).alias(c) for c, v in fields.items()],
         corrupt.alias("is_corrupt"),
         "line",
     )

@@ -48,12 +48,17 @@ def csv_field(line: Column, index: int) -> Column:
 
 def json_string_field(line: Column, name: str) -> Column:
     """String field ``name`` of a JSON object line; null when absent, null, not a JSON
-    string, or the line is not valid JSON."""
+    string, or the line is not valid JSON.
+
+    Spark reads a number or an object in a string field as its JSON text; only values that
+    look like such a token are checked against the line's own types.
+    """
+    from hostlake.plans.bronze_reports import NON_STRING_TEXT, json_field_is_text
+
+    value = F.from_json(line, f"`{name}` STRING", {"mode": "PERMISSIVE"})[name]
     doc = F.call_function("try_parse_json", line)
-    path = F.lit("$['" + name.replace("'", "\\'") + "']")
-    field = F.call_function("variant_get", doc, path, F.lit("variant"))
-    is_text = F.call_function("schema_of_variant", field) == "STRING"
-    return F.when(is_text, F.call_function("variant_get", doc, path, F.lit("string")))
+    suspect = F.coalesce(value.rlike(NON_STRING_TEXT), F.lit(False))
+    return F.when(~suspect | json_field_is_text(doc, name), value)
 
 
 def _rule_key(f: Feed) -> tuple:
