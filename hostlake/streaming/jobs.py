@@ -193,29 +193,31 @@ _SIGHTING_OUT = "host string, first_date date, n_feeds long"
 _SIGHTING_STATE = "first_date date, feeds array<string>"
 
 
-def _update_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first, feeds = (state.get[0], set(state.get[1])) if state.exists else (None, set())
-    for pdf in batches:
-        day = pdf["date"].min()
-        on_day = set(pdf.loc[pdf["date"] == day, "feed"])
-        if first is None or day < first:
-            first, feeds = day, on_day
-        elif day == first:
-            feeds |= on_day
-    state.update((first, sorted(feeds)))
-    yield pd.DataFrame({"host": [key[0]], "first_date": [first], "n_feeds": [len(feeds)]})
-
-
 def first_sightings(
     spark: SparkSession, silver_dir: str, out_dir: str, checkpoint: str, name_glob: str | None = None
 ) -> DataFrame:
     """Each host's first listing day and the feeds listing it that day, from streamed silver."""
     rows = parquet_stream(spark, silver_dir, "value string, date date, vendor string, category string", name_glob)
+
+    # Defined here so that it travels to the Python workers by value: they need not be able
+    # to import this package.
+    def update_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first, feeds = (state.get[0], set(state.get[1])) if state.exists else (None, set())
+        for pdf in batches:
+            day = pdf["date"].min()
+            on_day = set(pdf.loc[pdf["date"] == day, "feed"])
+            if first is None or day < first:
+                first, feeds = day, on_day
+            elif day == first:
+                feeds |= on_day
+        state.update((first, sorted(feeds)))
+        yield pd.DataFrame({"host": [key[0]], "first_date": [first], "n_feeds": [len(feeds)]})
+
     keyed = rows.where(F.col("value").isNotNull()).select(
         F.col("value").alias("host"), "date", F.concat_ws("/", "category", "vendor").alias("feed")
     )
     firsts = keyed.groupBy("host").applyInPandasWithState(
-        _update_sighting, _SIGHTING_OUT, _SIGHTING_STATE, "update", GroupStateTimeout.NoTimeout
+        update_sighting, _SIGHTING_OUT, _SIGHTING_STATE, "update", GroupStateTimeout.NoTimeout
     )
     _run(firsts.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
     return latest_per_key(spark, out_dir, _SIGHTING_OUT, ["host"])
