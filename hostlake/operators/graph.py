@@ -1,8 +1,9 @@
-"""Connected components of a graph held as DataFrames, by min-label propagation.
+"""Connected components of a graph held as DataFrames, by smallest labels.
 
-Every vertex starts with its own id as label; each round a vertex takes the smallest label
-among itself and its neighbours. Rounds repeat until no label changes (at most the
-graph's diameter). Lineage is cut with a reliable checkpoint every few rounds.
+Every vertex starts with its own id as label. In each round it takes the smallest label among
+itself and its neighbours, and then that label's own label, so long chains shorten by half or
+more. Rounds repeat until no label changes, however many that takes; each is kept with a
+reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from pyspark.sql import functions as F
 
 from hostlake.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id of each vertex's component.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` (undirected). A vertex without
@@ -24,17 +23,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
     labels = cut_lineage(vertices.select("id", F.col("id").alias("component")).distinct())
-    for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("offer")
+    while True:
+        offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer"))
+        near = labels.join(offers, "id", "left").select(
+            "id", F.col("component").alias("before"), F.least("component", "offer").alias("component")
         )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
+        further = near.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        moved = cut_lineage(
+            near.join(further, "component", "left").select("id", "before", F.least("component", "further").alias("component"))
         )
-        nxt = cut_lineage(nxt) if round_no % CHECKPOINT_EVERY == 0 else nxt.cache()
-        changed = nxt.join(labels, ["id", "component"], "left_anti").limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+        labels = moved.select("id", "component")
+        if moved.filter("component <> before").isEmpty():
+            return labels
