@@ -6,16 +6,29 @@ Each query takes ``(spark, lake_dir)``; ``documents``, ``benchmark``, ``labels``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.llm import decontamination, near_duplicates, repetition
+from hostlake.llm import decontamination, mixing, near_duplicates, repetition, token_counts
 
 
 def _table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{lake_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How often a weighted mix of all sources takes each document, in words."""
+    return mixing.mix_report(_table(spark, lake_dir, "documents"))
+
+
+def line_token_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Tokens of each document and of each of its lines; TOKENIZER_DIR names the vocabulary's folder."""
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts.piece_token_counts(_table(spark, lake_dir, "documents"), token_counts.lines("text"), ranks)
+
+
 def benchmark_overlap(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Words of each document that verbatim passages of the benchmark cover, and the items found."""
     found = decontamination.contamination_report(_table(spark, lake_dir, "documents"), _table(spark, lake_dir, "benchmark"))
