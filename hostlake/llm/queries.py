@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.llm import decontamination, mixing, near_duplicates, repetition, token_counts
+from hostlake.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    ngram_scores,
+    quality_grades,
+    repetition,
+    token_counts,
+    toxicity,
+)
+from hostlake.llm.sampling import fold
 
 
 def _table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
@@ -52,3 +63,43 @@ def near_duplicate_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The group of near copies of each document, by its smallest id, which is the one kept."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, lake_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Toxicity of each document; labels of one document in three are held out."""
+    documents = _table(spark, lake_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    labelled = documents.join(_table(spark, lake_dir, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Language-model scores of each document; one document in seven is held out of the counts."""
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scored = ngram_scores.ngram_scores(_table(spark, lake_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def languages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The language of each document; the labels of one document in four are held out."""
+    documents = _table(spark, lake_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    found = language_id.identify_languages(documents, language_id.learn_languages(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_grade(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The expected grade of each document for training; one rated document in three is held out.
+
+    Grade 0 is poor text, grade 1 good text with abuse in it, and grade 2 good text.
+    """
+    documents = _table(spark, lake_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    grade = (F.col("quality") * (2 - F.col("toxic"))).alias("grade")
+    rated = documents.join(_table(spark, lake_dir, "labels").select("doc_id", grade), "doc_id").filter(~held_out)
+    graded = quality_grades.grade_documents(documents, quality_grades.learn_grades(rated, 3))
+    good, best = F.col("at_least")[0], F.col("at_least")[1]
+    return graded.select(
+        "doc_id", held_out.alias("held_out"), "expected_grade", good.alias("p_good"), best.alias("p_best"), (good >= 0.5).alias("kept")
+    )
