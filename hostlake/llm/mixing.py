@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hostlake.llm.scratch import saved
 from hostlake.llm.words import free_name
-from hostlake.session import fresh_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order; they repeat.
@@ -40,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
     stop are those whose limit per weight lies below the level that the others reach, so one
     pass in that order finds them all.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), F.encode("source", "UTF-8"))
+    by_name = Window.orderBy(F.col("source").isNull(), "source")
     place = (F.row_number().over(by_name) - 1) % len(weights) + 1
     weighted = sizes.withColumn("weight", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), place)).withColumn(
         "most", F.col("source_size") * F.lit(float(max_copies))
@@ -72,15 +72,13 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     First: ``key, source, size, draw``. Second: ``source, source_size, target, copies, chance,
     cutoff``: a document gets ``copies``, and one more if its rank is at most ``cutoff``.
     """
-    spark = docs.sparkSession
-    path = fresh_folder(spark, "mix") + "/sizes"
-    docs.select(
+    sizes = docs.select(
         F.col(key).alias("key"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         _draw(key, text, seed).alias("draw"),
-    ).write.parquet(path)
-    sizes = spark.read.parquet(path)
+    )
+    sizes = saved(sizes, "mix")
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     n_rows = per_source.agg(F.sum("n")).first()[0] or 0
     bins = n_rows // BIN_ROWS + 16
@@ -104,13 +102,12 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     # A document that crosses the target is taken if that comes nearer to it.
     fits = inside.withColumn("reached", reached).withColumn("take", F.col("reached") - F.col("size") / 2 <= F.col("wanted"))
     lowest = F.min(F.when(~F.col("take"), F.col("rank")))
-    cutoffs = fits.groupBy("of").agg(lowest.alias("next"), F.max("rank").alias("top"), F.first("full_bin").alias("full_bin"))
+    cutoffs = fits.groupBy("of").agg(lowest.alias("next"), F.max("rank").alias("top"))
     # Just below the first document that is left out.
     cutoffs = cutoffs.select(F.col("of").alias("cut_of"), F.coalesce(F.col("next"), F.col("top") * (1 + 1e-12)).alias("cutoff"))
     plan = targets.join(cutoffs, F.col("source").eqNullSafe(F.col("cut_of")), "left")
-    plan_path = fresh_folder(spark, "mix") + "/plan"
-    plan.select("source", "source_size", "target", "copies", "chance", F.coalesce("cutoff", F.lit(0.0)).alias("cutoff")).write.parquet(plan_path)
-    return sizes, spark.read.parquet(plan_path)
+    plan = plan.select("source", "source_size", "target", "copies", "chance", F.coalesce("cutoff", F.lit(0.0)).alias("cutoff"))
+    return sizes, saved(plan, "mix-plan")
 
 
 def _copies(draw: Column) -> Column:

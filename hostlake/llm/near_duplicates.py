@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.llm.scratch import saved
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate, free_name, mix, slices, window_hashes
 from hostlake.operators.graph import connected_components
-from hostlake.session import fresh_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
@@ -132,13 +132,6 @@ def _links(size: int, percent: int):
     return compare
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared scratch folder."""
-    path = fresh_folder(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _nodes_to_compare(classes: DataFrame) -> DataFrame:
     """``leaf, id``: the classes of each node that is compared as a whole."""
     members = classes.select("id", F.posexplode(F.slice("minwise", 1, TREES)).alias("tree", "token")).select(
@@ -147,7 +140,7 @@ def _nodes_to_compare(classes: DataFrame) -> DataFrame:
     leaves = []
     for level in range(1, LEVELS + 1):
         nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
-        nodes = _saved(nodes.filter("n > 1"), "nodes")
+        nodes = saved(nodes.filter("n > 1"), "nodes")
         # Trees often bring the same documents together; one such node is enough.
         small = nodes.filter(F.col("n") <= NODE_SIZE).groupBy("n", "who").agg(F.min("node").alias("node"))
         leaves.append(members.join(small, "node").select(F.col("node").alias("leaf"), "id"))
@@ -157,7 +150,7 @@ def _nodes_to_compare(classes: DataFrame) -> DataFrame:
         members = members.join(large, "node")
         if level < LEVELS:
             token = F.element_at("minwise", F.col("tree") + 1 + level * TREES)
-            members = _saved(
+            members = saved(
                 members.join(classes.select("id", "minwise"), "id").select("id", "tree", F.xxhash64("node", token).alias("node")), "members"
             )
         else:
@@ -183,14 +176,14 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
     fields = {"n_shingles": "long", "digest_a": "long", "digest_b": "long", "minwise": "array<long>"}
-    sets = _saved(annotate(texts, "text", _sketch(shingle_words, TREES * LEVELS), fields, ["key", "row"]), "sets")
+    sets = saved(annotate(texts, "text", _sketch(shingle_words, TREES * LEVELS), fields, ["key", "row"]), "sets")
     best = F.struct(F.col("key").isNull().alias("none"), F.col("key"), F.col("row"))
-    classes = _saved(
+    classes = saved(
         sets.filter("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("row").alias("id"), F.min(best).alias("best"), F.first("minwise").alias("minwise")),
         "classes",
     )
     nodes = _nodes_to_compare(classes)
-    links = _saved(
+    links = saved(
         nodes.join(texts.select(F.col("row").alias("id"), "text"), "id").groupBy("leaf").applyInArrow(_links(shingle_words, percent), "src long, dst long"),
         "links",
     )

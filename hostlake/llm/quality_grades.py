@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.llm.sampling import bounded_sample
+from hostlake.llm.sampling import labelled_sample
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate
 
 #: Hashed features; the last two count repeated words.
@@ -96,9 +96,9 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int) -> GradeModel:
     return GradeModel(value[:d] / scale, thresholds)
 
 
-def learn_grades(rated: DataFrame, n_grades: int, sample_rows: int = SAMPLE_ROWS) -> GradeModel:
-    """A model from ``text, grade``, with grades from 0 to ``n_grades - 1``."""
-    rows = bounded_sample(rated.select("text", "grade").filter("grade is not null"), sample_rows, "text", "grade")
+def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> GradeModel:
+    """A model from documents and their ratings ``key, grade``, with grades from 0 to ``n_grades - 1``."""
+    rows = labelled_sample(docs, ratings.select(key, "grade").dropna(), sample_rows, key, text)
 
     def vectors(part: pa.RecordBatch) -> list:
         doc, what, share = features(part.column("text"))

@@ -69,8 +69,8 @@ def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Toxicity of each document; labels of one document in three are held out."""
     documents = _table(spark, lake_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    labelled = documents.join(_table(spark, lake_dir, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
-    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
+    model = toxicity.learn_toxicity(documents, _table(spark, lake_dir, "labels").filter(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -96,9 +96,8 @@ def quality_grade(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     documents = _table(spark, lake_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    grade = (F.col("quality") * (2 - F.col("toxic"))).alias("grade")
-    rated = documents.join(_table(spark, lake_dir, "labels").select("doc_id", grade), "doc_id").filter(~held_out)
-    graded = quality_grades.grade_documents(documents, quality_grades.learn_grades(rated, 3))
+    ratings = _table(spark, lake_dir, "labels").filter(~held_out).withColumn("grade", F.col("quality") * (2 - F.col("toxic")))
+    graded = quality_grades.grade_documents(documents, quality_grades.learn_grades(documents, ratings, 3))
     good, best = F.col("at_least")[0], F.col("at_least")[1]
     return graded.select(
         "doc_id", held_out.alias("held_out"), "expected_grade", good.alias("p_good"), best.alias("p_best"), (good >= 0.5).alias("kept")

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.llm.sampling import bounded_sample
+from hostlake.llm.sampling import labelled_sample
+from hostlake.llm.scratch import saved
 from hostlake.llm.words import annotate, free_name
 
 #: A word this long may have one edit.
@@ -32,7 +33,7 @@ MISSPELLED, QUOTED = 0.5, 0.25
 CONTEXT_WORDS = 12
 QUOTES = "\"«»“”„"
 #: Labelled texts to learn from, and terms of the lexicon.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 MAX_TERMS = 300
 #: Texts of a class in which a term occurs at least, as a share and as a count; copies count about once.
 LEAST_SHARE, LEAST_TEXTS = 0.01, 4
@@ -218,7 +219,8 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     toxic = labelled.filter("toxic = 1").count()
     least = max(LEAST_TEXTS, int(LEAST_SHARE * toxic))
     frequent = forms.filter("toxic = 1").groupBy("term").agg(F.count("*").alias("bad"), F.countDistinct("copy").alias("texts")).filter(F.col("texts") >= least)
-    clean = forms.filter("toxic = 0").groupBy("term").agg(F.count("*").alias("good"))
+    frequent = saved(frequent, "terms")  # few, as each needs its share of the sample
+    clean = forms.filter("toxic = 0").join(F.broadcast(frequent.select("term")), "term").groupBy("term").agg(F.count("*").alias("good"))
     precise = frequent.join(clean, "term", "left").filter(F.col("bad") >= PRECISION * (F.col("bad") + F.coalesce("good", F.lit(0)) + DOUBT))
     found = {r["term"]: r["bad"] for r in precise.orderBy(F.desc("bad"), "term").limit(MAX_TERMS * 4).collect()}
     terms: list[str] = []
@@ -231,9 +233,9 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     return sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
 
 
-def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from ``text, toxic`` (1 or 0)."""
-    rows = bounded_sample(labelled.select("text", "toxic").filter("toxic is not null and text is not null"), sample_rows, "text", "toxic")
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """A model from documents and their labels ``key, toxic`` (1 or 0)."""
+    rows = labelled_sample(docs.filter(F.col(text).isNotNull()), labels.select(key, "toxic").dropna(), sample_rows, key, text)
     terms = learn_terms(rows)
     automaton = TermAutomaton(terms)
     shared = rows.sparkSession.sparkContext.broadcast(automaton)
