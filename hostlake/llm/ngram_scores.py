@@ -33,7 +33,7 @@ END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 FILTER_BITS = 1 << 28
 BITS_PER_ENTRY, PROBES = 16, 10
 #: Text bytes whose grams one counting task holds.
-PART_BYTES = 24_000_000
+PART_BYTES = 12_000_000
 #: Texts that tell which words are frequent; a word in so many of them is summed by slice.
 ROUTING_ROWS, ROUTING_TEXTS = 4_000, 4
 #: Weight of pair frequencies against word frequencies.

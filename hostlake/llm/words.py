@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes handled at once; a longer single text is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
