@@ -20,8 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    return toxicity.drop_toxic(docs, toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
