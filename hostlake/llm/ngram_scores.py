@@ -140,7 +140,8 @@ class CountFilter:
         word[~common] = self.estimate(tokens.token[~common])
         before = np.concatenate([[0.0], word[:-1]])[: len(word)]
         before[tokens.first[:-1]] = self.counts[_find(self.frequent, np.array([END]))[1][0]]
-        pair = np.minimum(self.estimate(tokens.pair), np.minimum(before, word))
+        distinct, back = np.unique(tokens.pair, return_inverse=True)
+        pair = np.minimum(self.estimate(distinct)[back], np.minimum(before, word))
         alone = (word + 1) / (self.n_tokens + self.n_distinct + 1)
         chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * pair / np.maximum(before, 1)
         by_text = lambda values: np.add.reduceat(values, tokens.first[:-1]) if len(texts) else values[:0]  # every text has a token
@@ -197,7 +198,9 @@ def _packed_grams(shared, parts: int):
 
 
 PACKED = ["part", "grams", "gram_counts", "words", "rows", "row_words", "row_learns"]
-COUNTED = "kind string, id bigint, known bigint, log_sum double, data binary"
+COUNTED = "kind string, id bigint, n bigint, n_distinct bigint, data binary"
+#: What one part knows of a document.
+SHARE = np.dtype([("row", "<i8"), ("known", "<u4"), ("log_sum", "<f8")])
 
 
 def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,18 +241,34 @@ def _count_part(shared, parts: int, bits: int):
         log_sum = np.bincount(where[owner], np.log10(seen[at] + 1.0), minlength=len(row))
         known = np.bincount(where[owner], learned[at], minlength=len(row)).astype(np.int64)
         some = known > 0
-        m, k = len(mine), int(some.sum())
+        row, known, log_sum = row[some], known[some], log_sum[some]
+        # Shares of documents travel on in packs, each to the task that sums its documents.
+        target = part_of(row.view(np.uint64), parts)
+        order = np.argsort(target, kind="stable")
+        cuts = np.searchsorted(target[order], np.arange(parts + 1))
+        shares = np.empty(len(row), SHARE)
+        shares["row"], shares["known"], shares["log_sum"] = row[order], known[order], log_sum[order]
+        packs = [shares[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        m = len(mine)
         return pa.table({
-            "kind": pa.array(["filter"] + ["word"] * m + ["row"] * k),
-            "id": np.concatenate([[part], mine.view(np.int64), row[some]]).astype(np.int64),
-            "known": np.concatenate([[totals[0]], common, known[some]]).astype(np.int64),
-            "log_sum": np.concatenate([[totals[1]], np.zeros(m), log_sum[some]]),
-            "data": pa.array([filter_segment(keys, counts, bits)] + [None] * (m + k), pa.binary()),
+            "kind": pa.array(["filter"] + ["word"] * m + ["row"] * parts),
+            "id": np.concatenate([[part], mine.view(np.int64), np.arange(parts)]).astype(np.int64),
+            "n": np.concatenate([[totals[0]], common, np.zeros(parts)]).astype(np.int64),
+            "n_distinct": np.concatenate([[totals[1]], np.zeros(m + parts)]).astype(np.int64),
+            "data": pa.array([filter_segment(keys, counts, bits), *[None] * m, *packs], pa.binary()),
         })
 
     return count
 
 
+def _sum_shares(table: pa.Table) -> pa.Table:
+    """The shares of each document from all parts, added up."""
+    shares = np.frombuffer(b"".join(table["data"].to_pylist()), SHARE)
+    row, at = np.unique(shares["row"], return_inverse=True)
+    known = np.bincount(at, shares["known"], minlength=len(row)).astype(np.int64)
+    return pa.table({"row": row, "known_rest": known, "log_rest": np.bincount(at, shares["log_sum"], minlength=len(row))})
+
+
 def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
@@ -273,14 +292,14 @@ def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
 
     segments = counted.filter("kind = 'filter'").orderBy("id").collect()  # filter_bits in all
     by_part = {r["id"]: r["data"] for r in segments}
-    words = counted.filter("kind = 'word'").select("id", "known").toArrow()
+    words = counted.filter("kind = 'word'").select("id", "n").toArrow()
     ids = words["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
-    have = {int(i): int(n) for i, n in zip(ids[order], words["known"].to_numpy()[order])}
+    have = {int(i): int(n) for i, n in zip(ids[order], words["n"].to_numpy()[order])}
     model = CountFilter(
         np.frombuffer(b"".join(by_part.get(p, bytes(bits // 8)) for p in range(parts)), np.uint8), parts, bits,
         frequent, np.array([have.get(int(w), 0) for w in frequent], np.int64),
-        sum(r["known"] for r in segments), int(sum(r["log_sum"] for r in segments)),
+        sum(r["n"] for r in segments), sum(r["n_distinct"] for r in segments),
     )
     shared_model = spark.sparkContext.broadcast(model)
     fields = {"n_tokens": "long", "log_common": "double", "known_common": "long", "score": "double"}
@@ -288,7 +307,7 @@ def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
 
     # Repeated rows have added to the same sums.
     times = rows.groupBy("row").agg(F.count("*").alias("times"))
-    rest = counted.filter("kind = 'row'").groupBy(F.col("id").alias("row")).agg(F.sum("log_sum").alias("log_rest"), F.sum("known").alias("known_rest"))
+    rest = counted.filter("kind = 'row'").select("id", "data").groupBy("id").applyInArrow(_sum_shares, "row bigint, known_rest bigint, log_rest double")
     rest = rest.join(times, "row").select("row", (F.col("log_rest") / F.col("times")).alias("log_rest"), (F.col("known_rest") / F.col("times")).alias("known_rest"))
     floor = float(np.log10(model.n_tokens + model.n_distinct + 1))
     return scored.join(rest, "row", "left").select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes handled at once; a longer single text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
@@ -43,18 +43,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers: dict[str, np.ndarray] = {}
+#: Powers are taken in two steps: within a row of so many, and by row.
+POWER_ROW = 2048
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number modulo 2**64, and of its inverse."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", ODD), ("down", pow(ODD, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number modulo 2**64."""
+    steps = np.full(n, base % 2**64, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def byte_values(lower: bool) -> np.ndarray:
@@ -93,19 +90,24 @@ class Words:
         self.start, self.end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.start, self.offsets)
         self.doc = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
-        self._sums = np.take(byte_values(lower), self.data)
-        self._sums *= powers(len(self.data))[0]
-        np.cumsum(self._sums, out=self._sums)
+        # Sums of bytes times powers of an odd number; a span's difference, shifted back, is its hash.
+        rows = len(self.data) // POWER_ROW + 1
+        sums = np.zeros(rows * POWER_ROW, np.uint64)
+        np.take(byte_values(lower), self.data, out=sums[: len(self.data)])
+        by_row = sums.reshape(rows, POWER_ROW)
+        by_row *= powers(ODD, POWER_ROW)
+        by_row *= powers(pow(ODD, POWER_ROW, 2**64), rows)[:, None]
+        self._sums = np.cumsum(sums, out=sums)
+        back = pow(ODD, -1, 2**64)
+        self._back = powers(back, POWER_ROW), powers(pow(back, POWER_ROW, 2**64), rows + 1)
         self.hash = self.span_hash(self.start, self.end)
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the byte spans ``[start, end)``; an empty span gives a constant."""
-        if not len(self._sums):
-            return np.zeros(len(start), np.uint64)
         low = np.where(start > 0, self._sums[np.maximum(start, 1) - 1], np.uint64(0))
         high = np.where(end > 0, self._sums[np.maximum(end, 1) - 1], np.uint64(0))
-        down = powers(len(self._sums) + 1)[1]
-        return mix((high - low) * down[start] + (end - start).astype(np.uint64))
+        back = self._back[0][start % POWER_ROW] * self._back[1][start // POWER_ROW]
+        return mix((high - low) * back + (end - start).astype(np.uint64))
 
     def per_doc(self, values: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
         """Sums by text of one value per word (or per item between ``offsets``)."""
