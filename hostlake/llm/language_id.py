@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import bounded_sample
-from hostlake.llm.words import Words, annotate, byte_set
+from hostlake.llm.words import Words, annotate, byte_set, slices
 
 UNKNOWN = "und"
 #: Bytes of ASCII letters and of all characters beyond ASCII.
@@ -131,10 +131,9 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries
     rows = bounded_sample(labelled.select("text", "lang").filter("text is not null and lang is not null"), sample_rows, "text", "lang")
 
     def count(batches):
-        for batch in batches:
-            for lang, size, hashes, n in _count_entries(batch):
-                columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size)), pa.array(hashes.view(np.int64)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "hash", "n"])
+        for lang, size, hashes, n in (found for batch in batches for part in slices(batch, "text") for found in _count_entries(part)):
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size)), pa.array(hashes.view(np.int64)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "hash", "n"])
 
     counts = rows.mapInArrow(count, "lang string, size bigint, hash bigint, n bigint").groupBy("lang", "size", "hash").agg(F.sum("n").alias("n"))
     frequent = counts.filter(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "size", "hash", "lang").limit(entries).toArrow()
