@@ -266,7 +266,7 @@ def _sum_shares(table: pa.Table) -> pa.Table:
     shares = np.frombuffer(b"".join(table["data"].to_pylist()), SHARE)
     row, at = np.unique(shares["row"], return_inverse=True)
     known = np.bincount(at, shares["known"], minlength=len(row)).astype(np.int64)
-    return pa.table({"row": row, "known_rest": known, "log_rest": np.bincount(at, shares["log_sum"], minlength=len(row))})
+    return pa.table({"row": row, "known_rest": known, "log_rest": np.bincount(at, shares["log_sum"], minlength=len(row)).astype(np.float64)})
 
 
 def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
