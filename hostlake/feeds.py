@@ -25,9 +25,6 @@ LINE_FORMATS = ("text", "csv", "json")
 #: File extension staged for each format.
 EXTENSIONS = {"text": ".txt", "csv": ".csv", "json": ".json", "parquet": ".parquet", "orc": ".orc"}
 
-#: A run refuses configurations beyond this many feeds: plans carry one branch per rule set.
-MAX_FEEDS = 5000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -82,12 +79,10 @@ class Feed:
 def load_feeds(feeds_df: DataFrame) -> list[Feed]:
     """Collect the feed configuration, one ``Feed`` per distinct ``(category, vendor)``.
 
-    Rows repeating a feed are copies; the first is kept. The table is configuration and
-    is bounded by ``MAX_FEEDS``.
+    Rows repeating a feed are copies; the first is kept. The table is configuration that
+    people write, one row for each feed.
     """
-    rows = feeds_df.limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"more than {MAX_FEEDS} feed rows; split the configuration")
+    rows = feeds_df.collect()
     seen: dict[tuple[str, str], Feed] = {}
     for row in rows:
         feed = Feed.from_row(row)
@@ -156,6 +151,6 @@ def validate_feeds(feeds_df: DataFrame, supported: tuple[str, ...] = LINE_FORMAT
 def feed_problems(feeds_df: DataFrame, supported: tuple[str, ...] = LINE_FORMATS) -> dict[tuple[str, str], list[str]]:
     """Problem codes per feed, collected for the run's bookkeeping (configuration-sized)."""
     out = {}
-    for r in validate_feeds(feeds_df, supported).limit(MAX_FEEDS + 1).collect():
+    for r in validate_feeds(feeds_df, supported).collect():
         out[(r["category"], r["vendor"])] = list(r["problems"])
     return out

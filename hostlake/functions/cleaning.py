@@ -7,7 +7,7 @@ allowed in the replacement). A callable ``Column -> Column`` may stand in for a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,7 +18,7 @@ from hostlake.functions._util import as_col
 Rule = tuple[str, str] | Callable[[Column], Column]
 
 #: Adblock rule to host: drop the leading double pipe, then one final caret.
-ADBLOCK_RULES: tuple[tuple[str, str], ...] = ((r"^\|\|", ""), (r"\^$", ""))
+ADBLOCK_RULES: tuple[tuple[str, str], ...] = ((r"^\|\|", ""), (r"\^\z", ""))
 ADBLOCK_PREFIX = "||"
 #: Hosts-file line pointing at 0.0.0.0: drop the address and the whitespace after it.
 HOSTS_ZERO_RULES: tuple[tuple[str, str], ...] = ((r"^0\.0\.0\.0\s+", ""),)
@@ -47,8 +47,3 @@ def apply_rules(line, rules: Iterable[Rule] | None) -> Column:
         return F.regexp_replace(acc, F.lit(pattern), F.lit(replacement if replacement is not None else ""))
 
     return reduce(step, list(rules or ()), as_col(line))
-
-
-def clean_line(line, prefix: str | None, rules: Sequence[Rule] | None) -> Column:
-    """The cleaned value of a kept line, null for a line the prefix filter drops."""
-    return F.when(keeps_prefix(line, prefix), apply_rules(line, rules))

@@ -10,7 +10,7 @@ from hostlake.functions._util import as_col
 #: One DNS label: 1-63 ASCII letters, digits or '-', not starting or ending with '-'.
 LABEL_PATTERN = r"[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
 #: A whole host: labels joined by dots.
-HOST_PATTERN = rf"^{LABEL_PATTERN}(\.{LABEL_PATTERN})*$"
+HOST_PATTERN = rf"^{LABEL_PATTERN}(\.{LABEL_PATTERN})*\z"
 
 #: Two-label endings treated as public suffixes when rolling hosts up to a parent domain.
 PUBLIC_SUFFIXES = ("example.com", "example.net", "example.org")

@@ -30,11 +30,6 @@ def parent_segment(key) -> Column:
     return F.when(k.contains("/"), F.substring_index(F.substring_index(k, "/", -2), "/", 1)).otherwise(F.lit(""))
 
 
-def parent_folder(key) -> Column:
-    """Everything before the last ``/``; '' for a key without ``/``."""
-    k = as_col(key)
-    return F.when(k.contains("/"), F.substr(k, F.lit(1), F.length(k) - F.length(base_name(k)) - 1)).otherwise(F.lit(""))
-
 
 def extension(key) -> Column:
     """The base name's last ``.`` and what follows, or '' when it has no ``.``."""
@@ -82,8 +77,3 @@ def run_stamp(key) -> Column:
 def is_hidden_name(key) -> Column:
     """True when the base name starts with ``_`` or ``.``, which listings skip."""
     return base_name(key).rlike(r"^[_.]")
-
-
-def under_prefix(key, prefix) -> Column:
-    """True when ``key`` lies in the folder ``prefix`` (``prefix + '/'`` begins it)."""
-    return as_col(key).startswith(F.concat(as_col(prefix), F.lit("/")))

@@ -6,8 +6,6 @@ dimensions, fact, audits) from such a folder, ``<root>/<name>.parquet``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,12 +19,6 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if "://" in p and not p.startswith("file:"):
-            return True
-        return os.path.exists(p.replace("file:", ""))
-
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

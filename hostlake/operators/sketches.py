@@ -1,34 +1,32 @@
-"""Small, mergeable summaries: distinct counts, frequent items, quantiles and membership.
+"""Small, mergeable summaries: distinct counts, frequent items and quantiles; membership by hash.
 
 * distinct counts: HyperLogLog sketches (``hll_sketch_agg``), storable and mergeable with
   ``hll_union_agg``;
-* frequent items: a Misra-Gries summary of at most ``k`` counters per task, merged by
-  adding counts; every estimate is low by at most ``rows / (k + 1)``;
+* frequent items: a frequent-items sketch (``approx_top_k``) of bounded size;
 * quantiles: ``percentile_approx`` (a mergeable quantile summary with a rank-error bound);
-* membership: a Bloom filter kept as Spark bitmaps (one row per 32768-bit bucket), built
-  with ``bitmap_construct_agg`` and merged with ``bitmap_or_agg``.
+* membership: an anti join on 64-bit hashes, one compact row for each member.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
-#: Bits per bitmap bucket, fixed by Spark's bitmap functions.
-BITMAP_BUCKET_BITS = 32768
-#: Bloom filters up to this many buckets (4 KiB each) are broadcast when screening.
-BLOOM_BROADCAST_BUCKETS = 2048
+#: Items that a frequent-items sketch tracks; counts are off by a few rows in as many.
+TRACKED_ITEMS = 16_384
 
 
 def distinct_sketches(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One HyperLogLog sketch of the non-null ``value``s per ``keys`` group, as ``sketch``."""
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(value), lg_k).alias("sketch"))
+    """One HyperLogLog sketch of the non-null ``value``s per ``keys`` group, as ``sketch``.
+
+    Hashes are sketched, because the sketch passes over empty text.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(hashed, lg_k).alias("sketch"))
 
 
 def estimate_distinct(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,45 +39,12 @@ def estimate_distinct(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 # -- frequent items ----------------------------------------------------------------------
 
 
-def _misra_gries(value_col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch[value_col].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat([out, pd.DataFrame({"value": [None], "n": [0], "total": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, value: str, k: int = 4000) -> DataFrame:
-    """Estimated row counts of the frequent non-null values, with the table's row count.
-
-    Returns ``value, n, total``. Each task keeps at most ``k`` counters (bounded memory)
-    while it streams its rows; summaries are merged by adding counts, so an estimate is
-    below the true count by at most ``total / (k + 1)``.
-    """
-    summaries = df.select(F.col(value).cast("string").alias(value)).mapInPandas(
-        _misra_gries(value, k), "value string, n long, total long"
-    )
-    total = df.count()
-    merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("n").alias("n"))
-    return merged.select("value", "n", F.lit(total).cast("long").alias("total"))
-
-
-def heavy_hitters(df: DataFrame, value: str, share: float = 0.0075, k: int = 4000) -> DataFrame:
-    """Values whose estimated share of all rows is at least ``share``: ``host, share``."""
-    items = frequent_items(df, value, k)
-    return items.select(
-        F.col("value").alias("host"), (F.col("n") / F.col("total")).alias("share")
-    ).where(F.col("share") >= share)
+def heavy_hitters(df: DataFrame, value: str, share: float = 0.0075) -> DataFrame:
+    """Non-null values whose estimated share of all rows is at least ``share``: ``host, share``."""
+    most = int(1 / share) + 1
+    top = F.expr(f"approx_top_k(`{value}`, {most}, {TRACKED_ITEMS}) FILTER (WHERE `{value}` IS NOT NULL)")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select(F.explode("top").alias("item"), "total")
+    return found.select(F.col("item.item").alias("host"), (F.col("item.count") / F.col("total")).alias("share")).where(F.col("share") >= share)
 
 
 # -- quantiles ---------------------------------------------------------------------------
@@ -100,44 +65,8 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float
 # -- membership ----------------------------------------------------------------------------
 
 
-def bloom_size(n_items: int, fpp: float) -> tuple[int, int]:
-    """Bits and hash count of a Bloom filter for ``n_items`` at false-positive rate ``fpp``."""
-    n = max(n_items, 1)
-    m = max(int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))), 64)
-    k = max(int(round(m / n * math.log(2))), 1)
-    return m, k
-
-
-def _positions(value: Column, m: int, k: int) -> Column:
-    """The ``k`` bit positions of a value, by double hashing of two 64-bit hashes."""
-    h1 = F.pmod(F.xxhash64(F.lit(0x5BD1E995), value), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.lit(0x27D4EB2F), value), F.lit(m - 1)) + 1
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m)))
-
-
-def bloom_filter(members: DataFrame, value: str, m: int, k: int) -> DataFrame:
-    """A Bloom filter of the non-null ``value``s: ``bucket, bitmap`` rows, mergeable by OR."""
-    pos = members.where(F.col(value).isNotNull()).select(F.explode(_positions(F.col(value), m, k)).alias("p"))
-    return pos.groupBy(F.floor(F.col("p") / BITMAP_BUCKET_BITS).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("p") % BITMAP_BUCKET_BITS).alias("bitmap")
-    )
-
-
-def _bit_is_set(bitmap: Column, bit: Column) -> Column:
-    """Whether bit ``bit`` (0-based within the bucket) is set in a Spark bitmap."""
-    byte = F.conv(F.hex(F.substr(bitmap, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
-
-
-def might_contain(candidates: DataFrame, value: str, bloom: DataFrame, m: int, k: int) -> DataFrame:
-    """Candidates with a ``maybe_member`` flag: false means surely not a member."""
-    ids = candidates.select(value).where(F.col(value).isNotNull()).distinct()
-    pos = ids.select(value, F.explode(_positions(F.col(value), m, k)).alias("p"))
-    pos = pos.withColumn("bucket", F.floor(F.col("p") / BITMAP_BUCKET_BITS))
-    n_buckets = bloom.limit(BLOOM_BROADCAST_BUCKETS + 1).count()
-    filt = F.broadcast(bloom) if n_buckets <= BLOOM_BROADCAST_BUCKETS else bloom
-    hit = pos.join(filt, "bucket", "left").select(
-        value,
-        F.coalesce(_bit_is_set(F.col("bitmap"), F.col("p") % BITMAP_BUCKET_BITS), F.lit(False)).alias("hit"),
-    )
-    return hit.groupBy(value).agg(F.bool_and("hit").alias("maybe_member"))
+def not_members(candidates: DataFrame, value: str, members: DataFrame, member: str) -> DataFrame:
+    """The distinct non-null candidates whose hash no member has; a member is never returned."""
+    known = members.where(F.col(member).isNotNull()).select(F.xxhash64(member).alias("_hash")).distinct()
+    new = candidates.select(value).where(F.col(value).isNotNull()).distinct()
+    return new.withColumn("_hash", F.xxhash64(value)).join(known, "_hash", "left_anti").drop("_hash")

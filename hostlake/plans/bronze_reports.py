@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from hostlake.feeds import Feed
 from hostlake.functions import paths
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
+from hostlake.functions.records import ISO_TIME, csv_record, json_document, json_number, json_text
 from hostlake.operators.feed_match import feed_table, folder_ancestors, match_sink_prefix
 from hostlake.sources import bronze
 
-#: Declared schema of vendor JSON threat records.
-JSON_RECORD_SCHEMA = "domain STRING, first_seen TIMESTAMP, threat STRING, confidence DOUBLE"
 #: Positional columns kept from a vendor CSV record.
 CSV_COLUMNS = ("_c0", "_c1", "_c2", "_c3")
 
@@ -205,10 +204,7 @@ def date_from_path(keys: DataFrame) -> DataFrame:
 
 def scan_csv(lines: DataFrame) -> DataFrame:
     """Header-less CSV records of every ``.csv`` file: positional fields and the folder day."""
-    schema = ", ".join(f"{c} STRING" for c in CSV_COLUMNS)
-    rec = F.from_csv(
-        F.col("line"), schema, {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    )
+    rec = csv_record(F.col("line"), len(CSV_COLUMNS))
     return (
         _lines(lines)
         .where(F.col("object_key").endswith(".csv") & (F.col("line") != ""))
@@ -221,18 +217,6 @@ def scan_csv(lines: DataFrame) -> DataFrame:
     )
 
 
-#: Text that a non-string JSON token (number, boolean, object, array) turns into when
-#: Spark reads it into a string field; only such values are checked against the record.
-NON_STRING_TEXT = r"^(-?[0-9].*|true|false|\{.*|\[.*)$"
-
-
-def json_field_is_text(doc: Column, field: str) -> Column:
-    """True when ``field`` of a parsed JSON document is a JSON string (or null, or absent)."""
-    value = F.call_function("variant_get", doc, F.lit("$['" + field + "']"), F.lit("variant"))
-    kind = F.call_function("schema_of_variant", value)
-    return kind.isNull() | kind.isin("STRING", "VOID")
-
-
 def scan_json(lines: DataFrame) -> DataFrame:
     """JSON records of every ``.json`` file under the declared schema, with a corrupt flag.
 
@@ -240,37 +224,14 @@ def scan_json(lines: DataFrame) -> DataFrame:
     fields must hold JSON strings, ``first_seen`` an ISO-8601 text, the confidence a
     number), and its fields are all null.
     """
-    schema = "domain STRING, first_seen STRING, threat STRING, confidence DOUBLE, _corrupt STRING"
-    rec = F.from_json(F.col("line"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = (
-        _lines(lines)
-        .where(F.col("object_key").endswith(".json"))
-        .select("object_key", "line_no", "line", rec.alias("r"))
-        .withColumn("first_seen", F.try_to_timestamp(F.col("r.first_seen")))
-    )
-    # Spark reads a number or an object in a string field as its JSON text. Values that
-    # look like such a token are checked against the record's own types; ordinary text
-    # never pays for the second parse.
-    doc = F.call_function("try_parse_json", F.col("line"))
-    suspect = {c: F.coalesce(F.col(f"r.{c}").rlike(NON_STRING_TEXT), F.lit(False)) for c in ("domain", "threat", "first_seen")}
-    wrong_type = None
-    for c, look in suspect.items():
-        bad = F.when(look, ~json_field_is_text(doc, c)).otherwise(F.lit(False))
-        wrong_type = bad if wrong_type is None else (wrong_type | bad)
-    bad_time = F.col("r.first_seen").isNotNull() & F.col("first_seen").isNull()
-    corrupt = F.col("r").isNull() | F.col("r._corrupt").isNotNull() | bad_time | wrong_type
-    fields = {
-        "domain": F.col("r.domain"),
-        "first_seen": F.col("first_seen"),
-        "threat": F.col("r.threat"),
-        "confidence": F.col("r.confidence"),
-    }
-    return parsed.select(
-        "object_key",
-        "line_no",
-        *[F.when(~corrupt, v).alias(c) for c, v in fields.items()],
-        corrupt.alias("is_corrupt"),
-        "line",
+    parsed = _lines(lines).where(F.col("object_key").endswith(".json")).withColumn("doc", json_document(F.col("line")))
+    (domain, bad_domain), (threat, bad_threat), (seen, bad_seen) = (json_text(F.col("doc"), c) for c in ("domain", "threat", "first_seen"))
+    confidence, bad_confidence = json_number(F.col("doc"), "confidence")
+    time = F.when(seen.rlike(ISO_TIME), F.try_to_timestamp(seen))
+    corrupt = F.col("doc").isNull() | bad_domain | bad_threat | bad_seen | bad_confidence | (seen.isNotNull() & time.isNull())
+    fields = {"domain": domain, "first_seen": time, "threat": threat, "confidence": confidence}
+    return parsed.withColumn("is_corrupt", corrupt).select(
+        "object_key", "line_no", *[F.when(~F.col("is_corrupt"), v).alias(c) for c, v in fields.items()], "is_corrupt", "line"
     )
 
 

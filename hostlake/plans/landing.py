@@ -18,6 +18,7 @@ Buckets are named in the feed table; ``buckets`` maps each name to a filesystem
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -31,6 +32,7 @@ from hostlake.operators.feed_match import match_source_prefix
 from hostlake.session import cut_lineage
 from hostlake.warehouse import Warehouse
 
+
 def manifest(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per feed, every listed object under its source prefix and why it would be skipped."""
     matched = match_source_prefix(listing.select("object_key", "size_bytes"), "object_key", feeds)
@@ -85,6 +87,23 @@ def _copier(roots: Mapping[str, str]):
 
         systems: dict[str, tuple] = {}
 
+        def publish(sfs, source: str, dfs, folder: str, name: str) -> None:
+            """Copy under a hidden name, which no reader lists, and rename when complete."""
+            partial = f"{folder}/_{uuid.uuid4().hex}.partial"
+            try:
+                if sfs.equals(dfs):
+                    sfs.copy_file(source, partial)  # the store copies by itself
+                else:
+                    # No compression detection: a .gz file is copied as its bytes.
+                    with sfs.open_input_stream(source, compression=None) as fin, dfs.open_output_stream(partial, compression=None) as fout:
+                        while chunk := fin.read(1 << 20):
+                            fout.write(chunk)
+                dfs.move(partial, f"{folder}/{name}")
+            except Exception:
+                if dfs.get_file_info(partial).type != pafs.FileType.NotFound:
+                    dfs.delete_file(partial)
+                raise
+
         def open_root(bucket: str):
             if bucket not in systems:
                 systems[bucket] = pafs.FileSystem.from_uri(roots[bucket])
@@ -99,22 +118,12 @@ def _copier(roots: Mapping[str, str]):
                     ok.append(False)
                     continue
                 try:
-                    sfs, sroot = open_root(src_bucket)
-                    dfs, droot = open_root(dst_bucket)
-                    target = f"{droot.rstrip('/')}/{dst}"
-                    dfs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    source = f"{sroot.rstrip('/')}/{src}"
-                    # No compression detection: a .gz file is copied as its bytes.
-                    with sfs.open_input_stream(source, compression=None) as fin, dfs.open_output_stream(
-                        target, compression=None
-                    ) as fout:
-                        while True:
-                            chunk = fin.read(1 << 20)
-                            if not chunk:
-                                break
-                            fout.write(chunk)
+                    (sfs, sroot), (dfs, droot) = open_root(src_bucket), open_root(dst_bucket)
+                    folder, _, name = f"{droot.rstrip('/')}/{dst}".rpartition("/")
+                    dfs.create_dir(folder, recursive=True)
+                    publish(sfs, f"{sroot.rstrip('/')}/{src}", dfs, folder, name)
                     ok.append(True)
-                except (OSError, KeyError, ValueError):
+                except Exception:  # whatever is wrong with one file, the others go on
                     ok.append(False)
             out = pdf[["category", "vendor", "file_source", "file_destination"]].copy()
             out["is_success"] = ok

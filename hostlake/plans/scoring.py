@@ -13,10 +13,14 @@ into a value in [0, 1].
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.feeds import Feed
 from hostlake.functions.hosts import is_valid_host, parent_domain
+from hostlake.operators.feed_match import match_sink_prefix
 
 #: One host in this many is held out for evaluation.
 HOLDOUT_EVERY = 5
@@ -71,20 +75,32 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return likelihood, cats.drop("n_tokens")
 
 
-#: Refuse to score against more categories than this (one column per category).
-MAX_CATEGORIES = 1000
+def _token_weights(tok: DataFrame, likelihood: DataFrame) -> DataFrame:
+    """Each host's tokens with their weights by category.
+
+    A token in more than one host of COMMON_SHARE is common. There are few such tokens, so
+    their weights are sent to the hosts; only the others meet by shuffle.
+    """
+    n_hosts = tok.select("host").distinct().count()
+    common = tok.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * COMMON_SHARE > n_hosts).select("token")
+    often = F.broadcast(likelihood.join(common, "token", "left_semi"))
+    seldom = likelihood.join(common, "token", "left_anti")
+    rest = tok.join(F.broadcast(common), "token", "left_anti")
+    return tok.join(often, "token").unionByName(rest.join(seldom, "token"))
+
+
+#: One host in so many has a common token at least.
+COMMON_SHARE = 1000
 
 
 def predict(hosts: DataFrame, likelihood: DataFrame, cats: DataFrame) -> DataFrame:
-    """Per host: predicted category and its posterior probability.
+    """Per host: likeliest category and its posterior probability.
 
     A host's log-score for category c is ``log_prior(c) + n_tokens * log_unseen(c)`` plus,
     for each of its tokens seen in training, ``log_p(token, c) - log_unseen(c)``. Only the
-    seen tokens are joined; categories are few and become one column each.
+    seen tokens are joined; categories are configuration and become one column each.
     """
-    cat_rows = cats.limit(MAX_CATEGORIES + 1).collect()
-    if len(cat_rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories")
+    cat_rows = cats.collect()
     names = sorted(r["category"] for r in cat_rows)
     prior = {r["category"]: r["log_prior"] for r in cat_rows}
     unseen = {r["category"]: r["log_unseen"] for r in cat_rows}
@@ -92,37 +108,61 @@ def predict(hosts: DataFrame, likelihood: DataFrame, cats: DataFrame) -> DataFra
     n_tok = tok.groupBy("host").agg(F.count(F.lit(1)).alias("n_tok"))
     cats_b = F.broadcast(cats.select("category", "log_unseen"))
     delta = (
-        tok.join(likelihood, "token")
+        _token_weights(tok, likelihood)
         .join(cats_b, "category")
         .groupBy("host")
         .pivot("category", names)
         .agg(F.sum(F.col("log_p") - F.col("log_unseen")))
     )
     scored = n_tok.join(delta, "host", "left")
-    scores = {
-        c: F.lit(prior[c]) + F.col("n_tok") * F.lit(unseen[c]) + F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in names
-    }
-    best = F.greatest(*[F.struct(v.alias("lp"), F.lit(c).alias("category")) for c, v in scores.items()])
-    out = scored.select("host", *[v.alias(f"_s{i}") for i, v in enumerate(scores.values())], best.alias("best"))
-    norm = sum((F.exp(F.col(f"_s{i}") - F.col("best.lp")) for i in range(len(names))), F.lit(0.0))
-    return out.select(
-        "host",
-        F.col("best.category").alias("predicted_category"),
-        (F.lit(1.0) / norm).alias("probability"),
-    )
-
-
-def classify_hosts(silver: DataFrame) -> DataFrame:
-    """Train on the non-held-out hosts of silver and score every distinct host.
-
-    Output: ``host, predicted_category, probability, is_training`` (held-out hosts were
-    never seen by the model).
+    scores = F.array(*(
+        F.struct((F.lit(prior[c]) + F.col("n_tok") * F.lit(unseen[c]) + F.coalesce(F.col(f"`{c}`"), F.lit(0.0))).alias("lp"), F.lit(c).alias("category"))
+        for c in names
+    ))
+    out = scored.select("host", scores.alias("scores"), F.array_max(scores).alias("best"))
+    norm = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["lp"] - F.col("best.lp")))
+    return out.select("host", F.col("best.category").alias("category"), (F.lit(1.0) / norm).alias("probability"))
+
+
+def held_out_accuracy(examples: DataFrame, likelihood: DataFrame, cats: DataFrame) -> tuple[float, float]:
+    """How often the model, and the commonest category, is right on hosts kept out of training."""
+    held = examples.where(is_holdout(F.col("host")))
+    commonest = cats.orderBy(F.desc("log_prior"), "category").first()["category"]
+    guesses = predict(held.select("host").distinct(), likelihood, cats)
+    right = held.groupBy("host").agg(F.collect_set("category").alias("listed")).join(guesses, "host")
+    share = right.agg(
+        F.avg(F.array_contains("listed", F.col("category")).cast("double")).alias("model"),
+        F.avg(F.array_contains("listed", F.lit(commonest)).cast("double")).alias("commonest"),
+    ).first()
+    return share["model"] or 0.0, share["commonest"] or 0.0
+
+
+def classify_hosts(silver: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, category, probability`` for every distinct ``host``, learned from silver.
+
+    Where host names carry no sign of their category, so that the model does worse on hosts
+    kept out of training than always naming the commonest category, that one is the answer
+    and its share the probability.
     """
     examples = labeled_hosts(silver)
-    training = examples.where(~is_holdout(F.col("host")))
-    likelihood, cats = train(training)
-    hosts = examples.select("host").distinct()
-    return predict(hosts, likelihood, cats).withColumn("is_training", ~is_holdout(F.col("host")))
+    likelihood, cats = train(examples.where(~is_holdout(F.col("host"))))
+    hosts = hosts.select("host").distinct()
+    if cats.isEmpty():
+        return hosts.select("host", F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("probability"))
+    model, commonest = held_out_accuracy(examples, likelihood, cats)
+    if model > commonest:
+        return predict(hosts, likelihood, cats)
+    best = cats.orderBy(F.desc("log_prior"), "category").first()
+    return hosts.select("host", F.lit(best["category"]).alias("category"), F.exp(F.lit(best["log_prior"])).alias("probability"))
+
+
+def uncategorised_hosts(bronze_lines: DataFrame, feeds: Sequence[Feed], silver: DataFrame) -> DataFrame:
+    """Hosts that only XML feeds name, which staging can't read: ``host``, each once."""
+    lines = bronze_lines.where(F.col("object_key").endswith(".xml"))
+    named = match_sink_prefix(lines, "object_key", [f for f in feeds if f.data_type == "xml"])
+    hosts = named.select(F.explode(F.regexp_extract_all("line", F.lit('<host name="([^"]+)"/>'))).alias("host")).distinct()
+    listed = silver.select(F.col("value").alias("host")).distinct()
+    return hosts.join(listed, "host", "left_anti")
 
 
 def label_entropy(label: Column) -> Column:

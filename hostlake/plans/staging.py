@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 
 from hostlake.feeds import LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
+from hostlake.functions.records import csv_record, json_document, json_text
 from hostlake.sources import bronze
 from hostlake.warehouse import Warehouse
 
-CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def _csv_index(value_field: str | None) -> int | None:
     if value_field and value_field.startswith("_c") and value_field[2:].isdigit():
@@ -40,27 +39,6 @@ def _csv_index(value_field: str | None) -> int | None:
     return None
 
 
-def csv_field(line: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a header-less CSV record; null when the record is shorter."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(index + 1))
-    return F.from_csv(line, schema, CSV_OPTIONS)[f"_c{index}"]
-
-
-def json_string_field(line: Column, name: str) -> Column:
-    """String field ``name`` of a JSON object line; null when absent, null, not a JSON
-    string, or the line is not valid JSON.
-
-    Spark reads a number or an object in a string field as its JSON text; only values that
-    look like such a token are checked against the line's own types.
-    """
-    from hostlake.plans.bronze_reports import NON_STRING_TEXT, json_field_is_text
-
-    value = F.from_json(line, f"`{name}` STRING", {"mode": "PERMISSIVE"})[name]
-    doc = F.call_function("try_parse_json", line)
-    suspect = F.coalesce(value.rlike(NON_STRING_TEXT), F.lit(False))
-    return F.when(~suspect | json_field_is_text(doc, name), value)
-
-
 def _rule_key(f: Feed) -> tuple:
     if f.data_type == "text":
         return ("text", f.starts_with, f.clean_rules)
@@ -86,10 +64,10 @@ def value_and_keep(feeds: Sequence[Feed], feed_id: Column, line: Column) -> tupl
             k = keeps_prefix(line, f.starts_with)
         elif f.data_type == "csv":
             idx = _csv_index(f.value_field)
-            v = csv_field(line, idx) if idx is not None else F.lit(None).cast("string")
+            v = csv_record(line, idx + 1)[f.value_field] if idx is not None else F.lit(None).cast("string")
             k = line != ""
         elif f.data_type == "json":
-            v = json_string_field(line, f.value_field) if f.value_field else F.lit(None).cast("string")
+            v = json_text(json_document(line), f.value_field)[0] if f.value_field else F.lit(None).cast("string")
             k = F.lit(True)
         else:
             continue

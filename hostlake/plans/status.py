@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.session import cut_lineage
+from hostlake.session import cut_lineage, read_if_present
 
 KEY = ["host", "category", "vendor"]
 STATUS_SCHEMA = "host string, category string, vendor string, first_seen date, last_seen date, bucket int"
@@ -24,10 +24,8 @@ def _bucket(host) -> F.Column:
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STATUS_SCHEMA).parquet(path)
-    except Exception:  # no table yet: an empty one
-        return spark.createDataFrame([], STATUS_SCHEMA)
+    table = read_if_present(spark, path, STATUS_SCHEMA)
+    return spark.createDataFrame([], STATUS_SCHEMA) if table is None else table
 
 
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostlake.feeds import load_feeds
 from hostlake.plans import scoring
 from hostlake.queries.common import open_lake
 
 
 def host_category_classifier(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every listed host with the category a model learned from staged history predicts."""
-    return scoring.classify_hosts(open_lake(spark, lake_dir).silver_hosts())
+    """The likeliest category of each host that only unreadable feeds name, learned from staged history."""
+    lake = open_lake(spark, lake_dir)
+    silver = lake.silver_hosts()
+    return scoring.classify_hosts(silver, scoring.uncategorised_hosts(lake.bronze_lines(), load_feeds(lake.feeds()), silver))
 
 
 def random_host_detector(spark: SparkSession, lake_dir: str) -> DataFrame:

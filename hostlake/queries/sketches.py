@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from hostlake.operators import sketches
 from hostlake.queries.common import RECENT_DAYS, open_lake
 
-#: False-positive rate of the known-host screen.
-KNOWN_HOST_FPP = 0.0001
-
 
 def approx_distinct_hosts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Estimated distinct hosts per day and feed from mergeable HyperLogLog sketches."""
@@ -23,7 +20,7 @@ def approx_distinct_hosts(spark: SparkSession, lake_dir: str) -> DataFrame:
 def approx_heavy_hosts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Hosts making up a large share of all silver entries, from one bounded-memory pass."""
     silver = open_lake(spark, lake_dir).silver_hosts()
-    return sketches.heavy_hitters(silver, "value", share=0.0075, k=4000)
+    return sketches.heavy_hitters(silver, "value", share=0.0075)
 
 
 def approx_listing_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -34,15 +31,7 @@ def approx_listing_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_known_host_filter(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Recent staged values screened against a Bloom filter of the host dimension: the new ones."""
+    """Recent staged values screened by hash against the host dimension: the new ones."""
     lake = open_lake(spark, lake_dir)
-    dim = lake.dim_host().where(F.col("host").isNotNull())
-    m, k = sketches.bloom_size(dim.count(), KNOWN_HOST_FPP)
-    bloom = sketches.bloom_filter(dim, "host", m, k)
-    recent = (
-        lake.silver_hosts()
-        .where(F.col("date").between(F.lit(RECENT_DAYS[0]), F.lit(RECENT_DAYS[1])))
-        .select(F.col("value").alias("host"))
-    )
-    screened = sketches.might_contain(recent, "host", bloom, m, k)
-    return screened.where(~F.col("maybe_member")).select("host")
+    recent = lake.silver_hosts().where(F.col("date").between(F.lit(RECENT_DAYS[0]), F.lit(RECENT_DAYS[1])))
+    return sketches.not_members(recent.select(F.col("value").alias("host")), "host", lake.dim_host(), "host")

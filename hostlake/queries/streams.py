@@ -14,7 +14,7 @@ def stream_audit_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Running counts of landing successes and failures per day, from the audit read as a stream."""
     lake = open_lake(spark, lake_dir)
     work = fresh_folder(spark, "stream-audit")
-    return jobs.audit_outcome_counts(spark, lake.root, f"{work}/out", f"{work}/checkpoint", "ops_raw_load.parquet")
+    return jobs.audit_outcome_counts(spark, lake.path("ops_raw_load"), f"{work}/out", f"{work}/checkpoint")
 
 
 STREAM_AUDIT_OUTCOMES_SQL = """
@@ -28,16 +28,14 @@ def stream_daily_listing_counts(spark: SparkSession, lake_dir: str) -> DataFrame
     lake = open_lake(spark, lake_dir)
     work = fresh_folder(spark, "stream-listing")
     feeds = load_feeds(lake.feeds())
-    return jobs.daily_listing_counts(
-        spark, lake.root, feeds, f"{work}/out", f"{work}/checkpoint", "bronze_lines.parquet"
-    )
+    return jobs.daily_listing_counts(spark, lake.path("bronze_lines"), feeds, f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_first_sighting(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each host's first listing day and its feeds that day, from silver read as a stream."""
     lake = open_lake(spark, lake_dir)
     work = fresh_folder(spark, "stream-sighting")
-    return jobs.first_sightings(spark, lake.root, f"{work}/out", f"{work}/checkpoint", "silver_hosts.parquet")
+    return jobs.first_sightings(spark, lake.path("silver_hosts"), f"{work}/out", f"{work}/checkpoint")
 
 
 STREAM_FIRST_SIGHTING_SQL = """

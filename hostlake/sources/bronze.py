@@ -8,13 +8,15 @@ Bronze can be read in two shapes that give the same ``(object_key, line)`` rows:
 
 The look-back window of a feed is its ``days_to_load`` day folders ending at ``as_of``. Day
 folders are not ``key=value`` partitions, so the window is applied by naming the folders: a
-brace glob for files, and pushed-down key-prefix filters for a line table.
+brace glob for files, and pushed-down key ranges for a line table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,6 @@ from hostlake.feeds import EXTENSIONS, Feed
 from hostlake.functions import paths
 from hostlake.functions._util import as_col
 
-#: Past this many day prefixes the pushed key filter names feed folders only.
-MAX_PREFIX_FILTERS = 64
-
 
 def window_days(as_of: dt.date, days_to_load: int) -> list[dt.date]:
     """``as_of`` and the ``days_to_load - 1`` days before it, newest first."""
@@ -84,26 +83,21 @@ def feed_windows(
     return spark.createDataFrame(rows, schema)
 
 
-def window_prefix_filter(key: Column, feeds: Sequence[Feed], as_of: dt.date, all_days=None) -> Column | None:
-    """OR of ``startswith('<sink_prefix>/<day>/')`` over the window: a filter Parquet can push down."""
-    prefixes = sorted(
-        {
-            f"{f.sink_prefix}/{d.isoformat()}/"
-            for f in feeds
-            if EXTENSIONS.get(f.data_type)
-            for d in (all_days if all_days is not None else window_days(as_of, f.days_to_load or 0))
-        }
-    )
-    if len(prefixes) > MAX_PREFIX_FILTERS:
-        # Long windows: filter on the feeds' folders only and leave the days to the join.
-        prefixes = sorted({f"{f.sink_prefix}/" for f in feeds if EXTENSIONS.get(f.data_type)})
-    if not prefixes or len(prefixes) > MAX_PREFIX_FILTERS:
-        return None
-    cond = None
-    for p in prefixes:
-        c = key.startswith(p)
-        cond = c if cond is None else (cond | c)
-    return cond
+def window_key_filter(key: Column, feeds: Sequence[Feed], as_of: dt.date, all_days=None) -> Column | None:
+    """OR of key ranges, one for each feed folder and window: filters that Parquet can push down.
+
+    A range runs from ``<sink_prefix>/<first day>`` to before the day after the last one.
+    """
+    ranges = set()
+    for f in feeds:
+        days = list(all_days) if all_days is not None else window_days(as_of, f.days_to_load or 0)
+        if EXTENSIONS.get(f.data_type) and days:
+            after = max(days) + dt.timedelta(days=1)
+            ranges.add((f"{f.sink_prefix}/{min(days).isoformat()}", f"{f.sink_prefix}/{after.isoformat()}"))
+    conditions = [(key >= low) & (key < high) for low, high in sorted(ranges)]
+    while len(conditions) > 1:  # a balanced tree, however many feeds there are
+        conditions = [reduce(or_, conditions[k : k + 2]) for k in range(0, len(conditions), 2)]
+    return conditions[0] if conditions else None
 
 
 def window_files(
@@ -123,7 +117,7 @@ def window_files(
     spark = keys.sparkSession
     win = feed_windows(spark, feeds, as_of, all_days)
     k = F.col(key_col)
-    pushed = window_prefix_filter(k, feeds, as_of, all_days)
+    pushed = window_key_filter(k, feeds, as_of, all_days)
     if pushed is not None:
         keys = keys.where(pushed)
     parts = split_staged_key(k)

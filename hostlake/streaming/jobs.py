@@ -10,40 +10,38 @@ current answer is the latest row per key across those folders (``latest_per_key`
 * ``audit_outcome_counts``: running landing outcomes per day, counted incrementally;
 * ``daily_listing_counts``: lines per feed in one-day event-time windows of the run stamp,
   with a two-day watermark that drops closed windows from state;
-* ``first_sightings``: per-host state (first day, feeds on that day) kept with
-  ``applyInPandasWithState``, independent of arrival order.
+* ``first_sightings``: the first day of each host in each feed, independent of arrival order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostlake.feeds import Feed
 from hostlake.functions import paths
 from hostlake.operators.feed_match import match_sink_prefix
 from hostlake.plans.staging import value_and_keep
 from hostlake.schemas import BRONZE_LINES, OPS_RAW_LOAD, STG_HOSTS
+from hostlake.session import read_if_present
 from hostlake.sources import bronze
 
-#: Files per micro-batch when bronze is read as a stream.
+#: Files per micro-batch of streams whose result doesn't depend on how input is cut.
 FILES_PER_TRIGGER = 64
+#: A file is new if it wasn't read before, however old it is.
+ANY_AGE = "36500d"
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (optionally only names matching ``name_glob``) as a stream."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .option("recursiveFileLookup", "true")
-    )
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(folder)
+def parquet_stream(spark: SparkSession, table: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of files, as a stream; without a limit a backlog is one batch."""
+    if not spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table).inputFiles():
+        raise FileNotFoundError(f"no Parquet file to stream in {table}")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(table)
 
 
 #: Restarts of a failed stream from its checkpoint before the failure is raised.
@@ -75,9 +73,8 @@ def _batch_sink(out_dir: str):
 
 def latest_per_key(spark: SparkSession, out_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The last row written for each key across the micro-batch folders of a sink."""
-    try:
-        rows = spark.read.schema(schema + ", batch_id long").parquet(out_dir)
-    except Exception:  # the stream has produced nothing yet
+    rows = read_if_present(spark, out_dir, schema + ", batch_id long")
+    if rows is None:  # the stream has produced nothing yet
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "batch_id")
@@ -93,6 +90,7 @@ def bronze_file_stream(spark: SparkSession, bronze_root: str, files_per_trigger:
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(root)
     )
     return lines.select(bronze.relative_key(F.col("_metadata.file_path"), root).alias("object_key"), F.col("value").alias("line"))
@@ -133,14 +131,14 @@ def stage_files_stream(
 
 
 def audit_outcome_counts(
-    spark: SparkSession, audit_dir: str, out_dir: str, checkpoint: str, name_glob: str | None = None
+    spark: SparkSession, audit: str, out_dir: str, checkpoint: str
 ) -> DataFrame:
     """Landing successes and failures per UTC day, with distinct sources, counted incrementally.
 
     The stream keeps one count per (day, outcome, source); the answer sums them per
     (day, outcome), so distinct sources are exact without a distinct aggregate on a stream.
     """
-    rows = parquet_stream(spark, audit_dir, OPS_RAW_LOAD, name_glob)
+    rows = parquet_stream(spark, audit, OPS_RAW_LOAD, FILES_PER_TRIGGER)
     per_source = rows.groupBy(F.to_date("ts").alias("date"), "is_success", "file_source").agg(F.count(F.lit(1)).alias("n"))
     _run(per_source.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
     latest = latest_per_key(
@@ -154,70 +152,46 @@ def audit_outcome_counts(
 # -- lines per feed and day of the run stamp -----------------------------------------------
 
 
-def daily_listing_counts(
-    spark: SparkSession,
-    lines_dir: str,
-    feeds: Sequence[Feed],
-    out_dir: str,
-    checkpoint: str,
-    name_glob: str | None = None,
-) -> DataFrame:
-    """Lines per feed in one-day windows of the file's run stamp (UTC), two-day watermark."""
-    lines = parquet_stream(spark, lines_dir, BRONZE_LINES, name_glob)
+def daily_listing_counts(spark: SparkSession, bronze_lines: str, feeds: Sequence[Feed], out_dir: str, checkpoint: str) -> DataFrame:
+    """Lines per feed in one-day windows of the file's run stamp (UTC), two-day watermark.
+
+    A backlog is one batch, so the watermark never passes rows that are still to be read.
+    The state of a file is a bitmap of its line numbers: a stored copy of a line adds nothing.
+    """
+    lines = parquet_stream(spark, bronze_lines, BRONZE_LINES)
     stamped = lines.withColumn("stamp", paths.run_stamp("object_key")).where(F.col("stamp").isNotNull())
     tagged = match_sink_prefix(stamped, "object_key", feeds)
-    counts = (
+    seen = (
         tagged.withWatermark("stamp", "2 days")
-        .groupBy(F.window("stamp", "1 day"), "category", "vendor")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "category",
-            "vendor",
-            "n_lines",
-        )
+        .groupBy(F.window("stamp", "1 day"), "category", "vendor", "object_key", F.bitmap_bucket_number("line_no").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "category", "vendor", "object_key", "bucket", "lines")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
-    return latest_per_key(
+    _run(seen.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
+    latest = latest_per_key(
         spark,
         out_dir,
-        "window_start timestamp, window_end timestamp, category string, vendor string, n_lines long",
-        ["window_start", "category", "vendor"],
+        "window_start timestamp, window_end timestamp, category string, vendor string, object_key string, bucket long, lines binary",
+        ["window_start", "category", "vendor", "object_key", "bucket"],
     )
+    return latest.groupBy("window_start", "window_end", "category", "vendor").agg(F.sum(F.bitmap_count("lines")).alias("n_lines"))
 
 
 # -- first sighting of each host --------------------------------------------------------------
 
-_SIGHTING_OUT = "host string, first_date date, n_feeds long"
-_SIGHTING_STATE = "first_date date, feeds array<string>"
 
+def first_sightings(spark: SparkSession, silver: str, out_dir: str, checkpoint: str) -> DataFrame:
+    """Each host's first listing day and the feeds listing it that day, from streamed silver.
 
-def first_sightings(
-    spark: SparkSession, silver_dir: str, out_dir: str, checkpoint: str, name_glob: str | None = None
-) -> DataFrame:
-    """Each host's first listing day and the feeds listing it that day, from streamed silver."""
-    rows = parquet_stream(spark, silver_dir, "value string, date date, vendor string, category string", name_glob)
-
-    # Defined here so that it travels to the Python workers by value: they need not be able
-    # to import this package.
-    def update_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, feeds = (state.get[0], set(state.get[1])) if state.exists else (None, set())
-        for pdf in batches:
-            day = pdf["date"].min()
-            on_day = set(pdf.loc[pdf["date"] == day, "feed"])
-            if first is None or day < first:
-                first, feeds = day, on_day
-            elif day == first:
-                feeds |= on_day
-        state.update((first, sorted(feeds)))
-        yield pd.DataFrame({"host": [key[0]], "first_date": [first], "n_feeds": [len(feeds)]})
-
-    keyed = rows.where(F.col("value").isNotNull()).select(
-        F.col("value").alias("host"), "date", F.concat_ws("/", "category", "vendor").alias("feed")
-    )
-    firsts = keyed.groupBy("host").applyInPandasWithState(
-        update_sighting, _SIGHTING_OUT, _SIGHTING_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    The state is the first day of each host in each feed. It only ever moves back, so the
+    smallest day written counts, whatever the order of arrival.
+    """
+    rows = parquet_stream(spark, silver, "value string, date date, vendor string, category string", FILES_PER_TRIGGER)
+    firsts = rows.where(F.col("value").isNotNull()).groupBy(F.col("value").alias("host"), "category", "vendor").agg(F.min("date").alias("first_date"))
     _run(firsts.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
-    return latest_per_key(spark, out_dir, _SIGHTING_OUT, ["host"])
+    written = read_if_present(spark, out_dir, "host string, category string, vendor string, first_date date")
+    if written is None:
+        return spark.createDataFrame([], "host string, first_date date, n_feeds long")
+    by_feed = written.groupBy("host", "category", "vendor").agg(F.min("first_date").alias("first_date"))
+    by_day = by_feed.groupBy("host", "first_date").agg(F.count(F.lit(1)).alias("n_feeds"))
+    return by_day.groupBy("host").agg(F.min(F.struct("first_date", "n_feeds")).alias("first")).select("host", "first.*")

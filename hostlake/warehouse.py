@@ -18,14 +18,13 @@ recovered by running it again; every job here is written to make that rerun safe
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlake.operators.keys import assign_keys, current_max_key
 from hostlake.schemas import ALL_TABLES, DATE_PARTITIONED, DECLARED_TABLES, STG_HOSTS
+from hostlake.session import read_if_present
 
 SILVER = "silver"
 SILVER_PARTITIONS = ["category", "vendor", "date"]
@@ -44,17 +43,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if "://" in p and not p.startswith("file:"):
-            try:
-                self.spark.read.parquet(p).limit(0).collect()
-                return True
-            except Exception:
-                return False
-        local = p.replace("file:", "")
-        if not os.path.isdir(local):
-            return False
-        return any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(local))
+        return read_if_present(self.spark, self.path(name), self.schema(name) if name in ALL_TABLES else STG_HOSTS) is not None
 
     def schema(self, name: str) -> T.StructType:
         return ALL_TABLES[name]
@@ -64,9 +53,8 @@ class Warehouse:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Current contents of a table in declared column order; empty when missing."""
         schema = schema or self.schema(name)
-        if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        table = read_if_present(self.spark, self.path(name), schema)
+        return self.spark.createDataFrame([], schema) if table is None else table.select(*schema.names)
 
     # -- writes --------------------------------------------------------------------------
 
@@ -117,9 +105,7 @@ class Warehouse:
 
     def read_silver(self) -> DataFrame:
         """The whole silver history of all feeds: ``value, date, vendor, category``."""
-        if not self.exists(SILVER):
-            return self.spark.createDataFrame([], STG_HOSTS)
-        return self.spark.read.schema(STG_HOSTS).parquet(self.silver_path()).select(*STG_HOSTS.names)
+        return self.read(SILVER, STG_HOSTS)
 
     def write_silver(self, staged: DataFrame) -> None:
         """Replace the (feed, date) partitions present in ``staged``; one folder per feed."""

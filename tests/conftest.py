@@ -42,3 +42,8 @@ def lake_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def small_lake_dir():
+    return os.path.join(data_dir(), "sf0.001")

@@ -19,11 +19,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_pushes_window_prefixes_to_the_scan(spark, lake_dir):
+def test_staging_pushes_window_ranges_to_the_scan(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     plan = _plan(staged_rows(lake.bronze_lines(), load_feeds(lake.feeds()), dt.date(2025, 4, 29)))
-    # The plan text abbreviates long filter lists; the prefix filters lead the pushed list.
-    assert re.search(r"PushedFilters: \[(Or\()*StringSta", plan)
+    # The plan text abbreviates long filter lists; the key ranges lead the pushed list.
+    assert re.search(r"PushedFilters: \[(Or\()*And\(Great", plan)
     assert not PYTHON_NODES.search(plan)
 
 

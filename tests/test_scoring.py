@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from hostlake.plans import scoring
 
 
@@ -23,13 +21,20 @@ def test_classifier_learns_parent_domains(spark):
         for i in range(300):
             host = f"h{rnd.randrange(10**6)}.{rnd.choice(ps)}"
             rows.append((host, dt.date(2025, 4, 1), "v", cat))
-    out = scoring.classify_hosts(_silver(spark, rows))
-    truth = _silver(spark, rows).select(F.col("value").alias("host"), F.col("category")).distinct()
-    held = out.join(truth, "host").where(~F.col("is_training"))
-    acc = held.agg(F.avg((F.col("category") == F.col("predicted_category")).cast("double"))).collect()[0][0]
-    assert held.count() > 50 and acc > 0.95
-    probs = [r[0] for r in out.select("probability").collect()]
-    assert all(0.0 < p <= 1.0 for p in probs)
+    new = [(f"new{i}.{p}", cat) for cat, ps in parents.items() for p in ps for i in range(20)]
+    hosts = spark.createDataFrame(new + new[:5], "host string, category string")
+    got = {r["host"]: r for r in scoring.classify_hosts(_silver(spark, rows), hosts).collect()}
+    assert len(got) == len(new) and all(0.0 < r["probability"] <= 1.0 for r in got.values())
+    assert sum(got[h]["category"] == cat for h, cat in new) > 0.95 * len(new)
+
+
+def test_classifier_names_the_commonest_category_without_a_signal(spark):
+    # Made-up hosts that say nothing about their category.
+    rnd = random.Random(5)
+    rows = [(f"h{i}.same.test", dt.date(2025, 4, 1), "v", rnd.choice(["malware", "malware", "phishing"])) for i in range(600)]
+    hosts = spark.createDataFrame([("a.b",), ("c.same.test",)], "host string")
+    got = scoring.classify_hosts(_silver(spark, rows), hosts).collect()
+    assert {r["category"] for r in got} == {"malware"} and all(0.5 < r["probability"] < 0.8 for r in got)
 
 
 def test_randomness_ranks_random_labels_high(spark):

@@ -8,7 +8,7 @@ from hostlake.queries import sketches as q
 from tests.oracle import duck
 
 
-@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+@pytest.mark.parametrize("lake", ["small_lake_dir", "lake_dir", "odd_dir"])
 def test_approx_distinct_within_five_percent(spark, request, lake):
     path = request.getfixturevalue(lake)
     exact = {

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
 
+from hostlake.feeds import Feed
 from hostlake.queries import streams as q
 from hostlake.session import fresh_folder
 from hostlake.streaming import jobs
@@ -51,7 +53,7 @@ def test_daily_listing_counts(spark, lake_dir):
     want = Counter()
     import re
 
-    for key, in con.execute("SELECT object_key FROM bronze_lines").fetchall():
+    for key, in con.execute("SELECT object_key FROM (SELECT DISTINCT object_key, line_no FROM bronze_lines)").fetchall():
         name = key.rsplit("/", 1)[-1]
         stem = re.sub(r"\.[^.]*$", "", name)
         m = re.match(r"^.*_(\d{8}_\d{6})", stem)
@@ -81,3 +83,35 @@ def test_audit_outcomes_resume_on_one_checkpoint(spark, lake_dir):
     jobs.audit_outcome_counts(spark, src, f"{work}/out", f"{work}/ck")
     again = jobs.audit_outcome_counts(spark, src, f"{work}/out", f"{work}/ck")
     assert_same_bag(again, duck(lake_dir), q.STREAM_AUDIT_OUTCOMES_SQL)
+
+
+def test_streams_read_tables_of_any_layout(spark, lake_dir, tmp_path):
+    """One file, a folder, many files with copies of rows, and files long past: the same results."""
+    from hostlake.lake import Lake
+
+    lake = Lake(spark, lake_dir)
+    for name in ("feeds", "ops_raw_load", "silver_hosts"):
+        lake.table(name).repartition(9).write.parquet(str(tmp_path / f"{name}.parquet"))
+    lines = lake.bronze_lines()
+    lines.unionByName(lines.limit(500)).repartition(130).write.parquet(str(tmp_path / "bronze_lines.parquet"))
+    for number, file in enumerate(sorted(tmp_path.glob("*/part-*"))):
+        os.utime(file, (1.7e9 - 86400 * number, 1.7e9 - 86400 * number))
+    for query in (q.stream_audit_outcomes, q.stream_daily_listing_counts, q.stream_first_sighting):
+        got, want = query(spark, str(tmp_path)), query(spark, lake_dir)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_a_stream_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.audit_outcome_counts(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ck"))
+
+
+def test_bronze_files_are_staged_however_old_they_are(spark, tmp_path):
+    feed = Feed("ads", "v", "in", "in/v", "out", "bronze/v", "text", 1)
+    for day, age in (("2025-04-10", 0), ("2025-04-11", 40)):
+        file = tmp_path / "lake" / "bronze" / "v" / day / "a_20250410_060000.txt"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"{day}.example\n")
+        os.utime(file, (1.7e9 - 86400 * age,) * 2)
+    got = jobs.stage_files_stream(spark, str(tmp_path / "lake"), [feed], str(tmp_path / "silver"), str(tmp_path / "ck"))
+    assert sorted(r["value"] for r in got.collect()) == ["2025-04-10.example", "2025-04-11.example"]
