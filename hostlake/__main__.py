@@ -1,14 +1,16 @@
 """Command line: run the lake's jobs against a lake folder and a warehouse folder.
 
     python -m hostlake init    --warehouse W [--reset]
-    python -m hostlake stage   --lake L --warehouse W --as-of 2025-04-29
+    python -m hostlake stage   --lake L --warehouse W --as-of 2025-04-29 [--bucket lake-bronze=s3://...]
     python -m hostlake model   --lake L --warehouse W [--from 2025-04-19 --to 2025-04-25]
     python -m hostlake land    --lake L --warehouse W --run-ts 2025-04-30T06:07:08 --bucket vendor-drop=s3://... --bucket lake-bronze=s3://...
     python -m hostlake daily   --lake L --warehouse W --run-ts ... --as-of ... --bucket ...
     python -m hostlake calendar --warehouse W
 
-The lake folder holds the configuration and source tables as ``<name>.parquet`` (feeds,
-source_objects, bronze_lines); the warehouse folder holds the tables the jobs write.
+The lake folder holds the feed configuration as ``feeds.parquet``; the warehouse folder holds
+the tables the jobs write. Landing lists the source buckets, and staging reads the landed
+files. With ``--tables`` both read ``source_objects.parquet`` and ``bronze_lines.parquet`` of
+the lake folder instead.
 Spark settings (master, ``spark.checkpoint.dir``, time zone) come from spark-submit.
 """
 
@@ -38,13 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--to", dest="last", type=dt.date.fromisoformat)
     parser.add_argument("--bucket", action="append", help="bucket=root, once per bucket")
     parser.add_argument("--reset", action="store_true")
+    parser.add_argument("--tables", action="store_true", help="read listings and lines from the lake's tables")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     from hostlake.feeds import load_feeds
     from hostlake.lake import Lake
-    from hostlake.plans import calendar, jobs, landing, modeling, staging
+    from hostlake.plans import calendar, jobs, modeling, staging
     from hostlake.warehouse import Warehouse
 
     spark = SparkSession.builder.appName(f"hostlake-{args.command}").getOrCreate()
@@ -55,16 +58,19 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "calendar":
         print("calendar rows:", calendar.build_dim_date(wh).count())
     elif args.command == "stage":
-        for o in staging.stage_feeds(lake.bronze_lines(), lake.feeds(), wh, args.as_of):
+        lines = lake.bronze_lines() if args.tables else jobs.landed_lines(spark, load_feeds(lake.feeds()), _buckets(args.bucket), args.as_of)
+        for o in staging.stage_feeds(lines, lake.feeds(), wh, args.as_of):
             print(o.feed.name, "ok" if o.is_success else o.error_message)
     elif args.command == "model":
         rng = (args.first, args.last) if args.first and args.last else None
         print("steps:", ", ".join(modeling.build_model(wh, lake.feeds(), date_range=rng)))
     elif args.command == "land":
-        out = landing.land_feeds(lake.source_objects(), load_feeds(lake.feeds()), args.run_ts, _buckets(args.bucket), wh)
+        listing = lake.source_objects() if args.tables else None
+        out = jobs.land(load_feeds(lake.feeds()), _buckets(args.bucket), args.run_ts, wh, listing)
         print({r["is_success"]: r["count"] for r in out.groupBy("is_success").count().collect()})
     elif args.command == "daily":
-        print(jobs.daily_run(lake, wh, _buckets(args.bucket), args.run_ts, args.as_of))
+        tables = {"listing": lake.source_objects(), "bronze_lines": lake.bronze_lines()} if args.tables else {}
+        print(jobs.daily_run(lake.feeds(), wh, _buckets(args.bucket), args.run_ts, args.as_of, **tables))
     return 0
 
 

@@ -8,14 +8,15 @@ stop the run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hostlake.feeds import load_feeds
-from hostlake.lake import Lake
+from hostlake.feeds import Feed, load_feeds
 from hostlake.plans import landing, modeling, staging
+from hostlake.sources import bronze
 from hostlake.warehouse import Warehouse
 
 
@@ -28,24 +29,48 @@ class RunReport:
     model_steps: list[str]
 
 
+def land(
+    feeds: Sequence[Feed], roots: Mapping[str, str], run_ts: dt.datetime, warehouse: Warehouse, listing: DataFrame | None = None
+) -> DataFrame:
+    """Land what the vendors' buckets hold, or what ``listing`` says they hold; returns the outcomes."""
+    if listing is not None:
+        return landing.land_feeds(listing, feeds, run_ts, roots, warehouse)
+    outcomes = []
+    for bucket in sorted({f.source_bucket for f in feeds}):
+        mine = [f for f in feeds if f.source_bucket == bucket]
+        found = landing.listing_from_storage(warehouse.spark, roots[bucket])
+        outcomes.append(landing.land_feeds(found, mine, run_ts, roots, warehouse))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def landed_lines(spark: SparkSession, feeds: Sequence[Feed], roots: Mapping[str, str], as_of: dt.date) -> DataFrame:
+    """Bronze as lines, read from the landed files of all sink buckets."""
+    buckets = sorted({f.sink_bucket for f in feeds})
+    return reduce(
+        DataFrame.unionByName,
+        (bronze.landed_lines(spark, roots[b], [f for f in feeds if f.sink_bucket == b], as_of) for b in buckets),
+    )
+
+
 def daily_run(
-    lake: Lake,
+    feeds_df: DataFrame,
     warehouse: Warehouse,
     roots: Mapping[str, str],
     run_ts: dt.datetime,
     as_of: dt.date,
+    listing: DataFrame | None = None,
     bronze_lines: DataFrame | None = None,
 ) -> RunReport:
     """Land, stage and model in order.
 
-    ``bronze_lines`` is bronze seen as lines; by default the lake's bronze line table.
+    By default the source buckets are listed and the landed files staged. ``listing`` replaces
+    the first by a table of objects, ``bronze_lines`` the second by a table of lines.
     """
-    feeds_df = lake.feeds()
     feeds = load_feeds(feeds_df)
-    outcomes = landing.land_feeds(lake.source_objects(), feeds, run_ts, roots, warehouse)
-    counts = outcomes.groupBy("is_success").count().collect()
-    by_outcome = {r["is_success"]: r["count"] for r in counts}
-    staged = staging.stage_feeds(bronze_lines if bronze_lines is not None else lake.bronze_lines(), feeds_df, warehouse, as_of)
+    outcomes = land(feeds, roots, run_ts, warehouse, listing)
+    by_outcome = {r["is_success"]: r["count"] for r in outcomes.groupBy("is_success").count().collect()}
+    lines = landed_lines(warehouse.spark, feeds, roots, as_of) if bronze_lines is None else bronze_lines
+    staged = staging.stage_feeds(lines, feeds_df, warehouse, as_of)
     steps = modeling.build_model(warehouse, feeds_df)
     return RunReport(
         landed=by_outcome.get(True, 0),

@@ -18,11 +18,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hostlake.feeds import EXTENSIONS, Feed
+from hostlake.feeds import EXTENSIONS, LINE_FORMATS, Feed
 from hostlake.functions import paths
 from hostlake.functions._util import as_col
 
@@ -152,6 +153,21 @@ def read_text_files(spark: SparkSession, root: str, patterns: Iterable[str]) ->
     )
 
 
+def landed_lines(spark: SparkSession, root: str, feeds: Sequence[Feed], as_of: dt.date) -> DataFrame:
+    """Lines of all landed files in the feeds' windows: ``object_key, line``; empty if there is none.
+
+    One brace glob names the day folders, so listing stays proportional to the windows.
+    """
+    folders = sorted({f"{f.sink_prefix}/{day_glob(as_of, f.days_to_load or 0)}" for f in feeds if f.data_type in LINE_FORMATS and f.days_to_load})
+    endings = ",".join(EXTENSIONS[kind] for kind in LINE_FORMATS)
+    try:
+        return read_text_files(spark, root, ["{" + ",".join(folders) + "}/*{" + endings + "}"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "object_key string, line string")
+
+
 def relative_key(file_path: Column, root: str) -> Column:
     """Bucket-relative key of a file under ``root`` from its metadata path."""
     decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))

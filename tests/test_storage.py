@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from hostlake.feeds import Feed
-from hostlake.plans import landing, status
+from hostlake.feeds import Feed, feeds_frame
+from hostlake.plans import jobs, landing, status
 from hostlake.warehouse import Warehouse
 
 
@@ -47,3 +47,26 @@ def test_a_failed_copy_leaves_no_bronze_file(spark, tmp_path):
     assert {r["file_source"]: r["is_success"] for r in out.collect()} == {"in/good.txt": True, "in/broken.txt": False, "in/gone.txt": False}
     assert [p.name for p in bronze.rglob("*") if p.is_file()] == ["good_20250429_060708.txt"]
     assert warehouse.read("ops_raw_load").count() == 3
+
+
+def test_landed_files_reach_the_model(spark, tmp_path):
+    """List a bucket, land its files, stage them and find their hosts in silver and the fact."""
+    files = {"in/ads/a.txt": "||ad.example^\n# note\n", "in/ads/sub/b.txt": "||b.example^\n", "in/mal/m.json": '{"domain":"mal.example"}\n', "in/mal/.hidden": "x"}
+    for key, text in files.items():
+        (tmp_path / "drop" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / key).write_text(text)
+    (tmp_path / "bronze").mkdir()
+    rules = ((r"^\|\|", ""), (r"\^$", ""))
+    feeds = [
+        Feed("ads", "v", "drop", "in/ads", "bronze", "ads/v", "text", 2, "||", rules),
+        Feed("malware", "w", "drop", "in/mal", "bronze", "malware/w", "json", 1, value_field="domain"),
+        Feed("phishing", "none", "drop", "in/none", "bronze", "phishing/none", "text", 1),
+    ]
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    warehouse.init()
+    roots = {"drop": f"file://{tmp_path}/drop", "bronze": f"file://{tmp_path}/bronze"}
+    report = jobs.daily_run(feeds_frame(spark, feeds), warehouse, roots, dt.datetime(2025, 4, 29, 6), dt.date(2025, 4, 29))
+    assert (report.landed, report.landing_failures, report.staged_feeds, report.staging_failures) == (3, 0, 2, 1)
+    assert sorted(r["value"] for r in warehouse.read_silver().collect()) == ["ad.example", "b.example", "mal.example"]
+    hosts = warehouse.read("fact_hosts").join(warehouse.read("dim_host"), "host_key")
+    assert sorted(r["host"] for r in hosts.collect()) == ["ad.example", "b.example", "mal.example"]
