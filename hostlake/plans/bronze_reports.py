@@ -106,11 +106,12 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
 
 def bronze_file_inventory(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per bronze file: feed, landing day, run stamp, line counts and longest line."""
-    blank = F.col("line").rlike(r"^\s*$")
-    per_file = _lines(lines).groupBy("object_key").agg(
+    # Copies of a line are dropped by what is counted of it, so the text itself isn't shuffled.
+    measured = lines.select("object_key", "line_no", F.length("line").alias("chars"), F.col("line").rlike(r"^\s*$").alias("blank"))
+    per_file = measured.distinct().groupBy("object_key").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.when(blank, 1).otherwise(0)).cast("long").alias("n_blank"),
-        F.max(F.length("line")).cast("int").alias("max_chars"),
+        F.sum(F.when(F.col("blank"), 1).otherwise(0)).cast("long").alias("n_blank"),
+        F.max("chars").cast("int").alias("max_chars"),
     )
     tagged = match_sink_prefix(per_file, "object_key", feeds, longest_only=True)
     return tagged.select(
@@ -256,3 +257,27 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
         .select("object_key", "line_no", "line")
         .distinct()
     )
+
+
+def host_threat_profile(lines: DataFrame) -> DataFrame:
+    """What CSV and JSON feeds tell about each host: ``host, first_seen, threats, confidence``.
+
+    The confidence is the greatest of the latest landing day that has one.
+    """
+    csv = scan_csv(lines).where(F.coalesce(F.col("_c0") != "domain", F.lit(False)))
+    time = F.when(F.col("_c1").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"), F.try_to_timestamp("_c1"))
+    number = F.when(F.col("_c3").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("_c3").try_cast("double"))
+    records = csv.select(F.col("_c0").alias("host"), time.alias("first_seen"), F.col("_c2").alias("threat"), number.alias("confidence"), "date")
+    json = scan_json(lines).where(~F.col("is_corrupt"))
+    records = records.unionByName(json.select(F.col("domain").alias("host"), "first_seen", "threat", "confidence", paths.folder_date("object_key").alias("date")))
+    known = F.when(F.col("confidence").isNotNull(), F.struct("date", "confidence"))  # a null date sorts first
+    return (
+        records.withColumn("host", F.lower(F.trim("host")))
+        .where(F.col("host") != "")
+        .groupBy("host")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.array_sort(F.collect_set(F.when(F.col("threat") != "", F.col("threat")))).alias("threats"),
+            F.max(known)["confidence"].alias("confidence"),
+        )
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.hosts import is_valid_host, parent_domain, suffixes
+from hostlake.session import cut_lineage
 
 FEED = ["category", "vendor"]
 
@@ -84,7 +85,7 @@ def vendor_overlap_daily(silver: DataFrame) -> DataFrame:
 
     Pairs with no shared host still appear when both vendors listed something that day.
     """
-    by_set = _vendor_set_counts(silver, ["date"])
+    by_set = cut_lineage(_vendor_set_counts(silver, ["date"]))  # a few rows a day, read three times
     sizes = _set_sizes(by_set, ["date"])
     a = sizes.select("date", F.col("vendor").alias("vendor_a"), F.col("n").alias("n_a"))
     b = sizes.select("date", F.col("vendor").alias("vendor_b"), F.col("n").alias("n_b"))
@@ -120,50 +121,29 @@ def host_first_last_seen(silver: DataFrame) -> DataFrame:
 def host_churn_daily(silver: DataFrame) -> DataFrame:
     """Per feed and day: hosts added, removed and kept against the feed's previous day with data.
 
-    A feed's days are ranked; one window per (feed, host) over the ranks of the days the
-    host was listed tells, for each listing, whether the previous ranked day also listed
-    it (kept, else added) and whether the next ranked day does (else removed there).
+    Silver is reduced once to each feed's hosts with the days they were listed. Each such
+    day says whether the feed's day before listed the host too, and whether its next day
+    still does.
     """
-    feed_days = silver.select(*FEED, "date").distinct()
-    w_feed = Window.partitionBy(*FEED).orderBy("date")
-    ranked_days = feed_days.select(
-        *FEED,
-        "date",
-        F.row_number().over(w_feed).alias("rank"),
-        F.lag("date").over(w_feed).alias("prev_date"),
+    listed = silver.groupBy(*FEED, "value").agg(F.collect_set("date").alias("days"))
+    by_feed = Window.partitionBy(*FEED).orderBy("date")
+    feed_days = listed.select(*FEED, F.explode("days").alias("date")).distinct().select(
+        *FEED, "date", F.lag("date").over(by_feed).alias("prev_date"), F.lead("date").over(by_feed).alias("next_date")
     )
     # One row per feed and day: small, so adaptive execution broadcasts it at run time.
-    listings = _hosts(silver).select(*FEED, "date", "value").distinct()
-    lr = listings.join(ranked_days.select(*FEED, "date", "rank"), [*FEED, "date"])
-    w_host = Window.partitionBy(*FEED, "value").orderBy("rank")
-    marks = lr.select(
-        *FEED,
-        "rank",
-        (F.lag("rank").over(w_host) == F.col("rank") - 1).alias("was_listed"),
-        F.lead("rank").over(w_host).alias("next_rank"),
-    )
-    at_day = marks.groupBy(*FEED, "rank").agg(
-        F.sum(F.when(F.col("was_listed"), 1).otherwise(0)).alias("n_kept"),
-        F.sum(F.when(F.col("was_listed"), 0).otherwise(1)).alias("n_added"),
-    )
-    gone = (
-        marks.where(F.col("next_rank").isNull() | (F.col("next_rank") != F.col("rank") + 1))
-        .groupBy(*FEED, (F.col("rank") + 1).alias("rank"))
-        .agg(F.count(F.lit(1)).alias("n_removed"))
+    hosts = listed.select(*FEED, "days", F.explode(F.when(F.col("value").isNotNull(), F.col("days"))).alias("date"))
+    days = hosts.join(feed_days, [*FEED, "date"])
+    kept = F.coalesce(F.array_contains("days", F.col("prev_date")), F.lit(False))
+    gone = ~F.coalesce(F.array_contains("days", F.col("next_date")), F.lit(False))
+    marks = F.array(
+        F.struct(F.col("date"), (~kept).cast("long").alias("added"), F.lit(0).cast("long").alias("removed"), kept.cast("long").alias("kept")),
+        F.struct(F.col("next_date").alias("date"), F.lit(0).cast("long").alias("added"), gone.cast("long").alias("removed"), F.lit(0).cast("long").alias("kept")),
     )
-    out = (
-        ranked_days.where(F.col("prev_date").isNotNull())
-        .join(at_day, [*FEED, "rank"], "left")
-        .join(gone, [*FEED, "rank"], "left")
-    )
-    return out.select(
-        *FEED,
-        "date",
-        "prev_date",
-        F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added"),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"),
+    counts = days.select(*FEED, F.inline(marks)).groupBy(*FEED, "date").agg(
+        *(F.sum(c).alias(f"n_{c}") for c in ("added", "removed", "kept"))
     )
+    out = feed_days.where(F.col("prev_date").isNotNull()).join(counts, [*FEED, "date"], "left")
+    return out.select(*FEED, "date", "prev_date", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_added", "n_removed", "n_kept")))
 
 
 def new_hosts_on_day(silver: DataFrame, day: dt.date) -> DataFrame:
@@ -431,3 +411,57 @@ def host_reappearances(silver: DataFrame, min_gap_days: int = 7) -> DataFrame:
     return gaps.withColumn("gap_days", (F.datediff("returned", "last_before") - 1).cast("long")).where(
         F.col("gap_days") >= min_gap_days
     )
+
+
+def vendor_lead_time(silver: DataFrame) -> DataFrame:
+    """Per ordered vendor pair: hosts both list, those the leader listed earlier, and by how many days.
+
+    A host's first days are one short array, so pairs are formed inside its row, and equal
+    leads are counted before their median is taken.
+    """
+    first = _hosts(silver).groupBy("value", "vendor").agg(F.min("date").alias("date"))
+    per_host = first.groupBy("value").agg(F.collect_list(F.struct("vendor", "date")).alias("firsts")).where(F.size("firsts") > 1)
+    leader = per_host.select("firsts", F.explode("firsts").alias("a"))
+    pairs = leader.select("a", F.explode("firsts").alias("b")).where(F.col("a.vendor") != F.col("b.vendor"))
+    leads = pairs.groupBy(F.col("a.vendor").alias("leader"), F.col("b.vendor").alias("follower"), F.datediff("b.date", "a.date").alias("days")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    led = F.col("days") > 0
+    out = leads.groupBy("leader", "follower").agg(
+        F.sum("n").alias("n_common"),
+        F.coalesce(F.sum(F.when(led, F.col("n"))), F.lit(0)).cast("long").alias("n_led"),
+        (F.sum(F.when(led, F.col("days") * F.col("n"))) / F.sum(F.when(led, F.col("n")))).alias("avg_lead_days"),
+        F.expr("percentile(CASE WHEN days > 0 THEN days END, 0.5, CASE WHEN days > 0 THEN n ELSE 0 END)").alias("median_lead_days"),
+    )
+    return out.where(F.col("n_led") > 0)
+
+
+#: A name has two labels or more, and the last one is no number.
+RULE_NAME = r"^[\p{L}0-9-]+(\.[\p{L}0-9-]+)+\z"
+
+
+def rule_names(silver: DataFrame, day: dt.date) -> DataFrame:
+    """The names in one day's rules of all syntaxes: ``host, is_exception``, each once."""
+    rules = _hosts(silver).where(F.col("date") == F.lit(day)).select(F.lower("value").alias("rule")).distinct()
+    is_exception = F.col("rule").startswith("@@")
+    rules = rules.select(is_exception.alias("is_exception"), F.regexp_replace("rule", r"^(@@)?(\|\|)?", "").alias("rule"))
+    rules = rules.where(~F.col("rule").startswith("!")).withColumn("rule", F.regexp_replace("rule", r"(?s)(^|[ \t])#.*", ""))
+    pieces = rules.where(~F.col("rule").rlike(r"[$/]")).select("is_exception", F.explode(F.split("rule", r"[ \t^]")).alias("host"))
+    return pieces.where(F.col("host").rlike(RULE_NAME) & ~F.col("host").rlike(r"\.[0-9]+\z")).distinct()
+
+
+def _covered(names: DataFrame, by: DataFrame, itself: bool) -> DataFrame:
+    """The hosts of ``names`` that a host of ``by`` covers: an ending of theirs, or with ``itself`` the same name."""
+    endings = names.select("host", F.explode(suffixes("host")).alias("end")).select("host", "end.suffix")
+    endings = endings if itself else endings.where(F.col("suffix") != F.col("host"))
+    return endings.join(by.select(F.col("host").alias("suffix")), "suffix", "left_semi").select("host").distinct()
+
+
+def resolver_blocklist(silver: DataFrame, day: dt.date) -> DataFrame:
+    """The fewest names a resolver must block, and the exceptions among them: ``host, action``."""
+    names = cut_lineage(rule_names(silver, day))
+    blocked, exceptions = names.where("NOT is_exception"), names.where("is_exception")
+    block = blocked.join(_covered(blocked, exceptions, True), "host", "left_anti").join(_covered(blocked, blocked, False), "host", "left_anti")
+    block = cut_lineage(block.select("host"))
+    allow = _covered(exceptions, block, True).join(_covered(exceptions, exceptions, False), "host", "left_anti")
+    return block.withColumn("action", F.lit("block")).unionByName(allow.withColumn("action", F.lit("allow")))

@@ -236,3 +236,10 @@ WHERE NOT contains(substr(k.object_key, length(w.sink_prefix) + 13), '/')
 def sample_lines_per_feed(spark: SparkSession, lake_dir: str) -> DataFrame:
     """A reproducible one-percent sample of bronze lines for manual review."""
     return br.sample_lines(open_lake(spark, lake_dir).bronze_lines(), fraction=0.01, seed=42)
+
+
+def host_threat_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """First sighting, threats and latest confidence of each host, united from CSV and JSON feeds."""
+    return br.host_threat_profile(open_lake(spark, lake_dir).bronze_lines())
+
+

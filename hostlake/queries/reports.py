@@ -305,3 +305,22 @@ x AS (SELECT host, lag(end_date) OVER (PARTITION BY host ORDER BY start_date) AS
 SELECT host, last_before, returned, CAST(returned - last_before - 1 AS BIGINT) AS gap_days
 FROM x WHERE last_before IS NOT NULL AND returned - last_before - 1 >= 7
 """
+
+
+def vendor_lead_time(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per vendor pair, how many days earlier one vendor lists hosts that the other lists later."""
+    return reports.vendor_lead_time(open_lake(spark, lake_dir).silver_hosts())
+
+
+VENDOR_LEAD_TIME_SQL = """
+WITH f AS (SELECT value, vendor, min(date) AS d FROM silver_hosts WHERE value IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.vendor AS leader, b.vendor AS follower, b.d - a.d AS days FROM f a JOIN f b ON a.value = b.value AND a.vendor <> b.vendor)
+SELECT leader, follower, count(*) AS n_common, count(*) FILTER (days > 0) AS n_led,
+       avg(days) FILTER (days > 0) AS avg_lead_days, CAST(median(days) FILTER (days > 0) AS DOUBLE) AS median_lead_days
+FROM p GROUP BY leader, follower HAVING n_led > 0
+"""
+
+
+def resolver_blocklist(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The smallest list of names a DNS resolver must block for the report day, with its exceptions."""
+    return reports.resolver_blocklist(open_lake(spark, lake_dir).silver_hosts(), REPORT_DAY)

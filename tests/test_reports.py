@@ -25,6 +25,7 @@ CASES = [
     (q.subdomain_tree_counts, q.SUBDOMAIN_TREE_COUNTS_SQL),
     (q.listings_by_weekday, q.LISTINGS_BY_WEEKDAY_SQL),
     (q.weekly_listing_trend, q.WEEKLY_LISTING_TREND_SQL),
+    (q.vendor_lead_time, q.VENDOR_LEAD_TIME_SQL),
 ]
 
 
