@@ -13,6 +13,8 @@ Repeated documents are judged one by one, alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -118,14 +120,18 @@ def _lists(owner: np.ndarray, n: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), values)
 
 
-def _item_blocks(items: DataFrame, item: str, text: str, block_bytes: int):
+def _item_blocks(items: DataFrame, item: str, text: str, block_bytes: int) -> tuple[int, Iterator[tuple[list, list]]]:
+    """How many blocks the items fill, and each block's ids and texts, of about ``block_bytes``."""
     items = items.select(F.col(item).cast("string").alias("id"), F.col(text).alias("text")).filter("length(text) > 0")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes)
-    for block in range(blocks):
-        chosen = items if blocks == 1 else items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        rows = chosen.collect()  # about block_bytes
-        yield [r["id"] for r in rows], [r["text"] for r in rows]
+    blocks = max(1, -(-size // block_bytes))
+
+    def read():
+        for block in range(blocks):
+            rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+            yield [r["id"] for r in rows], [r["text"] for r in rows]
+
+    return blocks, read()
 
 
 def find_matches(
@@ -147,7 +153,7 @@ def find_matches(
     found = free_name(docs, "matches")
     kind = "struct<n_words: bigint, spans: array<struct<first: bigint, end: bigint>>, items: array<string>, longest: bigint>"
     out = docs.withColumn(found, F.lit(None).cast(kind))
-    blocks = list(_item_blocks(items, item, item_text, block_bytes)) or [([], [])]
+    n_blocks, blocks = _item_blocks(items, item, item_text, block_bytes)
     for number, (ids, texts) in enumerate(blocks, 1):
         tests = spark.sparkContext.broadcast(TestItems(ids, texts, window))
 
@@ -175,7 +181,7 @@ def find_matches(
             return [pa.StructArray.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], ["n_words", "spans", "items", "longest"])]
 
         block = free_name(out, "block")
-        carried = [*docs.columns, found] if number < len(blocks) else [*keep, found]
+        carried = [*docs.columns, found] if number < n_blocks else [*keep, found]
         out = annotate(out, text, look, {block: kind}, carried)
         old, new = F.col(found), F.col(block)
         merged = F.struct(

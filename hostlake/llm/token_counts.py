@@ -13,6 +13,7 @@ Repeated rows are counted one by one, alike. Long texts are encoded whole.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,33 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Longer runs of white space exceed what that pattern's engine can look back over.
+LONG_SPACE = 50_000
+
+
+class Encoder:
+    """Encodes whole texts, long runs of white space included."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self.text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.run = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_SPACE)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The tokens that the split pattern gives.
+
+        It takes a run of white space as one part, but for its last character if text follows.
+        """
+        parts, at = [], 0
+        for run in self.run.finditer(text) if len(text) > LONG_SPACE else ():
+            end = run.end() - (run.end() < len(text))
+            parts += [self.text.encode_to_numpy(text[at : run.start()]), self.space.encode_to_numpy(text[run.start() : end])]
+            at = end
+        return np.concatenate([*parts, self.text.encode_to_numpy(text[at:])])
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary file with one base64 token and its rank per line."""
     with open(path, "rb") as lines:
@@ -43,9 +71,7 @@ def piece_token_counts(docs: DataFrame, pieces: Column, ranks: dict[bytes, int],
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, of fixed size
 
     def count(batches):
-        import tiktoken
-
-        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         sizes = np.zeros(max(shared.value.values(), default=0) + 1, np.int64)
         for token, rank in shared.value.items():
             sizes[rank] = len(token)
@@ -53,7 +79,7 @@ def piece_token_counts(docs: DataFrame, pieces: Column, ranks: dict[bytes, int],
             totals, found = [], []
             for row in batch.column("pieces"):
                 parts = [p or "" for p in row.as_py() or ()]
-                tokens = encoding.encode_to_numpy("".join(parts), disallowed_special=())
+                tokens = encoder.encode("".join(parts))
                 ends = np.cumsum([len(p.encode()) for p in parts])
                 totals.append(len(tokens))
                 found.append(count_in_pieces(ends, sizes[tokens], crossing) if len(parts) else np.zeros(0, np.int64))

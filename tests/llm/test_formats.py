@@ -98,3 +98,16 @@ def test_token_counts_of_pieces(spark, crossing):
             counts[owner[at if crossing == "first" else at + len(token) - 1]] += 1
             at += len(token)
         assert (got[number]["n_tokens"], got[number]["piece_tokens"]) == (len(tokens), counts)
+
+
+def test_long_white_space_is_encoded_as_the_pattern_says(monkeypatch):
+    import tiktoken
+
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    whole = tiktoken.Encoding("own", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert len(token_counts.Encoder(ranks).encode(" " * 1_000_000 + "x")) == 1_000_000
+    monkeypatch.setattr(token_counts, "LONG_SPACE", 3)
+    encoder, pick = token_counts.Encoder(ranks), random.Random(2)
+    for _ in range(500):
+        text = "".join(pick.choice([" ", " ", "\n", "\u00a0", "\x1c", "\t", "a", "b's", "1", "."]) for _ in range(30))
+        assert encoder.encode(text).tolist() == whole.encode_ordinary(text)
