@@ -23,12 +23,25 @@ from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate
 FEATURES = 4096
 #: Rated texts to learn from.
 SAMPLE_ROWS = 8_000
+TEXTS_AT_ONCE = 512
+#: A feature counts up to so many times its root mean square.
+MOST = 5
 STEPS = 400
 PENALTY = 1e-4
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``text, feature, share``: the share of each text's runs, or of its words, that a feature has."""
+def features(texts: pa.Array) -> np.ndarray:
+    """A row of features for each text, TEXTS_AT_ONCE at a time to bound memory."""
+    rows = [_features(texts.slice(k, TEXTS_AT_ONCE)) for k in range(0, len(texts), TEXTS_AT_ONCE)]
+    return np.concatenate(rows) if rows else np.zeros((0, FEATURES), np.float32)
+
+
+def _features(texts: pa.Array) -> np.ndarray:
+    """Square roots of the shares of a text's runs, or of its words, that each feature has.
+
+    The roots' squares add up to one over all runs, so a text that repeats a few runs weighs
+    no more than others.
+    """
     words = Words(texts, NOT_SPACE, lower=False)
     doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     data = words.data.astype(np.uint32)
@@ -45,7 +58,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.concatenate([doc[whole], words.doc[same], words.doc[again]])
     what = np.concatenate([bin_.astype(np.int64), np.full(len(same), FEATURES - 2), np.full(len(again), FEATURES - 1)])
     share = np.concatenate([1 / runs[doc[whole]], 1 / n_words[words.doc[same]], 1 / n_words[words.doc[again]]])
-    return at, what, share
+    total = np.bincount(at * FEATURES + what, share, minlength=len(texts) * FEATURES)
+    return np.sqrt(total).astype(np.float32).reshape(-1, FEATURES)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -53,16 +67,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GradeModel:
-    """Shared ``weights`` and ordered ``thresholds``; grades run from 0 to ``len(thresholds)``."""
+    """Shared ``weights`` and ordered ``thresholds``; grades run from 0 to ``len(thresholds)``.
+
+    A feature counts up to ``most``, so no single one decides about an unusual text.
+    """
 
-    def __init__(self, weights: np.ndarray, thresholds: np.ndarray):
-        self.weights, self.thresholds = weights, thresholds
+    def __init__(self, weights: np.ndarray, thresholds: np.ndarray, most: np.ndarray):
+        self.weights, self.thresholds, self.most = weights.astype(np.float32), thresholds, most.astype(np.float32)
 
     def at_least(self, texts: pa.Array) -> np.ndarray:
         """For each text the probability of grade 1 or better, 2 or better, and so on."""
-        doc, what, share = features(texts)
-        total = np.bincount(doc, self.weights[what] * share, minlength=len(texts))
-        return _sigmoid(total[:, None] - self.thresholds)
+        return _sigmoid((np.minimum(features(texts), self.most) @ self.weights)[:, None] - self.thresholds)
 
 
 def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int) -> GradeModel:
@@ -71,7 +86,7 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int) -> GradeModel:
     Thresholds stay in order because all but the first are given as logarithms of gaps.
     """
     scale = np.sqrt((x**2).mean(axis=0)) + 1e-4
-    x = (x / scale).astype(np.float32)
+    x = np.minimum(x / scale, MOST).astype(np.float32)
     share = [(grade >= k).mean().clip(0.01, 0.99) for k in range(1, n_grades)]
     cuts = np.maximum.accumulate([-np.log(s / (1 - s)) for s in share] + np.arange(n_grades - 1) * 1e-3)
     start = np.concatenate([np.zeros(x.shape[1]), cuts[:1], np.log(np.maximum(np.diff(cuts), 1e-3))])
@@ -93,7 +108,7 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, n_grades: int) -> GradeModel:
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         value = value - 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     thresholds = np.cumsum(np.concatenate([value[d : d + 1], np.exp(value[d + 1 :])]))
-    return GradeModel(value[:d] / scale, thresholds)
+    return GradeModel(value[:d] / scale, thresholds, MOST * scale)
 
 
 def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> GradeModel:
@@ -101,13 +116,12 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str =
     rows = labelled_sample(docs, ratings.select(key, "grade").dropna(), sample_rows, key, text)
 
     def vectors(part: pa.RecordBatch) -> list:
-        doc, what, share = features(part.column("text"))
-        found = np.bincount(doc * FEATURES + what, share, minlength=part.num_rows * FEATURES).astype(np.float16)
-        return [pa.array([row.tobytes() for row in found.reshape(-1, FEATURES)], pa.binary())]
+        return [pa.array([row.tobytes() for row in features(part.column("text")).astype(np.float16)], pa.binary())]
 
     found = annotate(rows, "text", vectors, {"vector": "binary"}, ["grade"]).toArrow()  # SAMPLE_ROWS at most
     if not found.num_rows:
-        return GradeModel(np.zeros(FEATURES), -np.log(np.arange(n_grades - 1, 0, -1) / np.arange(1, n_grades)))
+        even = -np.log(np.arange(n_grades - 1, 0, -1) / np.arange(1, n_grades))
+        return GradeModel(np.zeros(FEATURES), even, np.ones(FEATURES))
     x = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
     return fit_grades(x, found["grade"].to_numpy().astype(np.int64), n_grades)
 
