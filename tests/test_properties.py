@@ -52,5 +52,6 @@ def test_adblock_rules_match_python_regex(spark, lines):
     for i, line in enumerate(lines):
         want = line
         for pattern, repl in ADBLOCK_RULES:
-            want = re.sub(pattern, repl, want)
+            # Python writes the end of the text as \Z.
+            want = re.sub(pattern.replace(r"\z", r"\Z"), repl, want)
         assert got[i] == want
