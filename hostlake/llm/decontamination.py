@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.llm.scratch import Shared
 from hostlake.llm.suffixes import SuffixArray
 from hostlake.llm.words import ALPHANUMERIC, Words, annotate, free_name
 
@@ -155,18 +156,19 @@ def find_matches(
     out = docs.withColumn(found, F.lit(None).cast(kind))
     n_blocks, blocks = _item_blocks(items, item, item_text, block_bytes)
     for number, (ids, texts) in enumerate(blocks, 1):
-        tests = spark.sparkContext.broadcast(TestItems(ids, texts, window))
+        shared = Shared(spark, TestItems(ids, texts, window))
 
-        def look(part: pa.RecordBatch, tests=tests) -> list:
+        def look(part: pa.RecordBatch, shared=shared) -> list:
+            tests = shared.value
             words = Words(part.column(text), ALPHANUMERIC, lower=True)
             n = part.num_rows
-            item_no, place, size = search(words, tests.value)
+            item_no, place, size = search(words, tests)
             doc = words.doc[place]
             longest = np.zeros(n, np.int64)
             np.maximum.at(longest, doc, size)
             pairs = np.unique(np.stack([doc, item_no]), axis=1) if len(doc) else np.zeros((2, 0), np.int64)
-            pairs = pairs[:, [tests.value.ids[i] is not None for i in pairs[1]]]
-            names = pa.array([tests.value.ids[i] for i in pairs[1]], pa.string())
+            pairs = pairs[:, [tests.ids[i] is not None for i in pairs[1]]]
+            names = pa.array([tests.ids[i] for i in pairs[1]], pa.string())
             steps = np.zeros(len(words.hash) + 1, np.int64)
             np.add.at(steps, place, 1)
             np.add.at(steps, place + size, -1)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import bounded_sample
+from hostlake.llm.scratch import Shared
 from hostlake.llm.words import Words, annotate, byte_set, slices
 
 UNKNOWN = "und"
@@ -142,7 +143,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, lang_pred, score`` of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # MODEL_ENTRIES at most
+    shared = Shared(docs.sparkSession, model)  # MODEL_ENTRIES at most
 
     def identify(part: pa.RecordBatch) -> list:
         names, score = shared.value.identify(part.column(text))

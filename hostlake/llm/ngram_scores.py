@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import bounded_sample
+from hostlake.llm.scratch import Shared
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate, mix, slices
 from hostlake.session import fresh_folder
 
@@ -301,7 +302,7 @@ def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
         frequent, np.array([have.get(int(w), 0) for w in frequent], np.int64),
         sum(r["n"] for r in segments), sum(r["n_distinct"] for r in segments),
     )
-    shared_model = spark.sparkContext.broadcast(model)
+    shared_model = Shared(spark, model)
     fields = {"n_tokens": "long", "log_common": "double", "known_common": "long", "score": "double"}
     scored = annotate(rows.select("key", "row", "text"), "text", lambda part: shared_model.value.score(part.column("text")), fields, ["key", "row"])
 

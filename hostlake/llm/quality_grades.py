@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import labelled_sample
+from hostlake.llm.scratch import Shared
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate
 
 #: Hashed features; the last two count repeated words.
@@ -128,7 +129,7 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str =
 
 def grade_documents(docs: DataFrame, model: GradeModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, expected_grade, at_least``: the mean grade, and the chances of grade 1 or better, 2 or better, ..."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def grade(part: pa.RecordBatch) -> list:
         chances = shared.value.at_least(part.column(text))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import labelled_sample
-from hostlake.llm.scratch import saved
+from hostlake.llm.scratch import Shared, saved
 from hostlake.llm.words import annotate, free_name
 
 #: A word this long may have one edit.
@@ -238,7 +238,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     rows = labelled_sample(docs.filter(F.col(text).isNotNull()), labels.select(key, "toxic").dropna(), sample_rows, key, text)
     terms = learn_terms(rows)
     automaton = TermAutomaton(terms)
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+    shared = Shared(rows.sparkSession, automaton)
     cache: dict = {}
 
     def match(part: pa.RecordBatch) -> list:
@@ -270,13 +270,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
 
 def _scorer(model: ToxicityModel, docs: DataFrame, text: str):
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # MAX_TERMS bounds it
+    shared, curve = Shared(docs.sparkSession, model.automaton), model.curve  # MAX_TERMS bounds it
     cache: dict = {}
 
     def score(part: pa.RecordBatch) -> list:
         if "classes" not in cache:
-            cache["classes"] = shared.value.automaton.classes()
-        return [shared.value.scores(part.column(text), cache["classes"])]
+            cache["classes"] = shared.value.classes()
+        return [ToxicityModel(shared.value, curve).scores(part.column(text), cache["classes"])]
 
     return score
 
