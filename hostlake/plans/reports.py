@@ -465,3 +465,18 @@ def resolver_blocklist(silver: DataFrame, day: dt.date) -> DataFrame:
     block = cut_lineage(block.select("host"))
     allow = _covered(exceptions, block, True).join(_covered(exceptions, exceptions, False), "host", "left_anti")
     return block.withColumn("action", F.lit("block")).unionByName(allow.withColumn("action", F.lit("allow")))
+
+
+def blocked_requests(requests: DataFrame, silver: DataFrame, day: dt.date) -> DataFrame:
+    """What one day's entries would block of a log ``user_id, host``: ``category, entry, n_requests, n_users``.
+
+    An entry blocks its own host and all subdomains, in any case. In each category only the
+    longest entry that blocks a request counts. Requests are first counted by host and user,
+    and entries are looked up once for each distinct host, so busy hosts stay cheap.
+    """
+    log = requests.groupBy(F.lower("host").alias("host"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    entries = silver.where((F.col("date") == F.lit(day)) & (F.col("value") != "")).select("category", F.lower("value").alias("entry")).distinct()
+    endings = log.select("host").distinct().select("host", F.explode(suffixes("host")).alias("end"))
+    longest = F.max(F.struct(F.col("end.n_labels").alias("n_labels"), F.col("entry")))["entry"]
+    best = endings.join(entries, F.col("end.suffix") == F.col("entry")).groupBy("host", "category").agg(longest.alias("entry"))
+    return log.join(best, "host").groupBy("category", "entry").agg(F.sum("n").alias("n_requests"), F.count_distinct("user_id").alias("n_users"))

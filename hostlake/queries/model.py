@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hostlake.feeds import load_feeds
 from hostlake.operators.keys import assign_keys, current_max_key
 from hostlake.operators.star import distinct_members, lookup_keys, new_members
-from hostlake.plans import integrity, modeling
+from hostlake.plans import integrity, modeling, purge
 from hostlake.plans.calendar import build_dim_date
 from hostlake.plans.staging import staged_rows
 from hostlake.queries.common import AS_OF, RECENT_DAYS, open_lake, warehouse_from_lake
@@ -274,3 +274,28 @@ WITH n AS (SELECT host_key, host, lower(regexp_replace(host, '^[ \t\n\x0B\f\r]+|
 SELECT host_norm, count(*) AS n_rows, list_sort(list(host_key)) AS host_keys, list_sort(list(DISTINCT host)) AS hosts
 FROM n GROUP BY host_norm HAVING count(*) >= 2
 """
+
+
+#: The vendor whose licence has ended.
+ENDED_VENDOR = "fjord"
+
+
+def purge_vendor(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The host dimension of a lake from which everything that one vendor supplied is gone."""
+    lake = open_lake(spark, lake_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "purged"))
+    purge.purge_vendor(
+        ENDED_VENDOR, load_feeds(lake.feeds()), lake.bronze_lines(), lake.silver_hosts(), lake.fact_hosts(),
+        lake.dim_host(), lake.dim_category(), lake.dim_vendor(), wh,
+    )
+    return wh.read("dim_host")
+
+
+PURGE_VENDOR_SQL = """
+WITH used AS (
+  SELECT h.host_key, s.vendor = 'fjord' AS mine FROM silver_hosts s JOIN dim_host h ON h.host = s.value
+  UNION ALL
+  SELECT f.host_key, coalesce(v.vendor_name = 'fjord', false) FROM fact_hosts f LEFT JOIN dim_vendor v USING (vendor_key))
+SELECT host_key, host FROM dim_host
+WHERE host_key NOT IN (SELECT host_key FROM used WHERE host_key IS NOT NULL GROUP BY host_key HAVING bool_and(mine))
+"""

@@ -57,9 +57,9 @@ def value_of(feed, line):
     return False, None
 
 
-def staged(lake_dir, as_of, all_days=None):
+def staged(lake_dir, as_of, all_days=None, more_lines=None):
     out = []
-    all_lines = lines(lake_dir)
+    all_lines = lines(lake_dir) | (more_lines or {})
     for f in feeds(lake_dir):
         ext = EXT.get(f["data_type"])
         if ext is None:

@@ -24,6 +24,7 @@ CASES = [
     (q.fact_silver_drift, q.FACT_SILVER_DRIFT_SQL),
     (q.orphan_fact_keys, q.ORPHAN_FACT_KEYS_SQL),
     (q.dim_host_integrity, q.DIM_HOST_INTEGRITY_SQL),
+    (q.purge_vendor, q.PURGE_VENDOR_SQL),
 ]
 
 
@@ -196,3 +197,28 @@ def test_calendar_refuses_uncovered_dates(spark):
     with pytest.raises(ValueError):
         build_dim_date(wh, must_cover=(late,))
     assert not wh.exists("dim_date")
+
+
+def test_a_purge_removes_one_vendor_everywhere_and_only_once(spark, lake_dir):
+    from hostlake.feeds import load_feeds
+    from hostlake.plans.purge import purge_vendor
+    from hostlake.session import fresh_folder
+    from hostlake.warehouse import Warehouse
+
+    lk = Lake(spark, lake_dir)
+    feeds = load_feeds(lk.feeds())
+    folders = tuple(f.sink_prefix + "/" for f in feeds if f.vendor == "fjord")
+    dims = ("dim_host", "dim_category", "dim_vendor")
+    once, twice = (Warehouse(spark, fresh_folder(spark, "purge-test")) for _ in range(2))
+    purge_vendor("fjord", feeds, lk.bronze_lines(), lk.silver_hosts(), lk.fact_hosts(), *map(lk.table, dims), once)
+    lines = spark.read.parquet(once.path("bronze_lines"))
+    purge_vendor("fjord", feeds, lines, once.read_silver(), once.read("fact_hosts"), *map(once.read, dims), twice)
+    keys = [r["object_key"] for r in lk.bronze_lines().collect()]
+    fjord = [r["vendor_key"] for r in lk.dim_vendor().where("vendor_name = 'fjord'").collect()]
+    others = [tuple(r) for r in lk.fact_hosts().select("date", "host_key", "category_key", "vendor_key").collect() if r["vendor_key"] not in fjord]
+    for wh in (once, twice):
+        assert spark.read.parquet(wh.path("bronze_lines")).count() == sum(not k.startswith(folders) for k in keys) < len(keys)
+        assert wh.read_silver().count() == lk.silver_hosts().where("vendor <> 'fjord'").count()
+        assert sorted(map(repr, others)) == sorted(repr(tuple(r)) for r in wh.read("fact_hosts").collect())
+        assert wh.read("obt_hosts").where("vendor = 'fjord'").isEmpty() and wh.read("obt_hosts").count() == len(others)
+    assert sorted(map(tuple, once.read("dim_host").collect())) == sorted(map(tuple, twice.read("dim_host").collect()))
