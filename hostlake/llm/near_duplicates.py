@@ -30,8 +30,8 @@ THRESHOLD_PERCENT = 85
 #: Independent trees, and the levels each may branch.
 TREES = 8
 LEVELS = 3
-#: Most classes of a node that is compared as a whole.
-NODE_SIZE = 1000
+#: Most classes of a node that is compared as a whole, and most shingles they have together.
+NODE_SIZE, NODE_SHINGLES = 1000, 4_000_000
 #: Columns of the incidence matrix that are multiplied at once.
 MATRIX_COLUMNS = 8192
 
@@ -134,28 +134,30 @@ def _links(size: int, percent: int):
 
 def _nodes_to_compare(classes: DataFrame) -> DataFrame:
     """``leaf, id``: the classes of each node that is compared as a whole."""
-    members = classes.select("id", F.posexplode(F.slice("minwise", 1, TREES)).alias("tree", "token")).select(
-        "id", "tree", F.xxhash64("tree", "token").alias("node")
+    members = classes.select("id", "n_shingles", F.posexplode(F.slice("minwise", 1, TREES)).alias("tree", "token")).select(
+        "id", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
     )
+    load = F.greatest(F.col("n") / NODE_SIZE, F.col("shingles") / NODE_SHINGLES)
+    fits = (load <= 1) | (F.col("n") == 2)
     leaves = []
     for level in range(1, LEVELS + 1):
-        nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+        nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("id")).alias("who"))
         nodes = saved(nodes.filter("n > 1"), "nodes")
         # Trees often bring the same documents together; one such node is enough.
-        small = nodes.filter(F.col("n") <= NODE_SIZE).groupBy("n", "who").agg(F.min("node").alias("node"))
+        small = nodes.filter(fits).groupBy("n", "who").agg(F.min("node").alias("node"))
         leaves.append(members.join(small, "node").select(F.col("node").alias("leaf"), "id"))
-        large = nodes.filter(F.col("n") > NODE_SIZE)
+        large = nodes.filter(~fits)
         if large.isEmpty():
             break
         members = members.join(large, "node")
         if level < LEVELS:
             token = F.element_at("minwise", F.col("tree") + 1 + level * TREES)
             members = saved(
-                members.join(classes.select("id", "minwise"), "id").select("id", "tree", F.xxhash64("node", token).alias("node")), "members"
+                members.join(classes.select("id", "minwise"), "id").select("id", "n_shingles", "tree", F.xxhash64("node", token).alias("node")), "members"
             )
         else:
             # Every pair of blocks is a node, so every pair of members meets.
-            blocks = F.ceil(F.col("n") * 2 / NODE_SIZE).cast("int")
+            blocks = F.least("n", F.ceil(load * 2)).cast("int")
             own = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")
             pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
             members = members.withColumn("blocks", blocks).withColumn("own", own).select("id", "node", "own", pairs.alias("other"))
@@ -179,7 +181,7 @@ def near_duplicate_groups(
     sets = saved(annotate(texts, "text", _sketch(shingle_words, TREES * LEVELS), fields, ["key", "row"]), "sets")
     best = F.struct(F.col("key").isNull().alias("none"), F.col("key"), F.col("row"))
     classes = saved(
-        sets.filter("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("row").alias("id"), F.min(best).alias("best"), F.first("minwise").alias("minwise")),
+        sets.filter("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("row").alias("id"), F.min(best).alias("best"), F.first("minwise").alias("minwise"), F.first("n_shingles").alias("n_shingles")),
         "classes",
     )
     nodes = _nodes_to_compare(classes)

@@ -115,10 +115,11 @@ def groups(texts, ids):
     return [ids[top(k)] for k in range(len(texts))]
 
 
-@pytest.mark.parametrize("node_size", [1000, 20])
-def test_near_duplicate_groups(spark, monkeypatch, node_size):
+@pytest.mark.parametrize("node_size, node_shingles", [(1000, 10**6), (20, 10**6), (1000, 2000)])
+def test_near_duplicate_groups(spark, monkeypatch, node_size, node_shingles):
     """Small nodes make the group of near copies branch to the end and meet block by block."""
     monkeypatch.setattr(near_duplicates, "NODE_SIZE", node_size)
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", node_shingles)
     pick = random.Random(8)
     base = [f"w{pick.randint(0, 500)}" for _ in range(150)]
     texts = [None, "", "one two", "One  two", "x y z"]
