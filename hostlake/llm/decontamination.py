@@ -1,8 +1,8 @@
 """Benchmark decontamination: verbatim matches between test items and training documents.
 
 Each slice of documents is a shard with a suffix array over its words. Every suffix of every
-test item is looked up in it by binary search; the hits give the documents, the places and the
-longest verbatim match. Test items are broadcast in blocks of bounded size, one pass over the
+test item is looked up in it by binary search, those that begin with the same words together;
+the hits give the documents, the places and the longest verbatim match. Test items are broadcast in blocks of bounded size, one pass over the
 documents for each block, so neither side has to fit in memory.
 
 A match is ten consecutive words of an item, or the whole item if it has fewer. Defined results
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hostlake.llm.scratch import Shared
 from hostlake.llm.suffixes import SuffixArray
-from hostlake.llm.words import ALPHANUMERIC, Words, annotate, free_name
+from hostlake.llm.words import ALPHANUMERIC, Words, annotate, free_name, window_hashes
 
 #: Words of a match.
 WINDOW = 10
@@ -35,23 +35,57 @@ class TestItems:
 
     def __init__(self, ids: list[str | None], texts: list[str], window: int):
         words = Words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-        self.ids = ids
+        self.ids, self.window = ids, window
         self.vocabulary, numbers = np.unique(words.hash, return_inverse=True)
         length = np.diff(words.first)[words.doc]
         left = words.first[words.doc + 1] - np.arange(len(words.doc))
-        self.start = np.flatnonzero(left >= np.minimum(length, window))
-        self.item = words.doc[self.start]
-        self.need = np.minimum(length, window)[self.start]
-        self.left = left[self.start]
-        self.shortest = int(self.need.min()) if len(self.need) else 0
+        begins = np.flatnonzero(left >= np.minimum(length, window))
+        item, need = words.doc[begins], np.minimum(length, window)[begins]
         self.longest = int(length.max()) if len(length) else 0
-        #: 0 stands for every word that no item has, and ends the last item.
-        self.words = np.append(numbers.astype(np.int64) + 1, 0)
+        #: 0 stands for every word that no item has, and ends each item.
+        self.words = np.zeros(len(words.doc) + len(texts) + 1, np.int64)
+        self.words[np.arange(len(words.doc)) + words.doc] = numbers + 1
+        start = begins + item
+        # Many items, or places of one item, can begin with the same words; those are searched once.
+        own = np.zeros(len(start), np.uint64)
+        for size in np.unique(need):
+            own[need == size] = window_hashes(self.words.astype(np.uint64), size)[start[need == size]] ^ np.uint64(size)
+        _, first, number = np.unique(own, return_index=True, return_inverse=True)
+        self.start, self.need = start[first], need[first]
+        self.shortest = int(need.min()) if len(need) else 0
+        #: The items of each search, as runs of ``item``.
+        pairs = np.unique(np.stack([number, item]), axis=1) if len(item) else np.zeros((2, 0), np.int64)
+        self.item, self.first_item = pairs[1], np.searchsorted(pairs[0], np.arange(len(first) + 1))
+        order = SuffixArray(self.words, depth=self.longest + 1).order
+        self.sorted = order[np.isin(order, start)]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at + 1, 0)
 
+    def shared(self, text: np.ndarray, at: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words ``text`` from ``at`` on shares with the suffix in ``slot``, and whether it sorts after that."""
+        begin, size = self.sorted[slot], np.zeros(len(at), np.int64)
+        after, rest = np.zeros(len(at), bool), np.arange(len(at))
+        while len(rest):
+            ours, theirs = text[at[rest] + size[rest]], self.words[begin[rest] + size[rest]]
+            after[rest] = ours > theirs
+            rest = rest[(ours == theirs) & (ours > 0)]
+            size[rest] += 1
+        return size, after
+
+    def longest_shared(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The most words that ``text`` from ``at`` on shares with any suffix: with a neighbour in sorted order."""
+        low, high = np.zeros(len(at), np.int64), np.full(len(at), len(self.sorted))
+        best = np.zeros(len(at), np.int64)
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            size, after = self.shared(text, at[open_], middle)
+            best[open_] = np.maximum(best[open_], size)  # the search ends between the neighbours and meets both
+            low[open_[after]] = middle[after] + 1
+            high[open_[~after]] = middle[~after]
+        return best
+
 
 class Shard:
     """Suffix array of a slice of documents, over the runs of words that can hold a match."""
@@ -89,31 +123,36 @@ class Shard:
             high[open_[~below]] = middle[~below]
         return low
 
-    def matches(self, tests: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``test suffix, first word, words`` of every match, as long as it goes on."""
+    def matches(self, tests: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``search, first word, words, longest`` of every match; ``longest`` is how far the words go on alike."""
         low, high = self.bound(tests, False), self.bound(tests, True)
         count = high - low
-        suffix = np.repeat(np.arange(len(count)), count)
-        slot = np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count) + low[suffix]
-        at, size = self.suffixes[slot], tests.need[suffix].copy()
-        grows = np.arange(len(at))
-        while len(grows := grows[size[grows] < tests.left[suffix[grows]]]):
-            same = self.text[at[grows] + size[grows]] == tests.words[tests.start[suffix[grows]] + size[grows]]
-            grows = grows[same]
-            size[grows] += 1
-        return suffix, self.place[at], size
-
-
-def search(words: Words, tests: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``item, first word, words`` of every match in a slice of documents."""
+        search = np.repeat(np.arange(len(count)), count)
+        slot = np.arange(len(search)) - np.repeat(np.cumsum(count) - count, count) + low[search]
+        at, need = self.suffixes[slot], tests.need[search]
+        places, back = np.unique(at, return_inverse=True)
+        shared = tests.longest_shared(self.text, places)[back]
+        return search, self.place[at], need, np.where(shared >= tests.window, shared, need)
+
+
+def search(words: Words, tests: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every match in a slice of documents, as ``Shard.matches`` gives them."""
     none = np.zeros(0, np.int64)
     if not len(words.hash) or not len(tests.start):
-        return none, none, none
+        return none, none, none, none
     shard = Shard(words, tests)
-    if not len(shard.text):
-        return none, none, none
-    suffix, place, size = shard.matches(tests)
-    return tests.item[suffix], place, size
+    return shard.matches(tests) if len(shard.text) else (none, none, none, none)
+
+
+def items_found(doc: np.ndarray, search: np.ndarray, tests: TestItems) -> np.ndarray:
+    """Distinct pairs of document and item, sorted, as two rows; items without an id are left out."""
+    if not len(doc):
+        return np.zeros((2, 0), np.int64)
+    doc, search = np.unique(np.stack([doc, search]), axis=1)
+    count = tests.first_item[search + 1] - tests.first_item[search]
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(tests.first_item[search], count)
+    pairs = np.unique(np.stack([np.repeat(doc, count), tests.item[place]]), axis=1)
+    return pairs[:, [tests.ids[i] is not None for i in pairs[1]]]
 
 
 def _lists(owner: np.ndarray, n: int, values: pa.Array) -> pa.Array:
@@ -162,12 +201,11 @@ def find_matches(
             tests = shared.value
             words = Words(part.column(text), ALPHANUMERIC, lower=True)
             n = part.num_rows
-            item_no, place, size = search(words, tests)
+            number, place, size, reach = search(words, tests)
             doc = words.doc[place]
             longest = np.zeros(n, np.int64)
-            np.maximum.at(longest, doc, size)
-            pairs = np.unique(np.stack([doc, item_no]), axis=1) if len(doc) else np.zeros((2, 0), np.int64)
-            pairs = pairs[:, [tests.ids[i] is not None for i in pairs[1]]]
+            np.maximum.at(longest, doc, reach)
+            pairs = items_found(doc, number, tests)
             names = pa.array([tests.ids[i] for i in pairs[1]], pa.string())
             steps = np.zeros(len(words.hash) + 1, np.int64)
             np.add.at(steps, place, 1)

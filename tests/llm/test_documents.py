@@ -91,6 +91,16 @@ def test_benchmark_matches(spark, block_bytes):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == clean
 
 
+def test_longest_match_and_items_of_one_word_over_and_over(spark):
+    docs = documents(spark, ["x " * 50_000, "y " + "x " * 12 + "z", "q a b c d e f g h i j k l m", "a b c", None])
+    items = ["x " * 900, "x " * 900, "a b c d e f g h i j k l n", "b c", "x " * 11]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.contamination_report(docs, tests).collect()
+    got = {r["doc_id"]: (r["n_hit"], r["items"], r["longest_match"]) for r in rows}
+    assert got[0] == (50_000, ["0", "1", "4"], 900) and got[1] == (12, ["0", "1", "4"], 12)
+    assert got[2] == (12, ["2", "3"], 12) and got[3] == (2, ["3"], 2) and got[4] == (0, [], 0)
+
+
 def shingle_set(text):
     words = WORD.findall(lower(text))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
