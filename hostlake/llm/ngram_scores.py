@@ -2,9 +2,9 @@
 
 All words and word pairs of the training texts are counted. The filter holds each gram once for
 every power of two up to its count, so repeated membership probes give the count's magnitude in
-a few bits. It has a fixed size and is broadcast; if the corpus has more grams than fit, the
-rarest ones stay out. The score of a text is the sum of log10 probabilities that mix pair and
-word frequencies.
+a few bits. It grows with the number of grams, so none stays out. It is broadcast in blocks of
+bounded size, one pass over the texts for each block; what the passes find meets by document.
+The score of a text is the sum of log10 probabilities that mix pair and word frequencies.
 
 Beside it stands a base score from exact word counts. Grams travel to their counting task as
 packed arrays: frequent words summed by slice, all others with the documents they stand in, so
@@ -18,6 +18,7 @@ read whole.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import bounded_sample
-from hostlake.llm.scratch import Shared
+from hostlake.llm.scratch import Shared, saved
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate, mix, slices
 from hostlake.session import fresh_folder
 
 END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-#: Size of the filter, and bits it needs for each entry at the wanted error rate.
+#: Most bits of the filter in one broadcast, and bits it needs for each entry at the wanted error rate.
 FILTER_BITS = 1 << 28
 BITS_PER_ENTRY, PROBES = 16, 10
 #: Text bytes whose grams one counting task holds.
@@ -39,6 +40,8 @@ PART_BYTES = 12_000_000
 ROUTING_ROWS, ROUTING_TEXTS = 4_000, 4
 #: Weight of pair frequencies against word frequencies.
 PAIR_WEIGHT = 0.2
+#: About how often a gram of each level occurs: never, once, or the middle of a range between powers of two.
+LEVEL_COUNTS = np.concatenate([[0.0, 1.0], 1.45 * 2.0 ** np.arange(1, 255)])
 
 
 def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -75,6 +78,10 @@ class Tokens:
         self.previous[self.first[:-1]] = BEGIN
         self.pair = mix(self.previous * np.uint64(ODD) + self.token)
 
+    def grams(self) -> np.ndarray:
+        """Each word followed by its pair with the word before."""
+        return np.stack([self.token, self.pair], axis=1).reshape(-1)
+
 
 def _find(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(sorted_keys, values), len(sorted_keys) - 1)
@@ -86,17 +93,15 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def _probe(part_key: np.ndarray, level: int, number: int, bits: int) -> np.ndarray:
+def _probe(part_key: np.ndarray, level: int, number: int, bits: np.ndarray | int) -> np.ndarray:
     seed = np.uint64((level * 64 + number + 1) * ODD % 2**64)
-    return ((mix(part_key ^ seed) >> np.uint64(32)) * np.uint64(bits)) >> np.uint64(32)
+    return ((mix(part_key ^ seed) >> np.uint64(32)) * np.asarray(bits, np.uint64)) >> np.uint64(32)
 
 
-def filter_segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
-    """The part's piece of the filter; the lowest counts stay out if they don't fit."""
+def filter_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The part's piece of the filter, as large as its entries need."""
     levels = _level(counts)
-    entries = np.cumsum(np.bincount(levels, np.maximum(levels, 1), minlength=2)[::-1])[::-1]
-    lowest = int(np.argmax(np.append(entries[1:], 0) * BITS_PER_ENTRY <= bits)) + 1
-    keys, levels = keys[levels >= lowest], levels[levels >= lowest]
+    bits = max(8, int(levels.sum()) * BITS_PER_ENTRY)
     on = np.zeros(bits, np.uint8)
     level = 1
     while len(keys):
@@ -107,45 +112,55 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
     return np.packbits(on, bitorder="little").tobytes()
 
 
+class FilterBlock:
+    """The filter's pieces for the parts from ``first`` on, in one array."""
+
+    def __init__(self, pieces: list[bytes], first: int, parts: int):
+        self.segments = np.frombuffer(b"".join(pieces), np.uint8)
+        self.start = np.cumsum([0, *map(len, pieces)])
+        self.first, self.parts = first, parts
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each gram that belongs to the block, in order; 0 if it was not counted."""
+        part = part_of(grams, self.parts).astype(np.int64) - self.first
+        mine = (part >= 0) & (part < len(self.start) - 1)
+        grams, back = np.unique(grams[mine], return_inverse=True)
+        part = part_of(grams, self.parts).astype(np.int64) - self.first
+        start, bits, key = self.start[part], 8 * np.diff(self.start)[part], grams & LOW_GRAM
+        out = np.zeros(len(grams), np.uint8)
+        rest, level = np.arange(len(grams)), 1
+        while len(rest):
+            for number in range(PROBES):
+                bit = _probe(key[rest], level, number, bits[rest]).astype(np.int64)
+                rest = rest[(self.segments[start[rest] + (bit >> 3)] >> (bit & 7)) & 1 > 0]
+            out[rest] = level
+            level += 1
+        return out[back]
+
+
 @dataclass
-class CountFilter:
-    """The filter's pieces in one array, with exact counts of the frequent words."""
+class WordCounts:
+    """Exact counts of the frequent words, and totals."""
 
-    segments: np.ndarray
-    parts: int
-    bits: int
     frequent: np.ndarray
     counts: np.ndarray
     n_tokens: int
     n_distinct: int
 
-    def estimate(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each gram occurs: 0, or the middle of a range between powers of two."""
-        out = np.zeros(len(grams))
-        part, key = part_of(grams, self.parts).astype(np.int64) * (self.bits // 8), grams & LOW_GRAM
-        rest, level = np.arange(len(grams)), 1
-        while len(rest):
-            for number in range(PROBES):
-                bit = _probe(key[rest], level, number, self.bits).astype(np.int64)
-                rest = rest[(self.segments[part[rest] + (bit >> 3)] >> (bit & 7)) & 1 > 0]
-            out[rest] = 1 if level == 1 else 1.45 * 2.0 ** (level - 1)
-            level += 1
-        return out
+    def score(self, tokens: Tokens, levels: np.ndarray) -> list[np.ndarray]:
+        """By text: tokens, the frequent words' part of the base score, how many those are, the model's score.
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """By text: tokens, the frequent words' part of the base score, how many those are, the model's score."""
-        tokens = Tokens(texts)
+        ``levels`` has the level of each of ``tokens.grams()``.
+        """
         common, at = _find(self.frequent, tokens.token)
         exact = np.where(common, self.counts[at], 0)
-        word = exact.astype(np.float64)
-        word[~common] = self.estimate(tokens.token[~common])
+        word = np.where(common, exact, LEVEL_COUNTS[levels[::2]])
         before = np.concatenate([[0.0], word[:-1]])[: len(word)]
         before[tokens.first[:-1]] = self.counts[_find(self.frequent, np.array([END]))[1][0]]
-        distinct, back = np.unique(tokens.pair, return_inverse=True)
-        pair = np.minimum(self.estimate(distinct)[back], np.minimum(before, word))
+        pair = np.minimum(LEVEL_COUNTS[levels[1::2]], np.minimum(before, word))
         alone = (word + 1) / (self.n_tokens + self.n_distinct + 1)
         chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * pair / np.maximum(before, 1)
-        by_text = lambda values: np.add.reduceat(values, tokens.first[:-1]) if len(texts) else values[:0]  # every text has a token
+        by_text = lambda values: np.add.reduceat(values, tokens.first[:-1]) if len(tokens.first) > 1 else values[:0]  # every text has a token
         return [np.diff(tokens.first), by_text(np.log10(exact + 1.0)), by_text((exact > 0).astype(np.int64)), by_text(np.log10(chance))]
 
 
@@ -214,7 +229,7 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(values, first)
 
 
-def _count_part(shared, parts: int, bits: int):
+def _count_part(shared, parts: int):
     """Exact counts of one part: its piece of the filter, its frequent words, and its share of each document."""
 
     def count(table: pa.Table) -> pa.Table:
@@ -256,7 +271,7 @@ def _count_part(shared, parts: int, bits: int):
             "id": np.concatenate([[part], mine.view(np.int64), np.arange(parts)]).astype(np.int64),
             "n": np.concatenate([[totals[0]], common, np.zeros(parts)]).astype(np.int64),
             "n_distinct": np.concatenate([[totals[1]], np.zeros(m + parts)]).astype(np.int64),
-            "data": pa.array([filter_segment(keys, counts, bits), *[None] * m, *packs], pa.binary()),
+            "data": pa.array([filter_segment(keys, counts), *[None] * m, *packs], pa.binary()),
         })
 
     return count
@@ -270,12 +285,79 @@ def _sum_shares(table: pa.Table) -> pa.Table:
     return pa.table({"row": row, "known_rest": known, "log_rest": np.bincount(at, shares["log_sum"], minlength=len(row)).astype(np.float64)})
 
 
+def _blocks(sizes: dict[int, int], parts: int, most: int) -> list[range]:
+    """Ranges of parts whose pieces have ``most`` bytes together, or one part."""
+    cuts, held = [0], 0
+    for part in range(parts):
+        size = sizes.get(part, 1)
+        if held and held + size > most:
+            cuts.append(part)
+            held = 0
+        held += size
+    return [range(a, b) for a, b in zip(cuts, [*cuts[1:], parts])]
+
+
+def _scored(rows: DataFrame, counted: DataFrame, words: WordCounts, blocks: list[range], parts: int) -> DataFrame:
+    """``key, row`` and what ``WordCounts.score`` tells of every text."""
+    spark = rows.sparkSession
+    texts = rows.select("key", "row", "text")
+    known = Shared(spark, words)
+    fields = {"n_tokens": "long", "log_common": "double", "known_common": "long", "score": "double"}
+
+    def broadcast(block: range) -> Shared:
+        pieces = counted.filter((F.col("kind") == "filter") & F.col("id").between(block[0], block[-1])).select("id", "data").collect()
+        by_part = {r["id"]: r["data"] for r in pieces}
+        return Shared(spark, FilterBlock([by_part.get(p, b"\0") for p in block], block[0], parts))
+
+    if len(blocks) == 1:
+        whole = broadcast(blocks[0])
+
+        def score(part: pa.RecordBatch) -> list:
+            tokens = Tokens(part.column("text"))
+            return known.value.score(tokens, whole.value.levels(tokens.grams()))
+
+        return annotate(texts, "text", score, fields, ["key", "row"])
+
+    passes = []
+    for number, block in enumerate(blocks):
+        shared = broadcast(block)
+
+        def look(part: pa.RecordBatch, shared=shared, block=block) -> list:
+            tokens = Tokens(part.column("text"))
+            grams = tokens.grams()
+            place = part_of(grams, parts)
+            mine = np.concatenate([[0], np.cumsum((place >= block.start) & (place < block.stop))])
+            ends = pa.array(mine[2 * tokens.first], pa.int32())
+            return [pa.Array.from_buffers(pa.binary(), part.num_rows, [None, ends.buffers()[1], pa.py_buffer(shared.value.levels(grams))])]
+
+        passes.append(saved(annotate(texts, "text", look, {"levels": "binary"}, ["row"]), "levels").withColumn("block", F.lit(number)))
+        shared.contents.unpersist()
+    # Repeated rows have equal levels.
+    found = reduce(DataFrame.union, passes).groupBy("row").agg(
+        F.array(*(F.max(F.when(F.col("block") == number, F.col("levels"))) for number in range(len(blocks)))).alias("levels")
+    )
+    starts = np.array([block.start for block in blocks])
+
+    def merge(part: pa.RecordBatch) -> list:
+        tokens = Tokens(part.column("text"))
+        grams = tokens.grams()
+        # Levels lie by block, and within it in the order of the grams.
+        order = np.argsort(np.searchsorted(starts, part_of(grams, parts).astype(np.int64), "right"), kind="stable")
+        by_text = part.column("levels").to_pylist()
+        levels = np.empty(len(grams), np.uint8)
+        levels[order] = np.frombuffer(b"".join(text[number] for number in range(len(starts)) for text in by_text), np.uint8)
+        return known.value.score(tokens, levels)
+
+    return annotate(texts.join(found, "row"), "text", merge, fields, ["key", "row"])
+
+
 def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
     ``learn`` marks the documents that are counted. ``n_known`` tokens occur in them.
     ``base_score`` sums log10((c + 1) / (N + V + 1)) over the tokens, for a token's count c
-    among N tokens of V kinds.
+    among N tokens of V kinds. ``filter_bits`` bounds what one pass holds of the filter, not the
+    filter, and doesn't change the scores.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -283,28 +365,23 @@ def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    bits = filter_bits // parts // 8 * 8
     frequent = _frequent_words(rows)
     shared = spark.sparkContext.broadcast(frequent)
     packed = rows.select("row", "text", "learn").mapInArrow(_packed_grams(shared, parts), "part int, " + ", ".join(f"{c} binary" for c in PACKED[1:]))
     path = fresh_folder(spark, "grams") + "/counted"
-    packed.groupBy("part").applyInArrow(_count_part(shared, parts, bits), COUNTED).write.partitionBy("kind").parquet(path)
+    packed.groupBy("part").applyInArrow(_count_part(shared, parts), COUNTED).write.partitionBy("kind").parquet(path)
     counted = spark.read.schema(COUNTED).parquet(path)
 
-    segments = counted.filter("kind = 'filter'").orderBy("id").collect()  # filter_bits in all
-    by_part = {r["id"]: r["data"] for r in segments}
+    pieces = counted.filter("kind = 'filter'").select("id", "n", "n_distinct", F.octet_length("data").alias("size")).collect()  # one for each part
     words = counted.filter("kind = 'word'").select("id", "n").toArrow()
     ids = words["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
     have = {int(i): int(n) for i, n in zip(ids[order], words["n"].to_numpy()[order])}
-    model = CountFilter(
-        np.frombuffer(b"".join(by_part.get(p, bytes(bits // 8)) for p in range(parts)), np.uint8), parts, bits,
+    model = WordCounts(
         frequent, np.array([have.get(int(w), 0) for w in frequent], np.int64),
-        sum(r["n"] for r in segments), sum(r["n_distinct"] for r in segments),
+        sum(r["n"] for r in pieces), sum(r["n_distinct"] for r in pieces),
     )
-    shared_model = Shared(spark, model)
-    fields = {"n_tokens": "long", "log_common": "double", "known_common": "long", "score": "double"}
-    scored = annotate(rows.select("key", "row", "text"), "text", lambda part: shared_model.value.score(part.column("text")), fields, ["key", "row"])
+    scored = _scored(rows, counted, model, _blocks({r["id"]: r["size"] for r in pieces}, parts, filter_bits // 8), parts)
 
     # Repeated rows have added to the same sums.
     times = rows.groupBy("row").agg(F.count("*").alias("times"))

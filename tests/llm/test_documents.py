@@ -178,6 +178,18 @@ def test_model_scores_seen_pairs_higher(spark):
     assert got[0] > got[5] + 1
 
 
+def test_model_scores_do_not_depend_on_the_filter_size(spark, texts, monkeypatch):
+    """Rare words and pairs count however little of the filter one pass holds."""
+    monkeypatch.setattr(ngram_scores, "PART_BYTES", 20_000)
+    docs = documents(spark, texts + [f"w{k} v{k}" for k in range(300)])
+    docs = docs.union(docs.filter("doc_id < 20"))
+    whole, blocks = (
+        sorted((r["doc_id"], round(r["score"], 9)) for r in ngram_scores.ngram_scores(docs, F.lit(True), filter_bits=bits).collect())
+        for bits in (1 << 26, 1 << 10)
+    )
+    assert len(whole) == len(texts) + 320 and blocks == whole
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert repetition.repetition_report(docs).count() == 0
