@@ -33,9 +33,8 @@ class RepetitionRules:
     repeat_words: int = 8
     #: Most words inside repeats, in percent of all words.
     max_repeat_percent: int = 30
-    #: Longest repeat in words, where it also takes more than ``long_repeat_percent`` of the document.
+    #: Longest repeat in words, however long the document is.
     max_longest_repeat: int = 50
-    long_repeat_percent: int = 15
 
 
 def repeats(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +88,6 @@ def measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
     n_repeat, longest = repeats(words, rules.repeat_words)
     points = words.inside & ((words.data & 0xC0) != 0x80)
     failed = (n_words < rules.min_words) | (100 * n_repeat > rules.max_repeat_percent * n_words)
-    long = (longest > rules.max_longest_repeat) & (100 * longest > rules.long_repeat_percent * n_words)
     return {
         "n_words": n_words,
         "word_chars": words.per_doc(points, words.offsets),
@@ -98,7 +96,7 @@ def measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
         "n_repeat_words": n_repeat,
         "longest_repeat": longest,
         "base_failed": failed,
-        "kept": ~failed & ~long,
+        "kept": ~failed & (longest <= rules.max_longest_repeat),
     }
 
 

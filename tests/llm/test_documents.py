@@ -58,10 +58,10 @@ def test_a_long_repeat_fails_the_rules(spark):
     around = [" ".join(f"{side}{k}" for k in range(160)) for side in "xyz"]
     texts = [passage.join(around), around[0] + passage + around[1]]
     docs = documents(spark, texts)
-    report = {r["doc_id"]: r for r in repetition.repetition_report(docs, repetition.RepetitionRules(long_repeat_percent=5)).collect()}
+    report = {r["doc_id"]: r for r in repetition.repetition_report(docs).collect()}
     assert report[0]["longest_repeat"] >= 58 and not report[0]["base_failed"]
     assert [report[k]["kept"] for k in (0, 1)] == [False, True]
-    kept = repetition.drop_repetitive(docs, repetition.RepetitionRules(long_repeat_percent=5))
+    kept = repetition.drop_repetitive(docs)
     assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [1]
 
 
