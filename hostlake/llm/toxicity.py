@@ -32,7 +32,7 @@ MISSPELLED, QUOTED = 0.5, 0.25
 #: Words between a match and the quotation marks around it.
 CONTEXT_WORDS = 12
 QUOTES = "\"«»“”„"
-#: Labelled texts to learn from, and terms of the lexicon.
+#: Labelled texts to learn from, and terms of the lexicon besides the words that begin with one of its stems.
 SAMPLE_ROWS = 12_000
 MAX_TERMS = 300
 #: Texts of a class in which a term occurs at least, as a share and as a count; copies count about once.
@@ -202,8 +202,9 @@ class ToxicityModel:
 def learn_terms(labelled: DataFrame) -> list[str]:
     """Words and stems that occur almost only in texts with ``toxic = 1``.
 
-    A stem stands for its words if they are many forms of it. Copies of a text mostly share
-    the smallest hash of their long words, so a term has to occur under enough different ones.
+    A stem stands for its words if they are many forms of it. It has no edits, so the words stay
+    beside it for their misspellings. Copies of a text mostly share the smallest hash of their
+    long words, so a term has to occur under enough different ones.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)")))
 
@@ -224,13 +225,18 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     precise = frequent.join(clean, "term", "left").filter(F.col("bad") >= PRECISION * (F.col("bad") + F.coalesce("good", F.lit(0)) + DOUBT))
     found = {r["term"]: r["bad"] for r in precise.orderBy(F.desc("bad"), "term").limit(MAX_TERMS * 4).collect()}
     terms: list[str] = []
+    forms_of: dict[str, list[str]] = {}  # by stem, the words that may have an edit
     for term in sorted(found, key=lambda t: (not t.endswith("*"), len(t), t)):  # shorter stems first
-        if any(term.startswith(t[:-1]) for t in terms if t.endswith("*")):
+        stem = next((t for t in terms if t.endswith("*") and term.startswith(t[:-1])), None)
+        if stem:
+            if not term.endswith("*") and len(term) >= EDIT_LENGTH:
+                forms_of.setdefault(stem, []).append(term)
             continue
         if term.endswith("*") and any(w.startswith(term[:-1]) and not w.endswith("*") and found[w] >= 0.8 * found[term] for w in found):
             continue  # one word makes up the stem
         terms.append(term)
-    return sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
+    terms = sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
+    return terms + [word for t in terms for word in forms_of.get(t, [])]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -270,7 +276,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
 
 def _scorer(model: ToxicityModel, docs: DataFrame, text: str):
-    shared, curve = Shared(docs.sparkSession, model.automaton), model.curve  # MAX_TERMS bounds it
+    shared, curve = Shared(docs.sparkSession, model.automaton), model.curve  # a few times MAX_TERMS bounds it
     cache: dict = {}
 
     def score(part: pa.RecordBatch) -> list:

@@ -79,6 +79,17 @@ def test_toxicity_of_held_out_and_misspelled_texts(spark):
     assert toxicity.drop_toxic(docs, nothing).count() == 400
 
 
+def test_misspelled_forms_of_a_stem_are_found(spark):
+    pick, forms = random.Random(7), ["gribble", "gribbles", "gribbling", "gribbled"]  # made-up terms of abuse
+    rows = [(k, f"{sentence(pick, 'xx')} {forms[k // 4 % 4] if k % 4 == 0 else ''}", int(k % 4 == 0)) for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text"))
+    assert "grib*" in model.automaton.terms
+    words = ["gribbler", "grabble", "gibbles", "fribbling", "grobbled", "grabbler"]  # made-up misspellings, the last with two edits
+    found = toxicity.find_terms(pa.array(words), model.automaton, model.automaton.classes())
+    assert dict(zip(found.text.tolist(), found.edits.tolist())) == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
+
+
 def test_grades_of_held_out_texts(spark):
     pick = random.Random(6)
     rows, ratings = [], []
