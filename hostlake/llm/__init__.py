@@ -2,8 +2,8 @@
 
 Each module holds one operator on Spark DataFrames: mixing, token counts, chat formatting,
 benchmark decontamination, repetition rules, toxicity, language-model scores, language
-identification, quality grades and near-duplicate groups. ``queries`` applies them to the
-tables of one folder.
+identification, quality grades, near-duplicate groups by shingles and by fingerprints, ranked
+search and embedding whitening. ``queries`` applies them to the tables of one folder.
 """
 
 import sys

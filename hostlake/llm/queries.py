@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from hostlake.llm import (
     decontamination,
+    fingerprints,
     language_id,
     mixing,
     near_duplicates,
     ngram_scores,
     quality_grades,
+    ranked_search,
     repetition,
     token_counts,
     toxicity,
+    whitening,
 )
 from hostlake.llm.sampling import fold
 
@@ -102,3 +105,30 @@ def quality_grade(spark: SparkSession, lake_dir: str) -> DataFrame:
     return graded.select(
         "doc_id", held_out.alias("held_out"), "expected_grade", good.alias("p_good"), best.alias("p_best"), (good >= 0.5).alias("kept")
     )
+
+
+def whitened_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each embedding on the directions of largest variance, scaled to unit variance; one row per component."""
+    rows, found, model = whitening.whiten(_table(spark, lake_dir, "embeddings").select("vec_id", "embedding"))
+    shares, error = ([float(x) for x in model.explained], model.identity_error) if model else ([], 0.0)
+    out = rows.select("vec_id", F.col(f"{found}.deviation").try_cast("long").alias("deviation"), F.posexplode(f"{found}.whitened").alias("at", "whitened"))
+    return out.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fingerprint_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the group of documents with similar ones by its smallest id."""
+    groups = fingerprints.fingerprint_groups(_table(spark, lake_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_search(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, lake_dir, "documents"), _table(spark, lake_dir, "benchmark"))
