@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hostlake.functions._util import computed_once
 
 #: A field in double quotes loses them, and a doubled quote inside it is one quote.
 CSV_OPTIONS = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+#: JSON as the standard has it.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 #: Dates and times as ISO 8601 writes them.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 
@@ -17,32 +25,38 @@ def csv_record(line: Column, n_fields: int) -> Column:
     return F.from_csv(line, ", ".join(f"_c{i} STRING" for i in range(n_fields)), CSV_OPTIONS)
 
 
-def json_document(line: Column) -> Column:
-    """The line's JSON object as a variant; null if the line is anything but one JSON object.
+def json_record(line: Column, fields: Sequence[str]) -> Column:
+    """The named fields of the line's JSON object as variants; null if the line is anything but one JSON object.
 
-    The line is parsed between brackets with its own length after it, so text that follows
-    the object makes the whole invalid instead of being ignored.
+    The line is parsed once, in a list with an end mark after it, so text that follows the object
+    doesn't go unnoticed. The mark is a hash of the line: nothing in the line can stand for it.
+    If a name occurs twice, its last member counts.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.length(line).cast("string"), F.lit("]")))
-    whole = F.try_variant_get(both, "$[1]", "int") == F.length(line)
-    document = F.try_variant_get(both, "$[0]", "variant")
-    return F.when(whole & F.schema_of_variant(document).startswith("OBJECT"), document)
-
+    end = "end"
+    while end in fields:
+        end += "_"
+    mark = F.xxhash64(line).cast("string")
+    entry = T.StructType([*(T.StructField(f, T.VariantType()) for f in dict.fromkeys(fields)), T.StructField(end, T.StringType())])
+    marked = F.concat(F.lit("["), line, F.lit(f',{{"{end}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(marked, T.ArrayType(entry), JSON_OPTIONS)
+    return computed_once(parsed, lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[end] == mark), F.get(found, F.lit(0))))
 
-def _field(document: Column, name: str) -> Column:
-    return F.try_variant_get(document, "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']", "variant")
 
-
-def json_text(document: Column, name: str) -> tuple[Column, Column]:
+def json_text(record: Column, name: str) -> tuple[Column, Column]:
     """A text field, and whether the field holds something else; absent and null are null."""
-    value = _field(document, name)
+    value = record[name]
     kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     return F.when(kind == "STRING", F.try_variant_get(value, "$", "string")), ~kind.isin("STRING", "VOID")
 
 
-def json_number(document: Column, name: str) -> tuple[Column, Column]:
+def json_text_field(line: Column, name: str) -> Column:
+    """The text field ``name`` of the line's JSON object; null if there is none."""
+    return computed_once(json_record(line, [name]), lambda record: json_text(record, name)[0])
+
+
+def json_number(record: Column, name: str) -> tuple[Column, Column]:
     """A number field as a double, and whether the field holds something else."""
-    value = _field(document, name)
+    value = record[name]
     kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return F.when(number, F.try_variant_get(value, "$", "double")), ~(number | (kind == "VOID"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostlake.feeds import Feed
 from hostlake.functions import paths
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
-from hostlake.functions.records import ISO_TIME, csv_record, json_document, json_number, json_text
+from hostlake.functions.records import ISO_TIME, csv_record, json_number, json_record, json_text
 from hostlake.operators.feed_match import feed_table, folder_ancestors, match_sink_prefix
 from hostlake.sources import bronze
 
@@ -225,7 +225,7 @@ def scan_json(lines: DataFrame) -> DataFrame:
     fields must hold JSON strings, ``first_seen`` an ISO-8601 text, the confidence a
     number), and its fields are all null.
     """
-    parsed = _lines(lines).where(F.col("object_key").endswith(".json")).withColumn("doc", json_document(F.col("line")))
+    parsed = _lines(lines).where(F.col("object_key").endswith(".json")).withColumn("doc", json_record(F.col("line"), ["domain", "first_seen", "threat", "confidence"]))
     (domain, bad_domain), (threat, bad_threat), (seen, bad_seen) = (json_text(F.col("doc"), c) for c in ("domain", "threat", "first_seen"))
     confidence, bad_confidence = json_number(F.col("doc"), "confidence")
     time = F.when(seen.rlike(ISO_TIME), F.try_to_timestamp(seen))

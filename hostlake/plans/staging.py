@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hostlake.feeds import LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
-from hostlake.functions.records import csv_record, json_document, json_text
+from hostlake.functions.records import csv_record, json_text_field
 from hostlake.sources import bronze
 from hostlake.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def value_and_keep(feeds: Sequence[Feed], feed_id: Column, line: Column) -> tupl
             v = csv_record(line, idx + 1)[f.value_field] if idx is not None else F.lit(None).cast("string")
             k = line != ""
         elif f.data_type == "json":
-            v = json_text(json_document(line), f.value_field)[0] if f.value_field else F.lit(None).cast("string")
+            v = json_text_field(line, f.value_field) if f.value_field else F.lit(None).cast("string")
             k = F.lit(True)
         else:
             continue

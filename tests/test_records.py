@@ -21,6 +21,10 @@ JSON_LINES = [
     ('{"domain":"a.b"} garbage', None),
     ('{"domain":"a.b"},{"domain":"c.d"}', None),
     ('{"domain":"a.b"}],[', None),
+    ('{"domain":"a.b"},17', None),
+    ('{"domain":"a.b","domain":"c.d"}', "c.d"),
+    ('{"domain":"a.b","end":"x","x":NaN}', None),
+    ("null", None),
     ('["a.b"]', None),
     ('"a.b"', None),
     ('{"domain":5}', None),
