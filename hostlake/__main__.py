@@ -3,6 +3,7 @@
     python -m hostlake init    --warehouse W [--reset]
     python -m hostlake stage   --lake L --warehouse W --as-of 2025-04-29 [--bucket lake-bronze=s3://...]
     python -m hostlake model   --lake L --warehouse W [--from 2025-04-19 --to 2025-04-25]
+    python -m hostlake update  --lake L --warehouse W    (the model, for what was staged since its last run)
     python -m hostlake land    --lake L --warehouse W --run-ts 2025-04-30T06:07:08 --bucket vendor-drop=s3://... --bucket lake-bronze=s3://...
     python -m hostlake daily   --lake L --warehouse W --run-ts ... --as-of ... --bucket ...
     python -m hostlake calendar --warehouse W
@@ -31,7 +32,7 @@ def _buckets(pairs: list[str]) -> dict[str, str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hostlake")
-    parser.add_argument("command", choices=["init", "stage", "model", "land", "daily", "calendar"])
+    parser.add_argument("command", choices=["init", "stage", "model", "update", "land", "daily", "calendar"])
     parser.add_argument("--lake")
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
@@ -64,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "model":
         rng = (args.first, args.last) if args.first and args.last else None
         print("steps:", ", ".join(modeling.build_model(wh, lake.feeds(), date_range=rng)))
+    elif args.command == "update":
+        print("dates reloaded:", ", ".join(map(str, modeling.update_model(wh, lake.feeds()))) or "none")
     elif args.command == "land":
         listing = lake.source_objects() if args.tables else None
         out = jobs.land(load_feeds(lake.feeds()), _buckets(args.bucket), args.run_ts, wh, listing)

@@ -16,7 +16,7 @@ from hostlake.operators.keys import assign_keys, current_max_key
 from hostlake.operators.star import distinct_members, lookup_keys, new_members
 from hostlake.plans import integrity, modeling, purge
 from hostlake.plans.calendar import build_dim_date
-from hostlake.plans.staging import staged_rows
+from hostlake.plans.staging import stage_feeds, staged_rows
 from hostlake.queries.common import AS_OF, RECENT_DAYS, open_lake, warehouse_from_lake
 from hostlake.schemas import DECLARED_TABLES
 from hostlake.session import fresh_folder
@@ -139,6 +139,16 @@ def restart_build_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     return modeling.natural_fact(wh)
 
 
+def incremental_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The flat table after a full model run, a staging run and an update by the dates that staging wrote."""
+    lake = open_lake(spark, lake_dir)
+    wh = warehouse_from_lake(lake, tables=MODEL_TABLES, silver=True, obt=True)
+    modeling.build_model(wh, lake.feeds())
+    stage_feeds(lake.bronze_lines(), lake.feeds(), wh, AS_OF)
+    changed = modeling.update_model(wh, lake.feeds())
+    return wh.read("obt_hosts").withColumn("reloaded", F.col("date").isin(*changed))
+
+
 def model_date_range(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The model reloaded for one range of silver dates only; other dates untouched."""
     lake = open_lake(spark, lake_dir)

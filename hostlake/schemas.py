@@ -32,6 +32,8 @@ OPS_RAW_LOAD = _struct(
 OPS_STAGE_LOAD = _struct(
     ("stage_load_key", L), ("ts", TS), ("is_success", B), ("param_str", S), ("error_message", S)
 )
+#: What finished model runs covered: one row per run and date, with a digest of the date's silver files.
+OPS_MODEL_LOAD = _struct(("model_load_key", L), ("ts", TS), ("date", D), ("n_files", L), ("files_digest", L))
 DIM_DATE = _struct(
     ("date", D),
     ("year", I),
@@ -66,6 +68,7 @@ ALL_TABLES: dict[str, T.StructType] = {
     **DECLARED_TABLES,
     "stg_hosts": STG_HOSTS,
     "dim_date": DIM_DATE,
+    "ops_model_load": OPS_MODEL_LOAD,
 }
 
 #: A bronze file seen as lines: its bucket-relative key, the 1-based line number and the text.

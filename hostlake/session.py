@@ -54,14 +54,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing is there.
+def read_if_present(
+    spark: SparkSession, path: str, schema: T.StructType | str | None, kind: str = "parquet", **options: str
+) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there; a schema of None is found by Spark.
 
     Spark looks the path up on its own filesystem. Any other failure is raised: a table that
     can't be read for now must not count as missing.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.format(kind).options(**options)
+        return (reader if schema is None else reader.schema(schema)).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -118,6 +118,20 @@ class Warehouse:
             .parquet(self.silver_path())
         )
 
+    def silver_files(self) -> DataFrame:
+        """``category, vendor, date, file_name, n_bytes`` of every silver file, from a listing: no file is read."""
+        files = read_if_present(self.spark, self.silver_path(), None, "binaryFile", recursiveFileLookup="true")
+        if files is None:
+            return self.spark.createDataFrame([], "category string, vendor string, date date, file_name string, n_bytes long")
+        folder = lambda name: F.url_decode(F.replace(F.regexp_extract("path", f"/{name}=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+        return files.select(
+            folder("category").alias("category"),
+            folder("vendor").alias("vendor"),
+            F.try_to_date(folder("date")).alias("date"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("length").alias("n_bytes"),
+        )
+
     def silver_feed_path(self, category: str, vendor: str) -> str:
         """Folder of one feed's silver table (itself partitioned by date)."""
         return f"{self.silver_path()}/category={category}/vendor={vendor}"
