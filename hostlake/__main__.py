@@ -11,7 +11,8 @@
 The lake folder holds the feed configuration as ``feeds.parquet``; the warehouse folder holds
 the tables the jobs write. Landing lists the source buckets, and staging reads the landed
 files. With ``--tables`` both read ``source_objects.parquet`` and ``bronze_lines.parquet`` of
-the lake folder instead.
+the lake folder instead. With ``--changed``, landing leaves out files that it has copied since
+they were last modified, and a daily run updates the model for the dates that it staged.
 Spark settings (master, ``spark.checkpoint.dir``, time zone) come from spark-submit.
 """
 
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--bucket", action="append", help="bucket=root, once per bucket")
     parser.add_argument("--reset", action="store_true")
     parser.add_argument("--tables", action="store_true", help="read listings and lines from the lake's tables")
+    parser.add_argument("--changed", action="store_true", help="land only new and changed files, model only changed dates")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -69,11 +71,11 @@ def main(argv: list[str] | None = None) -> int:
         print("dates reloaded:", ", ".join(map(str, modeling.update_model(wh, lake.feeds()))) or "none")
     elif args.command == "land":
         listing = lake.source_objects() if args.tables else None
-        out = jobs.land(load_feeds(lake.feeds()), _buckets(args.bucket), args.run_ts, wh, listing)
+        out = jobs.land(load_feeds(lake.feeds()), _buckets(args.bucket), args.run_ts, wh, listing, args.changed)
         print({r["is_success"]: r["count"] for r in out.groupBy("is_success").count().collect()})
     elif args.command == "daily":
         tables = {"listing": lake.source_objects(), "bronze_lines": lake.bronze_lines()} if args.tables else {}
-        print(jobs.daily_run(lake.feeds(), wh, _buckets(args.bucket), args.run_ts, args.as_of, **tables))
+        print(jobs.daily_run(lake.feeds(), wh, _buckets(args.bucket), args.run_ts, args.as_of, only_changed=args.changed, **tables))
     return 0
 
 

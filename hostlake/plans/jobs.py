@@ -30,16 +30,21 @@ class RunReport:
 
 
 def land(
-    feeds: Sequence[Feed], roots: Mapping[str, str], run_ts: dt.datetime, warehouse: Warehouse, listing: DataFrame | None = None
+    feeds: Sequence[Feed],
+    roots: Mapping[str, str],
+    run_ts: dt.datetime,
+    warehouse: Warehouse,
+    listing: DataFrame | None = None,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Land what the vendors' buckets hold, or what ``listing`` says they hold; returns the outcomes."""
     if listing is not None:
-        return landing.land_feeds(listing, feeds, run_ts, roots, warehouse)
+        return landing.land_feeds(listing, feeds, run_ts, roots, warehouse, only_changed)
     outcomes = []
     for bucket in sorted({f.source_bucket for f in feeds}):
         mine = [f for f in feeds if f.source_bucket == bucket]
         found = landing.listing_from_storage(warehouse.spark, roots[bucket])
-        outcomes.append(landing.land_feeds(found, mine, run_ts, roots, warehouse))
+        outcomes.append(landing.land_feeds(found, mine, run_ts, roots, warehouse, only_changed))
     return reduce(DataFrame.unionByName, outcomes)
 
 
@@ -60,18 +65,22 @@ def daily_run(
     as_of: dt.date,
     listing: DataFrame | None = None,
     bronze_lines: DataFrame | None = None,
+    only_changed: bool = False,
 ) -> RunReport:
-    """Land, stage and model in order.
+    """Land, stage and model in order; ``only_changed`` files land and only changed dates are modelled.
 
     By default the source buckets are listed and the landed files staged. ``listing`` replaces
     the first by a table of objects, ``bronze_lines`` the second by a table of lines.
     """
     feeds = load_feeds(feeds_df)
-    outcomes = land(feeds, roots, run_ts, warehouse, listing)
+    outcomes = land(feeds, roots, run_ts, warehouse, listing, only_changed)
     by_outcome = {r["is_success"]: r["count"] for r in outcomes.groupBy("is_success").count().collect()}
     lines = landed_lines(warehouse.spark, feeds, roots, as_of) if bronze_lines is None else bronze_lines
     staged = staging.stage_feeds(lines, feeds_df, warehouse, as_of)
-    steps = modeling.build_model(warehouse, feeds_df)
+    if only_changed:
+        steps = [f"reloaded {day}" for day in modeling.update_model(warehouse, feeds_df)]
+    else:
+        steps = modeling.build_model(warehouse, feeds_df)
     return RunReport(
         landed=by_outcome.get(True, 0),
         landing_failures=by_outcome.get(False, 0),

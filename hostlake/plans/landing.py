@@ -11,6 +11,10 @@
    retried task or a resumed run rewrites the same names.
 4. Audit: the outcomes are materialised once, then appended to ``ops_raw_load``.
 
+With ``only_changed``, a source is left out that an earlier run has copied for the same feed since
+it was last modified. New, changed and failed files remain, so a daily run moves the day's files
+and not the whole bucket.
+
 Buckets are named in the feed table; ``buckets`` maps each name to a filesystem root
 (a local folder or any URI pyarrow can open).
 """
@@ -60,8 +64,8 @@ def destination_key(sink_prefix, key, run_ts: dt.datetime) -> F.Column:
 def copy_plan(listing: DataFrame, feeds: Sequence[Feed], run_ts: dt.datetime) -> DataFrame:
     """The copies a landing run attempts: one row per feed and eligible source object.
 
-    Columns: ``category, vendor, source_bucket, file_source, sink_bucket, file_destination,
-    will_copy`` (false for a source losing a destination collision).
+    Columns: ``category, vendor, source_bucket, file_source, sink_bucket, sink_prefix,
+    file_destination, will_copy`` (false for a source losing a destination collision).
     """
     spark = listing.sparkSession
     eligible = manifest(listing, feeds).where(F.col("skip_reason").isNull())
@@ -75,12 +79,30 @@ def copy_plan(listing: DataFrame, feeds: Sequence[Feed], run_ts: dt.datetime) ->
         "source_bucket",
         F.col("object_key").alias("file_source"),
         "sink_bucket",
+        "sink_prefix",
         destination_key(F.col("sink_prefix"), F.col("object_key"), run_ts).alias("file_destination"),
     )
     w = Window.partitionBy("category", "vendor", "file_destination")
     return planned.withColumn("will_copy", F.col("file_source") == F.max("file_source").over(w))
 
 
+def due_copies(plan: DataFrame, listing: DataFrame, audit: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The copies of a plan that no run before ``run_ts`` has made since the source was last modified.
+
+    A copy counts for the feed in whose sink folder it arrived, so a file that is landed for one
+    feed is still due for another. A source without a time of modification is always due.
+    """
+    modified = listing.select(F.col("object_key").alias("file_source"), "last_modified")
+    earlier = audit.where(F.col("is_success") & (F.col("ts") < F.lit(run_ts).cast("timestamp")))
+    landed = earlier.select(F.col("file_source").alias("source"), F.col("file_destination").alias("arrived"), "ts")
+    known = (
+        (F.col("file_source") == F.col("source"))
+        & F.col("arrived").startswith(F.concat("sink_prefix", F.lit("/")))
+        & (F.col("ts") > F.col("last_modified"))
+    )
+    return plan.join(modified, "file_source").join(landed, known, "left_anti").select(*plan.columns)
+
+
 def _copier(roots: Mapping[str, str]):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -160,14 +182,19 @@ def land_feeds(
     run_ts: dt.datetime,
     roots: Mapping[str, str],
     warehouse: Warehouse,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Land every eligible file of every feed and audit each attempt; returns the outcomes.
 
+    ``only_changed`` leaves out what earlier runs have landed already (see ``due_copies``).
+
     Resumable: copies this run already audited (same ``run_ts``) are not redone, and
     their audit rows are reused, so a restarted run neither copies to a second name nor
     audits an outcome twice.
     """
     plan = copy_plan(listing, feeds, run_ts)
+    if only_changed:
+        plan = due_copies(plan, listing, warehouse.read("ops_raw_load"), run_ts)
     done = cut_lineage(
         warehouse.read("ops_raw_load")
         .where(F.col("ts") == F.lit(run_ts).cast("timestamp"))
@@ -184,8 +211,8 @@ def land_feeds(
 
 
 def listing_from_storage(spark: SparkSession, root: str) -> DataFrame:
-    """List the objects under a bucket root: ``object_key, size_bytes`` (contents not read)."""
+    """List the objects under a bucket root: ``object_key, size_bytes, last_modified`` (contents not read)."""
     from hostlake.sources.bronze import relative_key
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(relative_key(F.col("path"), root).alias("object_key"), F.col("length").alias("size_bytes"))
+    return files.select(relative_key(F.col("path"), root).alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"))
