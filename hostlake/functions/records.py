@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlake.functions._util import computed_once
+from hostlake.schemas import FIELD_LIST
 
 #: A field in double quotes loses them, and a doubled quote inside it is one quote.
 CSV_OPTIONS = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -25,6 +28,73 @@ def csv_record(line: Column, n_fields: int) -> Column:
     return F.from_csv(line, ", ".join(f"_c{i} STRING" for i in range(n_fields)), CSV_OPTIONS)
 
 
+def csv_fields(line: Column) -> Column:
+    """All fields of a header-less record as ``name, text``, named ``_c0``, ``_c1``, ...; an empty one is null."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({quoted}|[^,]*+)"), F.lit(1))
+
+    def named(field: Column, at: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.rlike(f"^{quoted}"), inner).otherwise(field)
+        return F.struct(F.concat(F.lit("_c"), at).alias("name"), F.nullif(text, F.lit("")).alias("text"))
+
+    return F.transform(fields, named)
+
+
+def json_members(line: Column) -> Column:
+    """All members of the line's JSON object as ``name, text``; null if the line is anything but one JSON object.
+
+    A string gives its text, null gives null, and all else stands as written in the line, which
+    no built-in function keeps. If a name occurs twice, its last member counts.
+    """
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def members(text: str, decoder: json.JSONDecoder) -> dict[str, str | None]:
+        skip = json.decoder.WHITESPACE.match
+        found, at = {}, skip(text, 0).end()
+        if text[at : at + 1] != "{":
+            raise ValueError("not an object")
+        at = skip(text, at + 1).end()
+        more = text[at : at + 1] != "}"
+        while more:
+            if text[at : at + 1] != '"':
+                raise ValueError("no name")
+            name, at = json.decoder.scanstring(text, at + 1, True)
+            at = skip(text, at).end()
+            if text[at : at + 1] != ":":
+                raise ValueError("no value")
+            at = skip(text, at + 1).end()
+            value, end = decoder.raw_decode(text, at)
+            found[name] = value if value is None or text[at] == '"' else text[at:end]
+            at = skip(text, end).end()
+            more = text[at : at + 1] == ","
+            at = skip(text, at + 1).end() if more else at
+        if text[at : at + 1] != "}" or skip(text, at + 1).end() < len(text):
+            raise ValueError("no end")
+        return found
+
+    def split(lines: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+        names, texts, ends, missing = [], [], [0], []
+        for line in lines.to_pylist():
+            try:
+                found = members(line, decoder) if line is not None else None
+            except (ValueError, RecursionError):
+                found = None
+            for name, text in (found or {}).items():
+                # Half a surrogate pair is no text.
+                names.append(name.encode(errors="replace").decode())
+                texts.append(text if text is None else text.encode(errors="replace").decode())
+            missing.append(found is None)
+            ends.append(len(names))
+        pairs = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(texts, pa.string())], ["name", "text"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs, mask=pa.array(missing, pa.bool_()))
+
+    return F.arrow_udf(split, FIELD_LIST)(line)
+
+
 def json_record(line: Column, fields: Sequence[str]) -> Column:
     """The named fields of the line's JSON object as variants; null if the line is anything but one JSON object.
 

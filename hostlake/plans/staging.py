@@ -21,14 +21,15 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.feeds import LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
-from hostlake.functions.records import csv_record, json_text_field
+from hostlake.functions.records import csv_fields, csv_record, json_members, json_text_field
+from hostlake.schemas import FIELD_LIST
 from hostlake.sources import bronze
 from hostlake.warehouse import Warehouse
 
@@ -78,6 +79,51 @@ def value_and_keep(feeds: Sequence[Feed], feed_id: Column, line: Column) -> tupl
     return value, F.coalesce(keep, F.lit(False))
 
 
+def other_fields(feeds: Sequence[Feed], feed_id: Column, line: Column) -> Column:
+    """What a line's record says besides the feed's ``value_field``: a list of ``name, text``, sorted by name.
+
+    Empty for text feeds and for lines that are not a JSON object.
+    """
+    of_kind = {kind: [i for i, f in enumerate(feeds) if f.data_type == kind] for kind in ("csv", "json")}
+    own = F.lit(None).cast("string")
+    for i, f in enumerate(feeds):
+        own = F.when(feed_id == i, F.lit(f.value_field)).otherwise(own)
+    found = F.when(feed_id.isin(*of_kind["csv"]), csv_fields(line))
+    if of_kind["json"]:
+        found = found.otherwise(json_members(F.when(feed_id.isin(*of_kind["json"]), line)))
+    others = F.filter(found, lambda field: ~field["name"].eqNullSafe(own))
+    return F.coalesce(F.array_sort(others), F.array().cast(FIELD_LIST))
+
+
+def staged_lines(
+    lines: DataFrame,
+    feeds: Sequence[Feed],
+    as_of: dt.date,
+    all_days: Sequence[dt.date] | None = None,
+    dedupe: bool = True,
+    all_fields: bool = False,
+) -> DataFrame:
+    """Every line of the feeds' window files: ``feed_id, object_key, date, value, keep`` (and ``fields``).
+
+    ``feed_id`` is the feed's position in ``feeds``; ``value`` is null where ``keep`` is false.
+    """
+    files = bronze.window_files(lines, feeds, as_of, all_days)
+    value, keep = value_and_keep(feeds, F.col("feed_id"), F.col("line"))
+    found = {"keep": keep, "value": F.when(keep, value)}
+    if all_fields:
+        found["fields"] = other_fields(feeds, F.col("feed_id"), F.col("line"))
+    rows = files.withColumns(found).drop("line")
+    # Copies of one file line are equal in every column, so grouping on all of them keeps the
+    # aggregation hash-based and shuffles the cleaned value, not the raw line.
+    return rows.distinct() if dedupe and "line_no" in lines.columns else rows
+
+
+def tag_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Rows with the ``vendor`` and ``category`` of their ``feed_id``."""
+    tags = [(i, f.vendor, f.category) for i, f in enumerate(feeds)]
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(tags, "feed_id int, vendor string, category string")), "feed_id")
+
+
 def staged_rows(
     lines: DataFrame,
     feeds: Sequence[Feed],
@@ -93,20 +139,10 @@ def staged_rows(
     Output: ``value, date, vendor, category``.
     """
     feeds = [f for f in feeds if f.data_type in LINE_FORMATS]
-    spark = lines.sparkSession
     if not feeds:
-        return spark.createDataFrame([], "value string, date date, vendor string, category string")
-    files = bronze.window_files(lines, feeds, as_of, all_days)
-    value, keep = value_and_keep(feeds, F.col("feed_id"), F.col("line"))
-    rows = files.where(keep).withColumn("value", value)
-    if dedupe and "line_no" in lines.columns:
-        # Copies of one file line are equal in every column, so grouping on all of them
-        # keeps the aggregation hash-based and shuffles the cleaned value, not the raw line.
-        rows = rows.select("feed_id", "object_key", "line_no", "date", "value").distinct()
-    tags = spark.createDataFrame(
-        [(i, f.vendor, f.category) for i, f in enumerate(feeds)], "feed_id int, vendor string, category string"
-    )
-    return rows.join(F.broadcast(tags), "feed_id").select("value", "date", "vendor", "category")
+        return lines.sparkSession.createDataFrame([], "value string, date date, vendor string, category string")
+    rows = staged_lines(lines.select([c for c in ("object_key", "line_no", "line") if c in lines.columns]), feeds, as_of, all_days, dedupe)
+    return tag_feeds(rows.where("keep"), feeds).select("value", "date", "vendor", "category")
 
 
 def stage_files(
@@ -151,25 +187,55 @@ def stage_columnar(spark: SparkSession, bronze_root: str, feed: Feed, as_of: dt.
 # The staging job
 
 
+@dataclass(frozen=True)
+class RowCounts:
+    """What a run did with one feed: files and lines read, rows kept, those without a value, rows written."""
+
+    n_files: int = 0
+    n_read: int = 0
+    n_kept: int = 0
+    n_no_value: int = 0
+    n_written: int = 0
+
+
 @dataclass(frozen=True)
 class StageOutcome:
     feed: Feed
     is_success: bool
     error_message: str
     finished: dt.datetime
+    rows: RowCounts = RowCounts()
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def feeds_with_files(lines: DataFrame, feeds: Sequence[Feed], as_of: dt.date) -> set[int]:
-    """Positions of the feeds that have at least one file in their window.
+def files_by_feed(lines: DataFrame, feeds: Sequence[Feed], as_of: dt.date) -> dict[int, int]:
+    """How many files each feed has in its window, by position; feeds without files are left out.
 
     Reads only the key column of the window (pushed-down prefixes), then one row per feed.
     """
     keys = bronze.window_files(lines.select("object_key"), feeds, as_of)
-    return {r["feed_id"] for r in keys.select("feed_id").distinct().collect()}
+    return {r["feed_id"]: r["n"] for r in keys.groupBy("feed_id").agg(F.count_distinct("object_key").alias("n")).collect()}
+
+
+def write_feeds(lines: DataFrame, feeds: Sequence[Feed], n_files: Sequence[int], warehouse: Warehouse, as_of: dt.date) -> list[RowCounts]:
+    """Write the feeds' staged rows to silver; returns what was read and written of each feed.
+
+    The rows are counted by the tasks that write them, so there is no second scan, and a task
+    that is tried again counts once. Dropped lines go that far, but only as a flag.
+    """
+    rows = staged_lines(lines, feeds, as_of, all_fields="fields" in warehouse.silver_extra.names)
+    counts = []
+    for i in range(len(feeds)):
+        own, kept = F.col("feed_id") == i, F.col("keep")
+        no_value = F.coalesce(F.col("value") == "", F.lit(True))
+        counts += [F.count_if(c).alias(f"{name}_{i}") for name, c in (("read", own), ("kept", own & kept), ("no_value", own & kept & no_value))]
+    counted = Observation()
+    warehouse.write_silver(tag_feeds(rows, feeds), lambda out: out.observe(counted, *counts).where("keep"))
+    n = counted.get
+    return [RowCounts(n_files[i], n[f"read_{i}"], n[f"kept_{i}"], n[f"no_value_{i}"], n[f"kept_{i}"]) for i in range(len(feeds))]
 
 
 def stage_feeds(
@@ -179,20 +245,23 @@ def stage_feeds(
     as_of: dt.date,
     only: set[tuple[str, str]] | None = None,
 ) -> list[StageOutcome]:
-    """Stage every feed's window into silver and audit each feed in ``ops_stage_load``.
+    """Stage every feed's window into silver and audit each feed in ``ops_stage_load`` and ``ops_stage_rows``.
 
     A feed fails, and its silver stays as it was, when its configuration is invalid (see
     ``validate_feeds``) or it has no file in its window. The other feeds are written in one
     dynamic-overwrite job; should that job fail, each feed is retried alone so that one
     broken feed never stops the others. ``only`` limits the run to some feeds.
+
+    If the warehouse's silver holds ``fields`` (see ``schemas.RECORD_FIELDS``), it gets all that
+    the records say.
     """
     feeds = load_feeds(feeds_df)
     if only is not None:
         feeds = [f for f in feeds if (f.category, f.vendor) in only]
     problems = feed_problems(feeds_frame(lines.sparkSession, feeds)) if feeds else {}
-    present = feeds_with_files(lines, feeds, as_of)
+    present = files_by_feed(lines, feeds, as_of)
     outcomes: list[StageOutcome] = []
-    good: list[Feed] = []
+    good: list[tuple[Feed, int]] = []
     for i, f in enumerate(feeds):
         probs = problems.get((f.category, f.vendor), [])
         if probs:
@@ -201,17 +270,17 @@ def stage_feeds(
         elif i not in present:
             outcomes.append(StageOutcome(f, False, f"read: no {f.data_type} file in the window ending {as_of}", _now()))
         else:
-            good.append(f)
+            good.append((f, present[i]))
     if good:
         try:
-            warehouse.write_silver(staged_rows(lines, good, as_of))
+            counts = write_feeds(lines, *zip(*good), warehouse, as_of)
             done = _now()
-            outcomes.extend(StageOutcome(f, True, "", done) for f in good)
+            outcomes.extend(StageOutcome(f, True, "", done, n) for (f, _), n in zip(good, counts))
         except Exception:
-            for f in good:
+            for f, n_files in good:
                 try:
-                    warehouse.write_silver(staged_rows(lines, [f], as_of))
-                    outcomes.append(StageOutcome(f, True, "", _now()))
+                    counts = write_feeds(lines, [f], [n_files], warehouse, as_of)
+                    outcomes.append(StageOutcome(f, True, "", _now(), counts[0]))
                 except Exception as exc:  # isolate the feed; the audit keeps the reason
                     last = traceback.format_exception_only(type(exc), exc)[-1].strip()
                     outcomes.append(StageOutcome(f, False, f"write: {last[:2000]}", _now()))
@@ -220,8 +289,10 @@ def stage_feeds(
 
 
 def audit_stage_outcomes(warehouse: Warehouse, outcomes: Sequence[StageOutcome]) -> DataFrame:
-    """Append one ``ops_stage_load`` row per outcome, with new unique keys."""
+    """Append one row per outcome to ``ops_stage_load``, with new unique keys, and to ``ops_stage_rows``."""
     spark = warehouse.spark
+    counts = [(o.finished, o.feed.category, o.feed.vendor, o.is_success, *astuple(o.rows)) for o in outcomes]
+    warehouse.append("ops_stage_rows", spark.createDataFrame(counts, warehouse.schema("ops_stage_rows")).coalesce(1))
     rows = [(o.finished, o.is_success, o.feed.param_str(), o.error_message) for o in outcomes]
     df = spark.createDataFrame(rows, "ts timestamp, is_success boolean, param_str string, error_message string")
     return warehouse.append_with_keys("ops_stage_load", df, "stage_load_key")

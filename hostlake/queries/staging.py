@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from hostlake.feeds import LINE_FORMATS, load_feeds
 from hostlake.plans import staging
+from hostlake.plans.modeling import load_stg_hosts
 from hostlake.queries.common import AS_OF, day_range, open_lake, warehouse_from_lake
+from hostlake.schemas import RECORD_FIELDS
+from hostlake.session import fresh_folder
+from hostlake.warehouse import Warehouse
 
 #: The as-of day of the backfill run.
 BACKFILL_AS_OF = dt.date(2025, 4, 15)
@@ -61,6 +65,20 @@ def audit_stage_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return wh.read("ops_stage_load").where(F.col("stage_load_key") > F.lit(before))
 
 
+def stage_row_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What the current staging run read, kept and wrote of each feed."""
+    wh, _ = _run(spark, lake_dir, AS_OF)
+    return wh.read("ops_stage_rows").drop("ts")
+
+
+def stage_all_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The staging table after a run that keeps all that the vendors' records say, not only the host."""
+    lake = open_lake(spark, lake_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"), silver_extra=RECORD_FIELDS)
+    staging.stage_feeds(lake.bronze_lines(), lake.feeds(), wh, AS_OF)
+    return load_stg_hosts(wh, lake.feeds())
+
+
 def silver_bronze_reconcile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per feed and day, the rows silver holds against the rows restaging bronze would give."""
     lake = open_lake(spark, lake_dir)

@@ -21,6 +21,10 @@ SILVER = _struct(("value", S), ("date", D))
 #: The whole silver history of all feeds, tagged with its feed.
 STG_HOSTS = _struct(("value", S), ("date", D), ("vendor", S), ("category", S))
 
+#: All that a record says besides its host, as names with texts.
+FIELD_LIST = T.ArrayType(_struct(("name", S), ("text", S)))
+RECORD_FIELDS = _struct(("fields", FIELD_LIST))
+
 DIM_VENDOR = _struct(("vendor_key", L), ("vendor_name", S))
 DIM_CATEGORY = _struct(("category_key", L), ("category", S))
 DIM_HOST = _struct(("host_key", L), ("host", S))
@@ -34,6 +38,11 @@ OPS_STAGE_LOAD = _struct(
 )
 #: What finished model runs covered: one row per run and date, with a digest of the date's silver files.
 OPS_MODEL_LOAD = _struct(("model_load_key", L), ("ts", TS), ("date", D), ("n_files", L), ("files_digest", L))
+#: What a staging run read of each feed and wrote to silver.
+OPS_STAGE_ROWS = _struct(
+    ("ts", TS), ("category", S), ("vendor", S), ("is_success", B),
+    ("n_files", L), ("n_read", L), ("n_kept", L), ("n_no_value", L), ("n_written", L),
+)
 DIM_DATE = _struct(
     ("date", D),
     ("year", I),
@@ -69,6 +78,7 @@ ALL_TABLES: dict[str, T.StructType] = {
     "stg_hosts": STG_HOSTS,
     "dim_date": DIM_DATE,
     "ops_model_load": OPS_MODEL_LOAD,
+    "ops_stage_rows": OPS_STAGE_ROWS,
 }
 
 #: A bronze file seen as lines: its bucket-relative key, the 1-based line number and the text.

@@ -18,6 +18,8 @@ recovered by running it again; every job here is written to make that rerun safe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +33,16 @@ SILVER_PARTITIONS = ["category", "vendor", "date"]
 
 
 class Warehouse:
-    """Tables of one warehouse root, ``<root>/<name>``."""
+    """Tables of one warehouse root, ``<root>/<name>``.
+
+    ``silver_extra`` names columns that silver and the staging table hold besides the declared
+    ones. Where a feed, or an older file, lacks one, it is null.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, silver_extra: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.silver_extra = silver_extra or T.StructType()
 
     # -- locations -----------------------------------------------------------------------
 
@@ -43,10 +50,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return read_if_present(self.spark, self.path(name), self.schema(name) if name in ALL_TABLES else STG_HOSTS) is not None
+        return read_if_present(self.spark, self.path(name), self.schema(name)) is not None
 
     def schema(self, name: str) -> T.StructType:
-        return ALL_TABLES[name]
+        return T.StructType(STG_HOSTS.fields + self.silver_extra.fields) if name in (SILVER, "stg_hosts") else ALL_TABLES[name]
 
     # -- reads ---------------------------------------------------------------------------
 
@@ -104,14 +111,18 @@ class Warehouse:
         return self.path(SILVER)
 
     def read_silver(self) -> DataFrame:
-        """The whole silver history of all feeds: ``value, date, vendor, category``."""
-        return self.read(SILVER, STG_HOSTS)
+        """The whole silver history of all feeds: ``value, date, vendor, category`` and the extra columns."""
+        return self.read(SILVER)
 
-    def write_silver(self, staged: DataFrame) -> None:
-        """Replace the (feed, date) partitions present in ``staged``; one folder per feed."""
-        out = staged.select("value", "category", "vendor", "date")
+    def write_silver(self, staged: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the (feed, date) partitions present in ``staged``; one folder per feed.
+
+        ``last_step`` transforms the rows in the tasks that write them.
+        """
+        extra = [F.col(f.name) if f.name in staged.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.silver_extra.fields]
         (
-            out.hint("rebalance", *SILVER_PARTITIONS)
+            last_step(staged.hint("rebalance", *SILVER_PARTITIONS))
+            .select("value", *extra, *SILVER_PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SILVER_PARTITIONS)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
+from hostlake.plans.modeling import load_stg_hosts
 from hostlake.queries import staging as q
 from hostlake.queries.common import AS_OF
+from hostlake.schemas import STG_HOSTS
+from hostlake.warehouse import Warehouse
 from tests import brute
 
 AS_OF_FAILED = {("telemetry", "heath"), ("malware", "ivy")}
@@ -123,3 +129,75 @@ def test_broken_feed_is_isolated_and_audited(spark):
     assert [tuple(r) for r in wh.read_silver().collect()] == [("good.example", dt.date(2024, 3, 1), "good", "ads")]
     audit = wh.read("ops_stage_load").collect()
     assert len(audit) == 3 and sum(1 for r in audit if r["is_success"]) == 1
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_stage_row_audit(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    kept, no_value, files, read = Counter(), Counter(), {}, Counter()
+    for v, _, vendor, category in brute.staged(path, AS_OF):
+        kept[category, vendor] += 1
+        no_value[category, vendor] += not v
+    for f in brute.feeds(path):
+        days = {(AS_OF - dt.timedelta(days=i)).isoformat() for i in range(f["days_to_load"])}
+        ext = brute.EXT.get(f["data_type"], "none")
+        for key, _ in brute.lines(path):
+            folder, day, name = [*key.rsplit("/", 2), "", ""][:3]
+            if folder == f["sink_prefix"] and day in days and name[0] not in "_." and name.endswith(ext):
+                files.setdefault((f["category"], f["vendor"]), set()).add(key)
+                read[f["category"], f["vendor"]] += 1
+    feeds = [(f["category"], f["vendor"]) for f in brute.feeds(path)]
+    want = {(*f, f not in AS_OF_FAILED, len(files.get(f, ())), read[f], kept[f], no_value[f], kept[f]) for f in feeds}
+    assert {tuple(r) for r in q.stage_row_audit(spark, path).collect()} == want
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_stage_all_fields(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    rows = q.stage_all_fields(spark, path).collect()
+    assert Counter(tuple(r)[:4] for r in rows) == Counter(brute.staged(path, AS_OF))
+    feeds = {(f["category"], f["vendor"]): f for f in brute.feeds(path)}
+    window = {(c, v): [(AS_OF - dt.timedelta(days=i)).isoformat() for i in range(f["days_to_load"])] for (c, v), f in feeds.items()}
+    want = Counter()
+    for (key, _), line in brute.lines(path).items():
+        for (category, vendor), f in feeds.items():
+            folder, day, name = [*key.rsplit("/", 2), "", ""][:3]
+            if f["data_type"] not in ("csv", "json") or folder != f["sink_prefix"] or day not in window[category, vendor] or not name.endswith(brute.EXT[f["data_type"]]):
+                continue
+            if f["data_type"] == "csv":
+                found = {f"_c{i}": t or None for i, t in enumerate(next(csv.reader([line]), []))}
+            else:
+                try:
+                    found = json.loads(line)
+                except ValueError:
+                    found = {}
+            found.pop(f["value_field"], None)
+            want[category, vendor, tuple(sorted((k, v if v is None or isinstance(v, str) else json.dumps(v)) for k, v in found.items()))] += line != "" or f["data_type"] == "json"
+
+    def text(value, is_json):
+        """Texts that are JSON themselves are compared by what they mean."""
+        try:
+            return json.dumps(json.loads(value)) if is_json and value[0] in "[{0123456789tf-" else value
+        except (TypeError, ValueError):
+            return value
+
+    got = Counter()
+    for r in rows:
+        kind = feeds[r["category"], r["vendor"]]["data_type"]
+        assert r["fields"] == [] or kind != "text"
+        if kind != "text":
+            got[r["category"], r["vendor"], tuple((n, text(t, kind == "json")) for n, t in r["fields"])] += 1
+    assert got == +want
+
+
+def test_columns_of_some_feeds(spark, tmp_path):
+    """An extra column reaches the staging table, null where a feed or an older file lacks it."""
+    day, extra = dt.date(2025, 1, 1), T.StructType().add("threat", "string")
+    old = Warehouse(spark, str(tmp_path))
+    old.write_silver(spark.createDataFrame([("a", day, "v", "ads")], STG_HOSTS))
+    wh = Warehouse(spark, str(tmp_path), silver_extra=extra)
+    wh.write_silver(spark.createDataFrame([("b", day, "w", "ads", "c2", 1)], "value string, date date, vendor string, category string, threat string, other int"))
+    wh.write_silver(spark.createDataFrame([("c", day, "x", "ads")], STG_HOSTS))
+    feeds = spark.createDataFrame([("ads", v) for v in "vwx"], "category string, vendor string")
+    assert {(r["value"], r["threat"]) for r in load_stg_hosts(wh, feeds).collect()} == {("a", None), ("b", "c2"), ("c", None)}
+    assert load_stg_hosts(old, feeds).columns == STG_HOSTS.names
