@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,18 +64,57 @@ def clean_expression(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def dropped_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Lines of text feeds that staging drops (``no_prefix``) or cleans to '' (``empty_value``)."""
-    matched, text = _text_feed_lines(lines, feeds)
+def _keeps(feeds: Sequence[Feed], feed_id: Column, line: Column) -> Column:
+    """Whether the line has its feed's prefix, one CASE branch per distinct prefix."""
     prefixes: dict[str | None, list[int]] = {}
-    for i, f in enumerate(text):
+    for i, f in enumerate(feeds):
         prefixes.setdefault(f.starts_with, []).append(i)
     kept = None
-    for p, ids in prefixes.items():
-        k = keeps_prefix(F.col("line"), p)
-        kept = F.when(F.col("feed_id").isin(*ids), k) if kept is None else kept.when(F.col("feed_id").isin(*ids), k)
+    for prefix, ids in prefixes.items():
+        k = keeps_prefix(line, prefix)
+        kept = F.when(feed_id.isin(*ids), k) if kept is None else kept.when(feed_id.isin(*ids), k)
+    return kept if kept is not None else F.lit(True)
+
+
+def clean_rule_effects(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Per text feed and cleaning rule, how many kept lines the rule changes and how many it empties.
+
+    Each rule gets the text that the rules before it left. Rules without effect, and those of
+    feeds without lines, have rows with 0: ``category, vendor, rule_no, pattern, n_lines,
+    n_changed, n_emptied``.
+    """
+    feeds = [f for f in feeds if f.data_type == "text" and f.clean_rules]
+    spark = lines.sparkSession
+    rules = [(i, f.category, f.vendor, k, pattern) for i, f in enumerate(feeds) for k, (pattern, _) in enumerate(f.clean_rules, 1)]
+    table = spark.createDataFrame(rules, "feed_id int, category string, vendor string, rule_no int, pattern string")
+    text = match_sink_prefix(lines.where(F.col("object_key").endswith(".txt")).select("object_key", "line_no", "line"), "object_key", feeds)
+    rows = text.where(_keeps(feeds, F.col("feed_id"), F.col("line"))).withColumn("text_0", F.col("line"))
+    steps = range(1, max((len(f.clean_rules) for f in feeds), default=0) + 1)
+    for k in steps:  # a projection for each rule, so that no text is cleaned twice
+        one_rule = [replace(f, clean_rules=f.clean_rules[k - 1 : k]) for f in feeds]
+        rows = rows.withColumn(f"text_{k}", _text_rule_value(one_rule, F.col("feed_id"), F.col(f"text_{k - 1}")))
+    effects = {}
+    for k in steps:
+        before, after = F.col(f"text_{k - 1}"), F.col(f"text_{k}")
+        effects |= {f"changed_{k}": before != after, f"emptied_{k}": (before != "") & (after == "")}
+    # Stored copies of a line are dropped by what is counted of it, so the texts aren't shuffled.
+    once = rows.select("feed_id", "object_key", "line_no", *(c.alias(n) for n, c in effects.items())).distinct()
+    counts = once.groupBy("feed_id").agg(F.count("*").alias("n_lines"), *(F.count_if(n).alias(n) for n in effects))
+
+    def of_rule(name: str) -> Column:
+        return F.get(F.array(*(F.col(f"{name}_{k}") for k in steps)), F.col("rule_no") - 1) if steps else F.lit(0)
+
+    found = {"n_lines": F.col("n_lines"), "n_changed": of_rule("changed"), "n_emptied": of_rule("emptied")}
+    out = table.join(counts, "feed_id", "left")
+    return out.select("category", "vendor", "rule_no", "pattern", *(F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in found.items()))
+
+
+def dropped_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Lines of text feeds that staging drops (``no_prefix``) or cleans to '' (``empty_value``)."""
+    matched, text = _text_feed_lines(lines, feeds)
+    kept = _keeps(text, F.col("feed_id"), F.col("line"))
     value = _text_rule_value(text, F.col("feed_id"), F.col("line"))
-    reason = F.when(~F.coalesce(kept, F.lit(True)), F.lit("no_prefix")).when(value == "", F.lit("empty_value"))
+    reason = F.when(~kept, F.lit("no_prefix")).when(value == "", F.lit("empty_value"))
     return (
         matched.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())

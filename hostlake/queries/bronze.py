@@ -16,6 +16,7 @@ from hostlake.functions.cleaning import (
 from hostlake.plans import bronze_reports as br
 from hostlake.queries.common import AS_OF, BRONZE_DAYS, open_lake
 from hostlake.session import fresh_folder
+from hostlake.sources import xml
 
 
 def clean_adblock(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -213,6 +214,20 @@ def scan_json(spark: SparkSession, lake_dir: str) -> DataFrame:
     return records.drop("line")
 
 
+def scan_xml(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Host records of vendor XML files; broken ones flagged and quarantined."""
+    records = xml.scan_xml(open_lake(spark, lake_dir).bronze_lines())
+    path = fresh_folder(spark, "xml-quarantine")
+    records.where("is_corrupt").select("object_key", "record_no", "text").write.mode("overwrite").parquet(path)
+    return records.drop("text")
+
+
+def clean_rule_effects(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many lines each cleaning rule of each text feed changes or empties."""
+    lake = open_lake(spark, lake_dir)
+    return br.clean_rule_effects(lake.bronze_lines(), load_feeds(lake.feeds()))
+
+
 def scan_last_n_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The bronze files each feed's staging reads for the current as-of day."""
     lake = open_lake(spark, lake_dir)

@@ -43,6 +43,8 @@ OPS_STAGE_ROWS = _struct(
     ("ts", TS), ("category", S), ("vendor", S), ("is_success", B),
     ("n_files", L), ("n_read", L), ("n_kept", L), ("n_no_value", L), ("n_written", L),
 )
+#: Where a table stands after its files were joined; the latest version counts.
+TABLE_FOLDERS = _struct(("name", S), ("version", L), ("folder", S))
 DIM_DATE = _struct(
     ("date", D),
     ("year", I),
@@ -72,6 +74,9 @@ DECLARED_TABLES: dict[str, T.StructType] = {
 #: Tables written partitioned by day, so a reload can replace single days.
 DATE_PARTITIONED = {"fact_hosts", "obt_hosts", "stg_hosts"}
 
+#: Tables that every run appends to, so that they gain small files.
+AUDITS = {"ops_raw_load", "ops_stage_load", "ops_stage_rows", "ops_model_load"}
+
 #: Every table the warehouse knows, with its schema.
 ALL_TABLES: dict[str, T.StructType] = {
     **DECLARED_TABLES,
@@ -79,6 +84,7 @@ ALL_TABLES: dict[str, T.StructType] = {
     "dim_date": DIM_DATE,
     "ops_model_load": OPS_MODEL_LOAD,
     "ops_stage_rows": OPS_STAGE_ROWS,
+    "table_folders": TABLE_FOLDERS,
 }
 
 #: A bronze file seen as lines: its bucket-relative key, the 1-based line number and the text.

@@ -18,6 +18,7 @@ recovered by running it again; every job here is written to make that rerun safe
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlake.operators.keys import assign_keys, current_max_key
-from hostlake.schemas import ALL_TABLES, DATE_PARTITIONED, DECLARED_TABLES, STG_HOSTS
+from hostlake.schemas import ALL_TABLES, AUDITS, DATE_PARTITIONED, DECLARED_TABLES, STG_HOSTS
 from hostlake.session import read_if_present
 
+#: Size that joined files should have.
+FILE_BYTES = 128 << 20
+
 SILVER = "silver"
 SILVER_PARTITIONS = ["category", "vendor", "date"]
 
@@ -47,6 +51,10 @@ class Warehouse:
     # -- locations -----------------------------------------------------------------------
 
     def path(self, name: str) -> str:
+        """The table's folder: named like it, or the latest one that ``join_files`` made."""
+        if name in AUDITS:
+            moved = self.read("table_folders").where(F.col("name") == name).agg(F.max_by("folder", "version")).first()[0]
+            name = moved or name
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
@@ -105,6 +113,23 @@ class Warehouse:
         self.append(name, keyed)
         return keyed
 
+    def join_files(self, name: str, file_bytes: int = FILE_BYTES) -> tuple[int, int]:
+        """Join the small files of an audit table; returns the number of files before and after.
+
+        The rows are written to a new folder. When it is complete, one row in ``table_folders``
+        makes it the table: until then readers see the old files, from then on the new ones, and
+        a run that stops in between changes nothing. The old folder is left to its owner.
+        """
+        files = self.spark.read.format("binaryFile").load(self.path(name)).agg(F.count("*"), F.sum("length")).first()
+        n_files, wanted = files[0], max(1, -(-(files[1] or 0) // file_bytes))
+        if n_files <= wanted:
+            return n_files, n_files
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        self.read(name).repartition(wanted).write.parquet(f"{self.root}/{folder}")
+        version = current_max_key(self.read("table_folders"), "version") + 1
+        self.append("table_folders", self.spark.createDataFrame([(name, version, folder)], self.schema("table_folders")).coalesce(1))
+        return n_files, wanted
+
     # -- silver --------------------------------------------------------------------------
 
     def silver_path(self) -> str:

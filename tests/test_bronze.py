@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from hostlake.feeds import Feed
 from hostlake.plans import bronze_reports as br
 from hostlake.queries import bronze as q
+from tests import brute
 from tests.oracle import assert_same_bag, duck
 
 CASES = [
@@ -152,3 +154,32 @@ def test_sample_is_reproducible_and_near_one_percent(spark, lake_dir):
     n = lines.select("object_key", "line_no").distinct().count()
     assert abs(len(rows_a) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5 + 1
     assert len(rows_a) == len(set((r[0], r[1]) for r in rows_a))
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_clean_rule_effects(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    want = {}
+    for f in brute.feeds(path):
+        if f["data_type"] != "text" or not f["clean_rules"]:
+            continue
+        lines = [t for (key, _), t in brute.lines(path).items() if key.startswith(f["sink_prefix"] + "/") and key.endswith(".txt") and t.startswith(f["starts_with"] or "")]
+        n = len(lines)
+        for k, rule in enumerate(f["clean_rules"], 1):
+            after = [brute.java_sub(rule["pattern"], rule["replacement"], t) for t in lines]
+            changed = [(a, b) for a, b in zip(lines, after) if a != b]
+            want[f["category"], f["vendor"], k] = (rule["pattern"], n, len(changed), sum(b == "" for _, b in changed))
+            lines = after
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in q.clean_rule_effects(spark, path).collect()}
+    assert got == want and any(n for _, n, *_ in got.values())
+
+
+def test_rule_effects_of_made_up_rules(spark):
+    feeds = [
+        Feed("ads", "a", "drop", "in", "bronze", "ads/a", "text", 1, None, (("^#.*", ""), ("x", "x"), ("x$", "y"), ("y", "x"))),
+        Feed("ads", "none", "drop", "in", "bronze", "ads/none", "text", 1, None, (("a", "b"),)),
+    ]
+    rows = [("ads/a/d/f.txt", 1, "#c"), ("ads/a/d/f.txt", 1, "#c"), ("ads/a/d/f.txt", 2, "ax"), ("ads/a/d/f.txt", 3, ""), ("ads/a/d/f.csv", 4, "ax")]
+    got = [tuple(r) for r in br.clean_rule_effects(_lines(spark, rows), feeds).orderBy("vendor", "rule_no").collect()]
+    assert [r[4:] for r in got] == [(3, 1, 1), (3, 0, 0), (3, 1, 0), (3, 1, 0), (0, 0, 0)]
+    assert br.clean_rule_effects(_lines(spark, rows), []).count() == 0

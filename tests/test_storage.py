@@ -70,3 +70,33 @@ def test_landed_files_reach_the_model(spark, tmp_path):
     assert sorted(r["value"] for r in warehouse.read_silver().collect()) == ["ad.example", "b.example", "mal.example"]
     hosts = warehouse.read("fact_hosts").join(warehouse.read("dim_host"), "host_key")
     assert sorted(r["host"] for r in hosts.collect()) == ["ad.example", "b.example", "mal.example"]
+
+
+def test_joined_files(spark, tmp_path, monkeypatch):
+    """Appends are joined once; a run that stops before the end changes nothing."""
+    wh = Warehouse(spark, str(tmp_path))
+    wh.init()
+    now = dt.datetime(2025, 1, 1, 6)
+    for k in range(4):
+        rows = spark.createDataFrame([(now, True, f"in/{k}", f"s/{k}"), (now, False, f"in/{k}", "s")], "ts timestamp, is_success boolean, file_source string, file_destination string")
+        wh.append_with_keys("ops_raw_load", rows, "raw_load_key")
+    before = sorted(map(tuple, wh.read("ops_raw_load").collect()))
+    append = Warehouse.append
+
+    def stop(self, name, df):
+        raise KeyboardInterrupt(name)
+
+    monkeypatch.setattr(Warehouse, "append", stop)
+    with pytest.raises(KeyboardInterrupt, match="table_folders"):
+        wh.join_files("ops_raw_load")
+    monkeypatch.setattr(Warehouse, "append", append)
+    assert sorted(map(tuple, wh.read("ops_raw_load").collect())) == before
+    n_files, joined = wh.join_files("ops_raw_load")
+    assert n_files > 4 and joined == 1
+    assert wh.join_files("ops_raw_load") == (1, 1)
+    assert sorted(map(tuple, wh.read("ops_raw_load").collect())) == before and wh.exists("ops_raw_load") and wh.init() == []
+    wh.append_with_keys("ops_raw_load", rows, "raw_load_key")
+    after = [r["raw_load_key"] for r in Warehouse(spark, str(tmp_path)).read("ops_raw_load").collect()]
+    assert len(after) == len(set(after)) == len(before) + 2
+    wh.join_files("ops_raw_load")
+    assert wh.read("ops_raw_load").count() == len(after) and wh.read("ops_stage_load").count() == 0
