@@ -52,9 +52,9 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The table's folder: named like it, or the latest one that ``join_files`` made."""
-        if name in AUDITS:
-            moved = self.read("table_folders").where(F.col("name") == name).agg(F.max_by("folder", "version")).first()[0]
-            name = moved or name
+        moves = read_if_present(self.spark, f"{self.root}/table_folders", self.schema("table_folders")) if name in AUDITS else None
+        if moves is not None:
+            name = moves.where(F.col("name") == name).agg(F.max_by("folder", "version")).first()[0] or name
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
