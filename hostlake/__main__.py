@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         print("calendar rows:", calendar.build_dim_date(wh).count())
     elif args.command == "stage":
         lines = lake.bronze_lines() if args.tables else jobs.landed_lines(spark, load_feeds(lake.feeds()), _buckets(args.bucket), args.as_of)
-        for o in staging.stage_feeds(lines, lake.feeds(), wh, args.as_of):
+        for o in staging.stage_feeds(lines, lake.feeds(), wh, args.as_of, roots=_buckets(args.bucket)):
             print(o.feed.name, "ok" if o.is_success else o.error_message)
     elif args.command == "model":
         rng = (args.first, args.last) if args.first and args.last else None

@@ -22,6 +22,8 @@ from hostlake.schemas import FEEDS
 
 #: Formats staging can read from a bronze line table or from text-like files.
 LINE_FORMATS = ("text", "csv", "json")
+#: Formats whose files staging reads as they are.
+COLUMNAR_FORMATS = ("parquet", "orc")
 #: File extension staged for each format.
 EXTENSIONS = {"text": ".txt", "csv": ".csv", "json": ".json", "parquet": ".parquet", "orc": ".orc"}
 

@@ -76,7 +76,7 @@ def daily_run(
     outcomes = land(feeds, roots, run_ts, warehouse, listing, only_changed)
     by_outcome = {r["is_success"]: r["count"] for r in outcomes.groupBy("is_success").count().collect()}
     lines = landed_lines(warehouse.spark, feeds, roots, as_of) if bronze_lines is None else bronze_lines
-    staged = staging.stage_feeds(lines, feeds_df, warehouse, as_of)
+    staged = staging.stage_feeds(lines, feeds_df, warehouse, as_of, roots=roots)
     if only_changed:
         steps = [f"reloaded {day}" for day in modeling.update_model(warehouse, feeds_df)]
     else:

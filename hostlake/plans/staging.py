@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.feeds import LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
+from hostlake.feeds import COLUMNAR_FORMATS, LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
 from hostlake.functions.records import csv_fields, csv_record, json_members, json_text_field
 from hostlake.schemas import FIELD_LIST
@@ -220,13 +221,12 @@ def files_by_feed(lines: DataFrame, feeds: Sequence[Feed], as_of: dt.date) -> di
     return {r["feed_id"]: r["n"] for r in keys.groupBy("feed_id").agg(F.count_distinct("object_key").alias("n")).collect()}
 
 
-def write_feeds(lines: DataFrame, feeds: Sequence[Feed], n_files: Sequence[int], warehouse: Warehouse, as_of: dt.date) -> list[RowCounts]:
-    """Write the feeds' staged rows to silver; returns what was read and written of each feed.
+def write_feeds(rows: DataFrame, feeds: Sequence[Feed], n_files: Sequence[int], warehouse: Warehouse) -> list[RowCounts]:
+    """Write staged lines to silver as far as they are kept; returns what was read and written of each feed.
 
-    The rows are counted by the tasks that write them, so there is no second scan, and a task
+    ``rows`` are those of ``staged_lines``. They are counted by the tasks that write them, so there is no second scan, and a task
     that is tried again counts once. Dropped lines go that far, but only as a flag.
     """
-    rows = staged_lines(lines, feeds, as_of, all_fields="fields" in warehouse.silver_extra.names)
     counts = []
     for i in range(len(feeds)):
         own, kept = F.col("feed_id") == i, F.col("keep")
@@ -238,12 +238,30 @@ def write_feeds(lines: DataFrame, feeds: Sequence[Feed], n_files: Sequence[int],
     return [RowCounts(n_files[i], n[f"read_{i}"], n[f"kept_{i}"], n[f"no_value_{i}"], n[f"kept_{i}"]) for i in range(len(feeds))]
 
 
+def write_columnar_feed(feed: Feed, bronze_root: str, warehouse: Warehouse, as_of: dt.date) -> StageOutcome:
+    """Stage the Parquet or ORC files of one feed's window; what goes wrong stands in the outcome."""
+    try:
+        records = bronze.read_columnar_files(warehouse.spark, bronze_root, feed, as_of)
+        rows = records.select(F.lit(0).alias("feed_id"), "date", F.col(feed.value_field).cast("string").alias("value"), F.lit(True).alias("keep"))
+        n_files = records.select("object_key").distinct().count()
+        return StageOutcome(feed, True, "", _now(), write_feeds(rows, [feed], [n_files], warehouse)[0])
+    except Exception as error:
+        if isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND":
+            return StageOutcome(feed, False, f"read: no {feed.data_type} file in the window ending {as_of}", _now())
+        return StageOutcome(feed, False, f"write: {_last_line(error)}", _now())
+
+
+def _last_line(error: Exception) -> str:
+    return traceback.format_exception_only(type(error), error)[-1].strip()[:2000]
+
+
 def stage_feeds(
     lines: DataFrame,
     feeds_df: DataFrame,
     warehouse: Warehouse,
     as_of: dt.date,
     only: set[tuple[str, str]] | None = None,
+    roots: Mapping[str, str] | None = None,
 ) -> list[StageOutcome]:
     """Stage every feed's window into silver and audit each feed in ``ops_stage_load`` and ``ops_stage_rows``.
 
@@ -252,13 +270,17 @@ def stage_feeds(
     dynamic-overwrite job; should that job fail, each feed is retried alone so that one
     broken feed never stops the others. ``only`` limits the run to some feeds.
 
+    Lines can't hold Parquet and ORC files. ``roots``, the places of the bronze buckets by name,
+    let the run read such feeds' files themselves; without it they fail as unsupported.
+
     If the warehouse's silver holds ``fields`` (see ``schemas.RECORD_FIELDS``), it gets all that
     the records say.
     """
     feeds = load_feeds(feeds_df)
     if only is not None:
         feeds = [f for f in feeds if (f.category, f.vendor) in only]
-    problems = feed_problems(feeds_frame(lines.sparkSession, feeds)) if feeds else {}
+    columnar = COLUMNAR_FORMATS if roots else ()
+    problems = feed_problems(feeds_frame(lines.sparkSession, feeds), (*LINE_FORMATS, *columnar)) if feeds else {}
     present = files_by_feed(lines, feeds, as_of)
     outcomes: list[StageOutcome] = []
     good: list[tuple[Feed, int]] = []
@@ -267,23 +289,26 @@ def stage_feeds(
         if probs:
             msg = "validate: " + ", ".join(probs)
             outcomes.append(StageOutcome(f, False, msg, _now()))
+        elif f.data_type in columnar:
+            outcomes.append(write_columnar_feed(f, roots[f.sink_bucket], warehouse, as_of))
         elif i not in present:
             outcomes.append(StageOutcome(f, False, f"read: no {f.data_type} file in the window ending {as_of}", _now()))
         else:
             good.append((f, present[i]))
+    all_fields = "fields" in warehouse.silver_extra.names
     if good:
         try:
-            counts = write_feeds(lines, *zip(*good), warehouse, as_of)
+            own, n_files = zip(*good)
+            counts = write_feeds(staged_lines(lines, own, as_of, all_fields=all_fields), own, n_files, warehouse)
             done = _now()
             outcomes.extend(StageOutcome(f, True, "", done, n) for (f, _), n in zip(good, counts))
         except Exception:
             for f, n_files in good:
                 try:
-                    counts = write_feeds(lines, [f], [n_files], warehouse, as_of)
+                    counts = write_feeds(staged_lines(lines, [f], as_of, all_fields=all_fields), [f], [n_files], warehouse)
                     outcomes.append(StageOutcome(f, True, "", _now(), counts[0]))
                 except Exception as exc:  # isolate the feed; the audit keeps the reason
-                    last = traceback.format_exception_only(type(exc), exc)[-1].strip()
-                    outcomes.append(StageOutcome(f, False, f"write: {last[:2000]}", _now()))
+                    outcomes.append(StageOutcome(f, False, f"write: {_last_line(exc)}", _now()))
     audit_stage_outcomes(warehouse, outcomes)
     return outcomes
 
