@@ -3,7 +3,7 @@
 All words and word pairs of the training texts are counted. The filter holds each gram once for
 every power of two up to its count, so repeated membership probes give the count's magnitude in
 a few bits. It grows with the number of grams, so none stays out. It is broadcast in blocks of
-bounded size, one pass over the texts for each block; what the passes find meets by document.
+bounded size, one pass over the texts for each block; what a pass finds goes on with the texts.
 The score of a text is the sum of log10 probabilities that mix pair and word frequencies.
 
 Beside it stands a base score from exact word counts. Grams travel to their counting task as
@@ -18,7 +18,6 @@ read whole.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import bounded_sample
-from hostlake.llm.scratch import Shared, saved
+from hostlake.llm.scratch import Shared, delete_own
 from hostlake.llm.words import NOT_SPACE, ODD, Words, annotate, mix, slices
 from hostlake.session import fresh_folder
 
 END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Most bits of the filter in one broadcast, and bits it needs for each entry at the wanted error rate.
 FILTER_BITS = 1 << 28
-BITS_PER_ENTRY, PROBES = 16, 10
+BITS_PER_ENTRY, PROBES = 8, 5
 #: Text bytes whose grams one counting task holds.
 PART_BYTES = 12_000_000
+#: Text bytes whose grams a task sends together.
+SENT_BYTES = 32_000_000
 #: Texts that tell which words are frequent; a word in so many of them is summed by slice.
 ROUTING_ROWS, ROUTING_TEXTS = 4_000, 4
 #: Weight of pair frequencies against word frequencies.
@@ -182,33 +183,44 @@ def _frequent_words(rows: DataFrame) -> np.ndarray:
 
 
 def _packed_grams(shared, parts: int):
-    """For each part, the slice's pairs and frequent words with counts, and its other words by document."""
+    """For each part, the pairs and frequent words with counts, and its other words by document."""
+
+    def pack_slice(piece: pa.RecordBatch, packs: dict[int, list]) -> None:
+        tokens = Tokens(piece.column("text"))
+        rows = piece.column("row").to_numpy()
+        learn = piece.column("learn").to_numpy(zero_copy_only=False).astype(bool)
+        common, _ = _find(shared.value, tokens.token)
+        grams, n = np.unique(np.concatenate([tokens.pair[learn[tokens.doc]], tokens.token[common & learn[tokens.doc]]]), return_counts=True)
+        # Sorted grams are sorted by part, too.
+        gram_cuts = np.searchsorted(part_of(grams, parts), np.arange(parts + 1))
+        rare, doc = tokens.token[~common], tokens.doc[~common]
+        order = np.lexsort([doc, part_of(rare, parts)])
+        rare, doc = rare[order], doc[order]
+        rare_cuts = np.searchsorted(part_of(rare, parts), np.arange(parts + 1))
+        for part in np.flatnonzero(np.diff(gram_cuts) + np.diff(rare_cuts)).tolist():
+            a, b = gram_cuts[part : part + 2]
+            c, d = rare_cuts[part : part + 2]
+            owners, counts = np.unique(doc[c:d], return_counts=True)
+            packs.setdefault(part, []).append((
+                pack(grams[a:b], GRAM_BYTES), n[a:b].astype("<u4").tobytes(), pack(rare[c:d], WORD_BYTES),
+                rows[owners].astype("<i8").tobytes(), counts.astype("<u4").tobytes(), learn[owners].tobytes(),
+            ))
+
+    def packed(packs: dict[int, list]) -> pa.RecordBatch:
+        columns = zip(*([b"".join(c) for c in zip(*pieces)] for pieces in packs.values()))
+        return pa.RecordBatch.from_arrays([pa.array(list(packs), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], PACKED)
 
     def send(batches):
+        packs, size = {}, 0
         for batch in batches:
             for piece in slices(batch, "text"):
-                tokens = Tokens(piece.column("text"))
-                rows = piece.column("row").to_numpy()
-                learn = piece.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-                common, _ = _find(shared.value, tokens.token)
-                grams, n = np.unique(np.concatenate([tokens.pair[learn[tokens.doc]], tokens.token[common & learn[tokens.doc]]]), return_counts=True)
-                # Sorted grams are sorted by part, too.
-                gram_cuts = np.searchsorted(part_of(grams, parts), np.arange(parts + 1))
-                rare, doc = tokens.token[~common], tokens.doc[~common]
-                order = np.lexsort([doc, part_of(rare, parts)])
-                rare, doc = rare[order], doc[order]
-                rare_cuts = np.searchsorted(part_of(rare, parts), np.arange(parts + 1))
-                out = []
-                for part in range(parts):
-                    a, b = gram_cuts[part : part + 2]
-                    c, d = rare_cuts[part : part + 2]
-                    owners, counts = np.unique(doc[c:d], return_counts=True)
-                    out.append((
-                        part, pack(grams[a:b], GRAM_BYTES), n[a:b].astype("<u4").tobytes(), pack(rare[c:d], WORD_BYTES),
-                        rows[owners].astype("<i8").tobytes(), counts.astype("<u4").tobytes(), learn[owners].tobytes(),
-                    ))
-                columns = list(zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], PACKED)
+                pack_slice(piece, packs)
+                size += piece.nbytes
+                if size > SENT_BYTES:
+                    yield packed(packs)
+                    packs, size = {}, 0
+        if packs:
+            yield packed(packs)
 
     return send
 
@@ -309,19 +321,24 @@ def _scored(rows: DataFrame, counted: DataFrame, words: WordCounts, blocks: list
         by_part = {r["id"]: r["data"] for r in pieces}
         return Shared(spark, FilterBlock([by_part.get(p, b"\0") for p in block], block[0], parts))
 
-    if len(blocks) == 1:
-        whole = broadcast(blocks[0])
-
-        def score(part: pa.RecordBatch) -> list:
-            tokens = Tokens(part.column("text"))
-            return known.value.score(tokens, whole.value.levels(tokens.grams()))
-
-        return annotate(texts, "text", score, fields, ["key", "row"])
-
-    passes = []
+    # Each pass writes the texts anew with the levels found so far, so nothing has to be joined,
+    # and only the last of these tables stays.
+    folder, found = fresh_folder(spark, "levels"), []
     for number, block in enumerate(blocks):
         shared = broadcast(block)
 
+        def levels(part: pa.RecordBatch, grams: np.ndarray, shared=shared, found=tuple(found)) -> np.ndarray:
+            """Levels of the grams from this pass and those before; each column has a block's grams in order."""
+            place, out = part_of(grams, parts).astype(np.int64), np.zeros(len(grams), np.uint8)
+            for column, own in found:
+                out[(place >= own.start) & (place < own.stop)] = np.frombuffer(b"".join(part.column(column).to_pylist()), np.uint8)
+            last = shared.value
+            out[(place >= last.first) & (place < last.first + len(last.start) - 1)] = last.levels(grams)
+            return out
+
+        if block is blocks[-1]:
+            break
+
         def look(part: pa.RecordBatch, shared=shared, block=block) -> list:
             tokens = Tokens(part.column("text"))
             grams = tokens.grams()
@@ -330,25 +347,19 @@ def _scored(rows: DataFrame, counted: DataFrame, words: WordCounts, blocks: list
             ends = pa.array(mine[2 * tokens.first], pa.int32())
             return [pa.Array.from_buffers(pa.binary(), part.num_rows, [None, ends.buffers()[1], pa.py_buffer(shared.value.levels(grams))])]
 
-        passes.append(saved(annotate(texts, "text", look, {"levels": "binary"}, ["row"]), "levels").withColumn("block", F.lit(number)))
+        found.append((f"levels_{number}", block))
+        out = annotate(texts, "text", look, {found[-1][0]: "binary"})
+        out.write.parquet(f"{folder}/{number}")
+        texts = spark.read.schema(out.schema).parquet(f"{folder}/{number}")
+        if number:
+            delete_own(spark, f"{folder}/{number - 1}")
         shared.contents.unpersist()
-    # Repeated rows have equal levels.
-    found = reduce(DataFrame.union, passes).groupBy("row").agg(
-        F.array(*(F.max(F.when(F.col("block") == number, F.col("levels"))) for number in range(len(blocks)))).alias("levels")
-    )
-    starts = np.array([block.start for block in blocks])
 
     def merge(part: pa.RecordBatch) -> list:
         tokens = Tokens(part.column("text"))
-        grams = tokens.grams()
-        # Levels lie by block, and within it in the order of the grams.
-        order = np.argsort(np.searchsorted(starts, part_of(grams, parts).astype(np.int64), "right"), kind="stable")
-        by_text = part.column("levels").to_pylist()
-        levels = np.empty(len(grams), np.uint8)
-        levels[order] = np.frombuffer(b"".join(text[number] for number in range(len(starts)) for text in by_text), np.uint8)
-        return known.value.score(tokens, levels)
-
-    return annotate(texts.join(found, "row"), "text", merge, fields, ["key", "row"])
+        return known.value.score(tokens, levels(part, tokens.grams()))
+
+    return annotate(texts, "text", merge, fields, ["key", "row"])
 
 
 def ngram_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:

@@ -14,6 +14,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller has written in this run, on whatever filesystem it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Shared:
     """An object of this package for all tasks.
 
