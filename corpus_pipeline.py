@@ -1,8 +1,7 @@
 """From raw documents to a training mix, as stages that each read what the one before wrote.
 
 Rules on repetition and toxicity reject documents, one document of each group of near copies
-stays, documents with benchmark passages go, and the rest is mixed by source. A failed run can
-go on from the last stage that was written.
+stays, documents with benchmark passages go, and the rest is mixed by source.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ The language with the largest sum over all words of the text wins.
 
 The model is learned from a bounded sample of labelled texts. Defined results for unusual
 rows: a text that is null or has no letter gets ``und`` with score 0, and so does every text
-if nothing was learned. Rows without a label are not learned from. Texts are read whole.
+if nothing was learned; of languages with equal sums the first in order of name wins. Rows without a label are not learned from. Texts are read whole.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.llm.sampling import bounded_sample
+from hostlake.llm.sampling import STEPS
 from hostlake.llm.scratch import Shared
 from hostlake.llm.words import Words, annotate, byte_set, slices
 
@@ -25,10 +25,9 @@ UNKNOWN = "und"
 #: Bytes of ASCII letters and of all characters beyond ASCII.
 LETTERS = byte_set(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 LONGEST_RUN = 5
-#: Labelled texts to learn from.
-SAMPLE_ROWS = 20_000
-#: Words and character runs that the model holds, the most frequent ones.
-MODEL_ENTRIES = 400_000
+#: Labelled texts to learn from, shared out evenly over the languages, and the least for each.
+SAMPLE_ROWS, LANGUAGE_ROWS = 20_000, 200
+#: Occurrences that a word or character run needs to be learned.
 LEAST_COUNT = 3
 
 
@@ -127,9 +126,18 @@ class LanguageModel:
         return names, score
 
 
-def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries: int = MODEL_ENTRIES) -> LanguageModel:
-    """A model from ``text, lang``; rows without either are left out."""
-    rows = bounded_sample(labelled.select("text", "lang").filter("text is not null and lang is not null"), sample_rows, "text", "lang")
+def sample_by_language(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """About equally many texts of each language, so that rare languages are learned like common ones."""
+    sizes = labelled.groupBy("lang").count()
+    each = max(LANGUAGE_ROWS, sample_rows // max(1, sizes.count()))
+    share = F.least(F.lit(1.0), F.lit(float(each)) / F.col("count"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "text", "lang"), F.lit(STEPS)) / F.lit(float(STEPS))
+    return labelled.join(sizes, "lang").filter(draw < share).select("text", "lang")
+
+
+def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """A model from ``text, lang``; rows without either are left out. The sample bounds its size."""
+    rows = sample_by_language(labelled.select("text", "lang").filter("text is not null and lang is not null"), sample_rows)
 
     def count(batches):
         for lang, size, hashes, n in (found for batch in batches for part in slices(batch, "text") for found in _count_entries(part)):
@@ -137,13 +145,13 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries
             yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "hash", "n"])
 
     counts = rows.mapInArrow(count, "lang string, size bigint, hash bigint, n bigint").groupBy("lang", "size", "hash").agg(F.sum("n").alias("n"))
-    frequent = counts.filter(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "size", "hash", "lang").limit(entries).toArrow()
+    frequent = counts.filter(F.col("n") >= LEAST_COUNT).toArrow()
     return LanguageModel({c: frequent[c].to_numpy() for c in frequent.column_names})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, lang_pred, score`` of every document."""
-    shared = Shared(docs.sparkSession, model)  # MODEL_ENTRIES at most
+    shared = Shared(docs.sparkSession, model)  # as large as its sample allows
 
     def identify(part: pa.RecordBatch) -> list:
         names, score = shared.value.identify(part.column(text))

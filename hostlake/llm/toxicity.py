@@ -32,10 +32,9 @@ MISSPELLED, QUOTED = 0.5, 0.25
 #: Words between a match and the quotation marks around it.
 CONTEXT_WORDS = 12
 QUOTES = "\"«»“”„"
-#: Labelled texts to learn from, and terms of the lexicon besides the words that begin with one of its stems.
+#: Labelled texts to learn from.
 SAMPLE_ROWS = 12_000
-MAX_TERMS = 300
-#: Texts of a class in which a term occurs at least, as a share and as a count; copies count about once.
+#: Toxic texts in which a term occurs at least, as a share and as a count; copies count about once. This also bounds the lexicon.
 LEAST_SHARE, LEAST_TEXTS = 0.01, 4
 #: Share of toxic texts among those with the term, counting a bit of doubt.
 PRECISION, DOUBT = 0.9, 0.4
@@ -204,7 +203,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
 
     A stem stands for its words if they are many forms of it. It has no edits, so the words stay
     beside it for their misspellings. Copies of a text mostly share the smallest hash of their
-    long words, so a term has to occur under enough different ones.
+    long words, so a term has to occur under enough different ones, apart from its own.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)")))
 
@@ -214,16 +213,19 @@ def learn_terms(labelled: DataFrame) -> list[str]:
 
     forms = labelled.select("toxic", words.alias("words")).select(
         "toxic",
-        F.array_min(F.transform(F.filter("words", lambda w: F.length(w) >= COPY_LETTERS), lambda w: F.xxhash64(w))).alias("copy"),
+        F.array_sort(F.transform(F.filter("words", lambda w: F.length(w) >= COPY_LETTERS), lambda w: F.xxhash64(w))).alias("hashes"),
         F.explode(F.array_distinct(F.concat(F.filter("words", lambda w: F.length(w) >= 4), *map(stems, STEMS)))).alias("term"),
     )
+    smallest = F.get("hashes", F.lit(0))
+    copy = F.when(smallest != F.xxhash64("term"), smallest).otherwise(F.get("hashes", F.lit(1)))
+    forms = forms.select("toxic", "term", copy.alias("copy"))
     toxic = labelled.filter("toxic = 1").count()
     least = max(LEAST_TEXTS, int(LEAST_SHARE * toxic))
     frequent = forms.filter("toxic = 1").groupBy("term").agg(F.count("*").alias("bad"), F.countDistinct("copy").alias("texts")).filter(F.col("texts") >= least)
     frequent = saved(frequent, "terms")  # few, as each needs its share of the sample
     clean = forms.filter("toxic = 0").join(F.broadcast(frequent.select("term")), "term").groupBy("term").agg(F.count("*").alias("good"))
     precise = frequent.join(clean, "term", "left").filter(F.col("bad") >= PRECISION * (F.col("bad") + F.coalesce("good", F.lit(0)) + DOUBT))
-    found = {r["term"]: r["bad"] for r in precise.orderBy(F.desc("bad"), "term").limit(MAX_TERMS * 4).collect()}
+    found = {r["term"]: r["bad"] for r in precise.collect()}
     terms: list[str] = []
     forms_of: dict[str, list[str]] = {}  # by stem, the words that may have an edit
     for term in sorted(found, key=lambda t: (not t.endswith("*"), len(t), t)):  # shorter stems first
@@ -235,7 +237,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         if term.endswith("*") and any(w.startswith(term[:-1]) and not w.endswith("*") and found[w] >= 0.8 * found[term] for w in found):
             continue  # one word makes up the stem
         terms.append(term)
-    terms = sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
+    terms.sort(key=lambda t: (-found[t], t))
     return terms + [word for t in terms for word in forms_of.get(t, [])]
 
 
@@ -276,7 +278,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
 
 def _scorer(model: ToxicityModel, docs: DataFrame, text: str):
-    shared, curve = Shared(docs.sparkSession, model.automaton), model.curve  # a few times MAX_TERMS bounds it
+    shared, curve = Shared(docs.sparkSession, model.automaton), model.curve  # LEAST_SHARE bounds it
     cache: dict = {}
 
     def score(part: pa.RecordBatch) -> list:

@@ -31,6 +31,28 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_among_many(spark):
+    """The sample holds few texts, and two languages share most words."""
+    pick = random.Random(2)
+    rows = [(k, sentence(pick, "xx"), f"x{k % 7}") for k in range(4000)] + [(9000 + k, sentence(pick, "yy"), "yy") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn_languages(docs, sample_rows=500)
+    assert model.languages == [*(f"x{k}" for k in range(7)), "yy"]
+    texts = spark.createDataFrame([(k, sentence(pick, "yy")) for k in range(20)], "doc_id long, text string")
+    assert {r["lang_pred"] for r in language_id.identify_languages(texts, model).collect()} == {"yy"}
+
+
+def test_a_lexicon_of_many_terms(spark):
+    """Every term that is precise enough is learned, however many there are. The words are made up."""
+    pick = random.Random(3)
+    word = lambda: "".join(pick.choices("bdgklmnprstvz", k=9))
+    bad, good = [word() for _ in range(420)], [word() for _ in range(200)]
+    rows = [(" ".join(pick.sample(bad, 30) * toxic + pick.choices(good, k=30)), toxic) for toxic in (0, 1) for _ in range(250)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(b in terms or any(t.endswith("*") and b.startswith(t[:-1]) for t in terms) for b in bad)
+    assert not set(good) & set(terms)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
