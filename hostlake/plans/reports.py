@@ -480,3 +480,23 @@ def blocked_requests(requests: DataFrame, silver: DataFrame, day: dt.date) -> Da
     longest = F.max(F.struct(F.col("end.n_labels").alias("n_labels"), F.col("entry")))["entry"]
     best = endings.join(entries, F.col("end.suffix") == F.col("entry")).groupBy("host", "category").agg(longest.alias("entry"))
     return log.join(best, "host").groupBy("category", "entry").agg(F.sum("n").alias("n_requests"), F.count_distinct("user_id").alias("n_users"))
+
+
+def exposed_requests(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """Requests for hosts that were listed only later, from a log ``user_id, host, ts``.
+
+    One row per host and user: ``host, user_id, first_listed, n_requests, last_request``. A host is
+    listed from the first day on which any entry covers it, itself or as a subdomain, in any
+    case. Requests without a time or a user are left out, and so are hosts that nobody lists.
+    They are first counted by host, user and day, so busy hosts stay cheap.
+    """
+    days = (
+        requests.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(F.lower("host").alias("host"), "user_id", F.to_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+    )
+    entries = silver.where(F.col("value") != "").groupBy(F.lower("value").alias("entry")).agg(F.min("date").alias("listed"))
+    endings = days.select("host").distinct().select("host", F.explode(suffixes("host")["suffix"]).alias("entry"))
+    first = endings.join(entries, "entry").groupBy("host").agg(F.min("listed").alias("first_listed"))
+    exposed = days.join(first, "host").where(F.col("date") < F.col("first_listed"))
+    return exposed.groupBy("host", "user_id", "first_listed").agg(F.sum("n").alias("n_requests"), F.max("last").alias("last_request"))

@@ -146,6 +146,22 @@ def staged_rows(
     return tag_feeds(rows.where("keep"), feeds).select("value", "date", "vendor", "category")
 
 
+def trace_listings(lines: DataFrame, feeds: Sequence[Feed], days: Sequence[dt.date], audit: DataFrame) -> DataFrame:
+    """Each host that staging ``days`` of bronze would list, with the file and line that caused it.
+
+    Output: ``host, category, vendor, date, object_key, line_no, line, file_source``. The vendor's
+    file is the one that a successful copy brought to the bronze file; null if the audit has none.
+    """
+    feeds = [f for f in feeds if f.data_type in LINE_FORMATS]
+    files = bronze.window_files(lines.select("object_key", "line_no", "line"), feeds, days[-1], days)
+    value, keep = value_and_keep(feeds, F.col("feed_id"), F.col("line"))
+    listed = files.where(keep).withColumn("host", value).where(F.col("host") != "").distinct()
+    copies = audit.where("is_success").groupBy(F.col("file_destination").alias("object_key")).agg(F.max("file_source").alias("file_source"))
+    return tag_feeds(listed, feeds).join(copies, "object_key", "left").select(
+        "host", "category", "vendor", "date", "object_key", "line_no", "line", "file_source"
+    )
+
+
 def stage_files(
     spark: SparkSession, bronze_root: str, feeds: Sequence[Feed], as_of: dt.date
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hostlake.feeds import LINE_FORMATS, load_feeds
 from hostlake.plans import staging
 from hostlake.plans.modeling import load_stg_hosts
-from hostlake.queries.common import AS_OF, day_range, open_lake, warehouse_from_lake
+from hostlake.queries.common import AS_OF, BRONZE_DAYS, day_range, open_lake, warehouse_from_lake
 from hostlake.schemas import RECORD_FIELDS
 from hostlake.session import fresh_folder
 from hostlake.warehouse import Warehouse
@@ -79,6 +79,12 @@ def stage_all_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
     return load_stg_hosts(wh, lake.feeds())
 
 
+def trace_listings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every listed host with the vendor file and line behind it, to report a wrong one to its vendor."""
+    lake = open_lake(spark, lake_dir)
+    return staging.trace_listings(lake.bronze_lines(), load_feeds(lake.feeds()), day_range(*BRONZE_DAYS), lake.ops_raw_load())
+
+
 def silver_bronze_reconcile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per feed and day, the rows silver holds against the rows restaging bronze would give."""
     lake = open_lake(spark, lake_dir)

@@ -201,3 +201,21 @@ def test_columns_of_some_feeds(spark, tmp_path):
     feeds = spark.createDataFrame([("ads", v) for v in "vwx"], "category string, vendor string")
     assert {(r["value"], r["threat"]) for r in load_stg_hosts(wh, feeds).collect()} == {("a", None), ("b", "c2"), ("c", None)}
     assert load_stg_hosts(old, feeds).columns == STG_HOSTS.names
+
+
+@pytest.mark.parametrize("lake", ["lake_dir", "odd_dir"])
+def test_trace_listings(spark, request, lake):
+    path = request.getfixturevalue(lake)
+    sources = {}
+    for r in pq.read_table(f"{path}/ops_raw_load.parquet").to_pylist():
+        if r["is_success"]:
+            sources[r["file_destination"]] = max(r["file_source"], sources.get(r["file_destination"], ""))
+    want = Counter()
+    for (key, number), line in brute.lines(path).items():
+        folder, day, name = [*key.rsplit("/", 2), "", ""][:3]
+        for f in brute.feeds(path):
+            if folder == f["sink_prefix"] and name[0] not in "_." and name.endswith(brute.EXT.get(f["data_type"], "none")):
+                keep, value = brute.value_of(f, line)
+                if keep and value:
+                    want[value, f["category"], f["vendor"], dt.date.fromisoformat(day), key, number, line, sources.get(key)] += 1
+    assert Counter(tuple(r) for r in q.trace_listings(spark, path).collect()) == want
