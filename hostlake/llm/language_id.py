@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.sampling import STEPS
-from hostlake.llm.scratch import Shared
+from hostlake.llm.scratch import Shared, saved
 from hostlake.llm.words import Words, annotate, byte_set, slices
+from hostlake.operators.star import broadcast_if_small
 
 UNKNOWN = "und"
 #: Bytes of ASCII letters and of all characters beyond ASCII.
@@ -128,11 +129,11 @@ class LanguageModel:
 
 def sample_by_language(labelled: DataFrame, sample_rows: int) -> DataFrame:
     """About equally many texts of each language, so that rare languages are learned like common ones."""
-    sizes = labelled.groupBy("lang").count()
+    sizes = saved(labelled.groupBy("lang").count(), "languages")
     each = max(LANGUAGE_ROWS, sample_rows // max(1, sizes.count()))
     share = F.least(F.lit(1.0), F.lit(float(each)) / F.col("count"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text", "lang"), F.lit(STEPS)) / F.lit(float(STEPS))
-    return labelled.join(sizes, "lang").filter(draw < share).select("text", "lang")
+    return labelled.join(broadcast_if_small(sizes), "lang").filter(draw < share).select("text", "lang")
 
 
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
