@@ -213,7 +213,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
 
     forms = labelled.select("toxic", words.alias("words")).select(
         "toxic",
-        F.array_sort(F.transform(F.filter("words", lambda w: F.length(w) >= COPY_LETTERS), lambda w: F.xxhash64(w))).alias("hashes"),
+        F.slice(F.sort_array(F.transform(F.filter("words", lambda w: F.length(w) >= COPY_LETTERS), lambda w: F.xxhash64(w))), 1, 2).alias("hashes"),
         F.explode(F.array_distinct(F.concat(F.filter("words", lambda w: F.length(w) >= 4), *map(stems, STEMS)))).alias("term"),
     )
     smallest = F.get("hashes", F.lit(0))
