@@ -1,9 +1,11 @@
 """Benchmark decontamination: verbatim matches between test items and training documents.
 
-Each slice of documents is a shard with a suffix array over its words. Every suffix of every
-test item is looked up in it by binary search, those that begin with the same words together;
-the hits give the documents, the places and the longest verbatim match. Test items are broadcast in blocks of bounded size, one pass over the
-documents for each block, so neither side has to fit in memory.
+Each slice of documents is a shard with a suffix array over its words. The suffixes of the test
+items are looked up in it by binary search, those that begin with the same words together; the
+hits give the documents, the places and the longest verbatim match. A suffix is only looked up
+if the hash of its first words occurs in the shard, so a shard's cost hardly depends on the
+number of items. Test items are broadcast in blocks of bounded size, one pass over the documents
+for each block, so neither side has to fit in memory.
 
 A match is ten consecutive words of an item, or the whole item if it has fewer. Defined results
 for unusual rows: a null or empty text has no words, matches nothing and, as an item, is no
@@ -50,8 +52,9 @@ class TestItems:
         own = np.zeros(len(start), np.uint64)
         for size in np.unique(need):
             own[need == size] = window_hashes(self.words.astype(np.uint64), size)[start[need == size]] ^ np.uint64(size)
-        _, first, number = np.unique(own, return_index=True, return_inverse=True)
-        self.start, self.need = start[first], need[first]
+        #: The hash of each search's words, sorted.
+        self.key, first, number = np.unique(own, return_index=True, return_inverse=True)
+        self.start, self.need, self.sizes = start[first], need[first], np.unique(need)
         self.shortest = int(need.min()) if len(need) else 0
         #: The items of each search, as runs of ``item``.
         pairs = np.unique(np.stack([number, item]), axis=1) if len(item) else np.zeros((2, 0), np.int64)
@@ -105,18 +108,28 @@ class Shard:
         self.text[offset[1:] - 1] = 0
         self.suffixes = SuffixArray(self.text, depth=tests.longest).order
 
-    def bound(self, tests: TestItems, after: bool) -> np.ndarray:
-        """For each test suffix, the first slot whose suffix is not below it (or is above it)."""
-        low = np.zeros(len(tests.start), np.int64)
-        high = np.full(len(tests.start), len(self.suffixes), np.int64)
+    def likely(self, tests: TestItems) -> np.ndarray:
+        """The searches whose words' hash occurs in the shard."""
+        words, found = self.text.astype(np.uint64), []
+        for size in tests.sizes:
+            own = window_hashes(words, size) ^ np.uint64(size)
+            at = np.minimum(np.searchsorted(tests.key, own), len(tests.key) - 1)
+            found.append(at[tests.key[at] == own])
+        return np.unique(np.concatenate(found))
+
+    def bound(self, tests: TestItems, searches: np.ndarray, after: bool) -> np.ndarray:
+        """For each search, the first slot whose suffix is not below its words (or is above them)."""
+        start, need = tests.start[searches], tests.need[searches]
+        low = np.zeros(len(searches), np.int64)
+        high = np.full(len(searches), len(self.suffixes), np.int64)
         last = len(self.text) - 1
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) // 2
             below = np.full(len(open_), after)
             rest, k = np.arange(len(open_)), 0
-            while len(rest := rest[tests.need[open_[rest]] > k]):
+            while len(rest := rest[need[open_[rest]] > k]):
                 ours = self.text[np.minimum(self.suffixes[middle[rest]] + k, last)]
-                theirs = tests.words[tests.start[open_[rest]] + k]
+                theirs = tests.words[start[open_[rest]] + k]
                 below[rest[ours != theirs]] = (ours < theirs)[ours != theirs]
                 rest, k = rest[ours == theirs], k + 1
             low[open_[below]] = middle[below] + 1
@@ -125,10 +138,11 @@ class Shard:
 
     def matches(self, tests: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``search, first word, words, longest`` of every match; ``longest`` is how far the words go on alike."""
-        low, high = self.bound(tests, False), self.bound(tests, True)
+        searches = self.likely(tests)
+        low, high = self.bound(tests, searches, False), self.bound(tests, searches, True)
         count = high - low
-        search = np.repeat(np.arange(len(count)), count)
-        slot = np.arange(len(search)) - np.repeat(np.cumsum(count) - count, count) + low[search]
+        slot = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
+        search = np.repeat(searches, count)
         at, need = self.suffixes[slot], tests.need[search]
         places, back = np.unique(at, return_inverse=True)
         shared = tests.longest_shared(self.text, places)[back]

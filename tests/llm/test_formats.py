@@ -53,6 +53,27 @@ def test_source_targets_and_taken_words(spark):
     assert again == sorted(map(str, mixing.mix_report(docs).collect()))
 
 
+def test_documents_are_taken_as_often_as_their_weights_say(spark):
+    # Sources "a" and "b" get five and two parts of 60,000 words; "b" holds more than its part.
+    rows = [(k, "w " * 10, "a" if k % 3 == 0 else "b", str(2 ** (k // 3 % 3)), None) for k in range(6000)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    weight = F.when(F.col("copies") != "1", F.col("copies").cast("double"))  # a null weight counts as 1
+    copies, expected = {}, {}
+    seeds = range(4)
+    for seed in seeds:
+        for r in mixing.mix_report(docs, weight=weight, seed=seed).collect():
+            group = rows[r["doc_id"]][2:4]
+            copies.setdefault(group, []).append(r["copies"])
+            expected[group] = r["expected"]
+    # By hand: "a" takes 42,857 words from 20,000, "b" 17,143 from 40,000. Weight 4 of "a" reaches three copies.
+    level = (42_857.14 - 3 * 20_000 / 3) / (20_000 / 3 * 3)
+    by_hand = {("a", "4"): 3, ("a", "2"): 2 * level, ("a", "1"): level}
+    by_hand |= {("b", w): float(w) * 17_142.86 / (40_000 / 3 * 7) for w in "124"}
+    assert expected == pytest.approx(by_hand, rel=1e-2)
+    for group, taken in copies.items():
+        assert sum(taken) / len(taken) == pytest.approx(expected[group], abs=0.03)
+
+
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_report(docs).count() == 0 and mixing.mix_sources(docs).count() == 0
