@@ -13,7 +13,7 @@ like any job reads its settings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +92,19 @@ def load_feeds(feeds_df: DataFrame) -> list[Feed]:
     return sorted(seen.values(), key=lambda f: (f.category, f.vendor))
 
 
+def with_new_rules(feeds: list[Feed], rules: DataFrame) -> list[Feed]:
+    """Feeds configured without filter and rules get the latest that ``rules`` (see ``FEED_RULES``) has for them."""
+    latest = {(r["category"], r["vendor"]): r for r in rules.orderBy("version").collect()}
+
+    def current(feed: Feed) -> Feed:
+        new = latest.get((feed.category, feed.vendor))
+        if new is None or feed.starts_with is not None or feed.clean_rules:
+            return feed
+        return replace(feed, starts_with=new["starts_with"], clean_rules=tuple(map(tuple, new["clean_rules"])))
+
+    return [current(f) for f in feeds]
+
+
 def feeds_frame(spark: SparkSession, feeds: list[Feed]) -> DataFrame:
     """The feed list as a small DataFrame with the configuration schema."""
     rows = [

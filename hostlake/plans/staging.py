@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.feeds import COLUMNAR_FORMATS, LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds
+from hostlake.feeds import COLUMNAR_FORMATS, LINE_FORMATS, Feed, feed_problems, feeds_frame, load_feeds, with_new_rules
 from hostlake.functions.cleaning import apply_rules, keeps_prefix
 from hostlake.functions.records import csv_fields, csv_record, json_members, json_text_field
 from hostlake.schemas import FIELD_LIST
@@ -271,6 +271,12 @@ def _last_line(error: Exception) -> str:
     return traceback.format_exception_only(type(error), error)[-1].strip()[:2000]
 
 
+def current_feeds(warehouse: Warehouse, feeds_df: DataFrame) -> list[Feed]:
+    """The configured feeds, with the rules that were given to them since."""
+    feeds = load_feeds(feeds_df)
+    return with_new_rules(feeds, warehouse.read("feed_rules")) if warehouse.exists("feed_rules") else feeds
+
+
 def stage_feeds(
     lines: DataFrame,
     feeds_df: DataFrame,
@@ -289,10 +295,14 @@ def stage_feeds(
     Lines can't hold Parquet and ORC files. ``roots``, the places of the bronze buckets by name,
     let the run read such feeds' files themselves; without it they fail as unsupported.
 
+    Files and rules that ``plans.corrections`` noted in the warehouse are left out and followed.
+
     If the warehouse's silver holds ``fields`` (see ``schemas.RECORD_FIELDS``), it gets all that
     the records say.
     """
-    feeds = load_feeds(feeds_df)
+    feeds = current_feeds(warehouse, feeds_df)
+    if warehouse.exists("withdrawn_files"):
+        lines = bronze.without_files(lines, warehouse.read("withdrawn_files"))
     if only is not None:
         feeds = [f for f in feeds if (f.category, f.vendor) in only]
     columnar = COLUMNAR_FORMATS if roots else ()

@@ -45,6 +45,8 @@ OPS_STAGE_ROWS = _struct(
 )
 #: Where a table stands after its files were joined; the latest version counts.
 TABLE_FOLDERS = _struct(("name", S), ("version", L), ("folder", S))
+#: Bronze files that staging leaves out.
+WITHDRAWN_FILES = _struct(("object_key", S))
 DIM_DATE = _struct(
     ("date", D),
     ("year", I),
@@ -85,15 +87,24 @@ ALL_TABLES: dict[str, T.StructType] = {
     "ops_model_load": OPS_MODEL_LOAD,
     "ops_stage_rows": OPS_STAGE_ROWS,
     "table_folders": TABLE_FOLDERS,
+    "withdrawn_files": WITHDRAWN_FILES,
 }
 
 #: A bronze file seen as lines: its bucket-relative key, the 1-based line number and the text.
 BRONZE_LINES = _struct(("object_key", S), ("line_no", I), ("line", S))
 
-#: Feed configuration.
+#: One replacement of a feed's cleaning rules.
 CLEAN_RULE = T.StructType(
     [T.StructField("pattern", S, True), T.StructField("replacement", S, True)]
 )
+#: Rules that were given to feeds after they had been staged without any; see ``plans.corrections``.
+FEED_RULES = _struct(
+    ("version", L), ("category", S), ("vendor", S), ("starts_with", S), ("clean_rules", T.ArrayType(CLEAN_RULE, True)),
+    ("folder", S), ("is_applied", B),
+)
+ALL_TABLES["feed_rules"] = FEED_RULES
+
+#: Feed configuration.
 FEEDS = T.StructType(
     [
         T.StructField("category", S, False),

@@ -45,6 +45,11 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*cols).distinct()
 
 
+def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of all files but those that ``files`` lists by ``object_key``."""
+    return lines.join(files.select("object_key"), "object_key", "left_anti").select(*lines.columns)
+
+
 def split_staged_key(key: Column | str) -> dict[str, Column]:
     """Parts of a key laid out as ``prefix/day/name``; all '' when it has fewer than two '/'.
 

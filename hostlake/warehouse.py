@@ -18,6 +18,7 @@ recovered by running it again; every job here is written to make that rerun safe
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -155,19 +156,34 @@ class Warehouse:
         )
 
     def silver_files(self) -> DataFrame:
-        """``category, vendor, date, file_name, n_bytes`` of every silver file, from a listing: no file is read."""
+        """``category, vendor, date, file_name, folder, n_bytes`` of every silver file, from a listing: no file is read."""
         files = read_if_present(self.spark, self.silver_path(), None, "binaryFile", recursiveFileLookup="true")
         if files is None:
-            return self.spark.createDataFrame([], "category string, vendor string, date date, file_name string, n_bytes long")
+            return self.spark.createDataFrame([], "category string, vendor string, date date, file_name string, folder string, n_bytes long")
         folder = lambda name: F.url_decode(F.replace(F.regexp_extract("path", f"/{name}=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
         return files.select(
             folder("category").alias("category"),
             folder("vendor").alias("vendor"),
             F.try_to_date(folder("date")).alias("date"),
             F.substring_index("path", "/", -1).alias("file_name"),
+            F.regexp_extract("path", "^(.*)/", 1).alias("folder"),
             F.col("length").alias("n_bytes"),
         )
 
+    def clear_silver(self, feed_days: DataFrame) -> None:
+        """Leave no row in silver for these ``category, vendor, date``, which a batch without rows can't replace."""
+        folders = self.silver_files().join(F.broadcast(feed_days), ["category", "vendor", "date"], "left_semi").select("folder").distinct()
+        for row in folders.collect():  # one for each feed and day at most
+            self._clear_partition(row["folder"], SILVER, SILVER_PARTITIONS)
+
+    def clear_date(self, name: str, day: dt.date) -> None:
+        """Leave no row for a date in a table that is partitioned by date."""
+        self._clear_partition(f"{self.path(name)}/date={day.isoformat()}", name, ["date"])
+
+    def _clear_partition(self, folder: str, name: str, parts: list[str]) -> None:
+        schema = T.StructType([f for f in self.schema(name).fields if f.name not in parts])
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
     def silver_feed_path(self, category: str, vendor: str) -> str:
         """Folder of one feed's silver table (itself partitioned by date)."""
         return f"{self.silver_path()}/category={category}/vendor={vendor}"
