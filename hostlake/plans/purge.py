@@ -1,6 +1,7 @@
 """Purging a vendor: a lake without anything that one vendor supplied.
 
-The purge writes every table anew, without the vendor's rows, into an empty warehouse. Readers
+The purge writes every table anew, audits included, without the vendor's rows, into an empty
+warehouse. Only the calendar has none; build it there as usual. Readers
 switch to it when it is complete, and the owner of the old one deletes it then. A run that
 stops part-way has changed nothing and starts again in another folder.
 
@@ -10,11 +11,11 @@ brings the files back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.feeds import Feed
@@ -43,14 +44,25 @@ def purge_vendor(
     dim_category: DataFrame,
     dim_vendor: DataFrame,
     target: Warehouse,
+    raw_load: DataFrame | None = None,
+    stage_load: DataFrame | None = None,
 ) -> None:
     """Write the lake's tables into ``target`` without the files and rows of ``vendor``.
 
     Fact rows with a null or unknown vendor key belong to others. Keys of what remains don't
-    change, and purging the result again changes nothing.
+    change, and purging the result again changes nothing. ``raw_load`` and ``stage_load`` are the
+    audits of landing and staging, which keep their rows about other vendors' files and feeds.
     """
-    folders = [F.col("object_key").startswith(f"{f.sink_prefix}/") for f in feeds if f.vendor == vendor]
-    target.overwrite("bronze_lines", bronze_lines.where(~reduce(or_, folders, F.lit(False))))
+    prefixes = [f.sink_prefix for f in feeds if f.vendor == vendor]
+
+    def of_others(rows: DataFrame, mine: Callable[[str], Column]) -> DataFrame:
+        return rows.where(~reduce(or_, map(mine, prefixes), F.lit(False)))
+
+    target.overwrite("bronze_lines", of_others(bronze_lines, lambda prefix: F.col("object_key").startswith(f"{prefix}/")))
+    if raw_load is not None:
+        target.overwrite("ops_raw_load", of_others(raw_load, lambda prefix: F.col("file_destination").startswith(f"{prefix}/")))
+    if stage_load is not None:
+        target.overwrite("ops_stage_load", of_others(stage_load, lambda prefix: F.col("param_str").contains(f"source_prefix: {prefix} ")))
 
     silver = silver.withColumn("mine", F.col("vendor").eqNullSafe(vendor))
     target.write_silver(silver.where("NOT mine"))

@@ -296,7 +296,7 @@ def purge_vendor(spark: SparkSession, lake_dir: str) -> DataFrame:
     wh = Warehouse(spark, fresh_folder(spark, "purged"))
     purge.purge_vendor(
         ENDED_VENDOR, load_feeds(lake.feeds()), lake.bronze_lines(), lake.silver_hosts(), lake.fact_hosts(),
-        lake.dim_host(), lake.dim_category(), lake.dim_vendor(), wh,
+        lake.dim_host(), lake.dim_category(), lake.dim_vendor(), wh, lake.ops_raw_load(), lake.ops_stage_load(),
     )
     return wh.read("dim_host")
 

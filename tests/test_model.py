@@ -210,14 +210,18 @@ def test_a_purge_removes_one_vendor_everywhere_and_only_once(spark, lake_dir):
     folders = tuple(f.sink_prefix + "/" for f in feeds if f.vendor == "fjord")
     dims = ("dim_host", "dim_category", "dim_vendor")
     once, twice = (Warehouse(spark, fresh_folder(spark, "purge-test")) for _ in range(2))
-    purge_vendor("fjord", feeds, lk.bronze_lines(), lk.silver_hosts(), lk.fact_hosts(), *map(lk.table, dims), once)
+    purge_vendor("fjord", feeds, lk.bronze_lines(), lk.silver_hosts(), lk.fact_hosts(), *map(lk.table, dims), once, lk.ops_raw_load(), lk.ops_stage_load())
     lines = spark.read.parquet(once.path("bronze_lines"))
-    purge_vendor("fjord", feeds, lines, once.read_silver(), once.read("fact_hosts"), *map(once.read, dims), twice)
+    purge_vendor("fjord", feeds, lines, once.read_silver(), once.read("fact_hosts"), *map(once.read, dims), twice, *map(once.read, ("ops_raw_load", "ops_stage_load")))
+    landed = sum(not r["file_destination"].startswith(folders) for r in lk.ops_raw_load().collect())
+    staged = sum("/fjord " not in r["param_str"] for r in lk.ops_stage_load().collect())
     keys = [r["object_key"] for r in lk.bronze_lines().collect()]
     fjord = [r["vendor_key"] for r in lk.dim_vendor().where("vendor_name = 'fjord'").collect()]
     others = [tuple(r) for r in lk.fact_hosts().select("date", "host_key", "category_key", "vendor_key").collect() if r["vendor_key"] not in fjord]
     for wh in (once, twice):
         assert spark.read.parquet(wh.path("bronze_lines")).count() == sum(not k.startswith(folders) for k in keys) < len(keys)
+        assert wh.read("ops_raw_load").count() == landed < lk.ops_raw_load().count()
+        assert wh.read("ops_stage_load").count() == staged < lk.ops_stage_load().count()
         assert wh.read_silver().count() == lk.silver_hosts().where("vendor <> 'fjord'").count()
         assert sorted(map(repr, others)) == sorted(repr(tuple(r)) for r in wh.read("fact_hosts").collect())
         assert wh.read("obt_hosts").where("vendor = 'fjord'").isEmpty() and wh.read("obt_hosts").count() == len(others)
