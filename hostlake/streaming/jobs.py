@@ -30,6 +30,8 @@ from hostlake.sources import bronze
 
 #: Files per micro-batch of streams whose result doesn't depend on how input is cut.
 FILES_PER_TRIGGER = 64
+#: Size of a micro-batch of landed files. They are small and many, so their number doesn't limit it.
+BYTES_PER_TRIGGER = 4 << 30
 #: A file is new if it wasn't read before, however old it is.
 ANY_AGE = "36500d"
 
@@ -83,25 +85,26 @@ def latest_per_key(spark: SparkSession, out_dir: str, schema: str, keys: Sequenc
 # -- staging bronze files as they arrive ---------------------------------------------------
 
 
-def bronze_file_stream(spark: SparkSession, bronze_root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def bronze_file_stream(spark: SparkSession, bronze_root: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Lines of landed bronze files as a stream: ``object_key, line``."""
     root = bronze_root.rstrip("/")
     lines = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("maxFileAge", ANY_AGE)
         .load(root)
     )
-    return lines.select(bronze.relative_key(F.col("_metadata.file_path"), root).alias("object_key"), F.col("value").alias("line"))
+    return bronze.keyed_lines(lines, root)
 
 
 def staged_stream(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Staged rows of streamed lines: files of any day, by the feeds' staging rules."""
     feeds = [f for f in feeds if f.data_type in ("text", "csv", "json")]
     spark = lines.sparkSession
-    parts = bronze.split_staged_key("object_key")
-    tagged = lines.withColumns(parts).withColumn("date", paths.parse_day(F.col("day_text")))
+    # A generator works the parts of the key out once a line, however many filters use them.
+    parts = F.struct(*(part.alias(name) for name, part in bronze.split_staged_key("object_key").items()))
+    tagged = lines.select("line", F.inline(F.array(parts))).withColumn("date", paths.parse_day(F.col("day_text")))
     ext_of = {"text": ".txt", "csv": ".csv", "json": ".json"}
     table = spark.createDataFrame(
         [(i, f.sink_prefix, ext_of[f.data_type], f.vendor, f.category) for i, f in enumerate(feeds)],

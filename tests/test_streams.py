@@ -115,3 +115,15 @@ def test_bronze_files_are_staged_however_old_they_are(spark, tmp_path):
         os.utime(file, (1.7e9 - 86400 * age,) * 2)
     got = jobs.stage_files_stream(spark, str(tmp_path / "lake"), [feed], str(tmp_path / "silver"), str(tmp_path / "ck"))
     assert sorted(r["value"] for r in got.collect()) == ["2025-04-10.example", "2025-04-11.example"]
+
+
+def test_a_backlog_of_many_small_files_is_one_batch(spark):
+    work = fresh_folder(spark, "many-files")
+    feed = Feed("ads", "oak", "in", "ads/oak", "lake", "ads/oak", "text", 1)
+    os.makedirs(f"{work}/bronze/ads/oak/2025-04-01")
+    for n in range(jobs.FILES_PER_TRIGGER + 1):
+        with open(f"{work}/bronze/ads/oak/2025-04-01/list+{n}_20250401_060000.txt", "w") as out:
+            out.write(f"host{n}.example\n")
+    got = jobs.stage_files_stream(spark, f"{work}/bronze", [feed], f"{work}/silver", f"{work}/checkpoint")
+    assert {r["value"] for r in got.collect()} == {f"host{n}.example" for n in range(jobs.FILES_PER_TRIGGER + 1)}
+    assert [n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()] == ["0"]
