@@ -106,9 +106,14 @@ def vendor_overlap_daily(silver: DataFrame) -> DataFrame:
 
 
 def host_first_last_seen(silver: DataFrame) -> DataFrame:
-    """Per host and feed: first and last listing day and the number of listing days."""
+    """Per host and feed: first and last listing day and the number of listing days.
+
+    Most hosts come once a day, so summing up a scan task's rows before the shuffle would take much
+    memory and save little.
+    """
     return (
         _hosts(silver)
+        .repartition("value", "category", "vendor")
         .groupBy(F.col("value").alias("host"), "category", "vendor")
         .agg(
             F.min("date").alias("first_date"),
