@@ -25,7 +25,8 @@ def _hosts(silver: DataFrame) -> DataFrame:
 
 def hosts_per_vendor_day(silver: DataFrame) -> DataFrame:
     """Entries (nulls and duplicates included) and distinct hosts per day and feed."""
-    return silver.groupBy("date", "category", "vendor").agg(
+    # As in host_first_last_seen, a scan task's hosts are not held in memory before the shuffle.
+    return silver.repartition("date", "category", "vendor", "value").groupBy("date", "category", "vendor").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("value").alias("n_hosts"),
     )
