@@ -1,11 +1,15 @@
-"""How often rows are shuffled."""
+"""How often rows are shuffled, and that scans don't gather what they can't reduce."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from hostlake.operators import star
+from hostlake.plans import reports
+from hostlake.sources import bronze
 
 DAY = dt.date(2025, 4, 1)
 
@@ -26,3 +30,16 @@ def test_key_lookup_shuffles_the_rows_once(spark, monkeypatch):
     assert Counter(r["host_key"] for r in fact.collect()) == {1: 3, 2: 1, 3: 1, None: 2}
     natural = star.resolve_fact(fact, hosts, categories, vendors)
     assert Counter(r["host"] for r in natural.collect()) == {"a": 3, "b": 2, None: 2}
+
+
+@pytest.mark.parametrize("report", [reports.host_first_last_seen, reports.hosts_per_vendor_day])
+def test_host_reports_shuffle_before_they_aggregate(spark, report):
+    silver = spark.createDataFrame([("a", DAY, "v", "c")], "value string, date date, vendor string, category string")
+    assert "HashAggregate" not in plan_of(report(silver)).rpartition("Exchange")[2]
+
+
+def test_copies_of_lines_are_looked_for_after_the_shuffle(spark):
+    lines = spark.createDataFrame([("k", 1, "a"), ("k", 1, "a"), ("k", 2, "a")], "object_key string, line_no int, line string")
+    once = bronze.dedupe_lines(lines)
+    assert "HashAggregate" not in plan_of(once).rpartition("Exchange")[2]
+    assert once.count() == 2
