@@ -155,7 +155,7 @@ def trace_listings(lines: DataFrame, feeds: Sequence[Feed], days: Sequence[dt.da
     feeds = [f for f in feeds if f.data_type in LINE_FORMATS]
     files = bronze.window_files(lines.select("object_key", "line_no", "line"), feeds, days[-1], days)
     value, keep = value_and_keep(feeds, F.col("feed_id"), F.col("line"))
-    listed = files.where(keep).withColumn("host", value).where(F.col("host") != "").distinct()
+    listed = bronze.dedupe_lines(files.where(keep).withColumn("host", value).where(F.col("host") != ""))
     copies = audit.where("is_success").groupBy(F.col("file_destination").alias("object_key")).agg(F.max("file_source").alias("file_source"))
     return tag_feeds(listed, feeds).join(copies, "object_key", "left").select(
         "host", "category", "vendor", "date", "object_key", "line_no", "line", "file_source"
