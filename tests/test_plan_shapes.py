@@ -6,10 +6,13 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hostlake.operators import star
-from hostlake.plans import reports
+from hostlake.plans import reports, scoring
 from hostlake.sources import bronze
+from hostlake.streaming import jobs
+from hostlake.warehouse import Warehouse
 
 DAY = dt.date(2025, 4, 1)
 
@@ -43,3 +46,20 @@ def test_copies_of_lines_are_looked_for_after_the_shuffle(spark):
     once = bronze.dedupe_lines(lines)
     assert "HashAggregate" not in plan_of(once).rpartition("Exchange")[2]
     assert once.count() == 2
+
+
+def test_silver_is_adopted_without_a_sort(spark, tmp_path, monkeypatch):
+    name, writes, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        writes.append((plan_of(self._df), int(spark.conf.get(name))))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(name)
+    rows = [(f"h{n}", DAY + dt.timedelta(days=n % 150), "v", "c") for n in range(600)]  # more days than are written side by side
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_table("silver", spark.createDataFrame(rows, "value string, date date, vendor string, category string"))
+    [(_, side_by_side)] = writes
+    assert side_by_side > 0 and spark.conf.get(name) == before
+    assert sorted(map(tuple, warehouse.read_silver().collect())) == sorted(rows)
