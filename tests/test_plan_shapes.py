@@ -48,7 +48,7 @@ def test_copies_of_lines_are_looked_for_after_the_shuffle(spark):
     assert once.count() == 2
 
 
-def test_silver_is_adopted_without_a_sort(spark, tmp_path, monkeypatch):
+def test_silver_is_adopted_without_a_shuffle_or_sort(spark, tmp_path, monkeypatch):
     name, writes, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
 
     def noted(self, *args, **kwargs):
@@ -60,6 +60,6 @@ def test_silver_is_adopted_without_a_sort(spark, tmp_path, monkeypatch):
     rows = [(f"h{n}", DAY + dt.timedelta(days=n % 150), "v", "c") for n in range(600)]  # more days than are written side by side
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.import_table("silver", spark.createDataFrame(rows, "value string, date date, vendor string, category string"))
-    [(_, side_by_side)] = writes
-    assert side_by_side > 0 and spark.conf.get(name) == before
+    [(plan, side_by_side)] = writes
+    assert "Exchange" not in plan and side_by_side > 0 and spark.conf.get(name) == before
     assert sorted(map(tuple, warehouse.read_silver().collect())) == sorted(rows)
