@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hostlake.feeds import Feed
 from hostlake.functions.hosts import is_valid_host, parent_domain
 from hostlake.operators.feed_match import match_sink_prefix
+from hostlake.session import cut_lineage
 
 #: One host in this many is held out for evaluation.
 HOLDOUT_EVERY = 5
@@ -45,12 +46,12 @@ def is_holdout(host: Column) -> Column:
 
 
 def labeled_hosts(silver: DataFrame) -> DataFrame:
-    """Distinct ``(host, category)`` examples of well-formed hosts."""
-    return (
-        silver.where(F.col("value").isNotNull() & is_valid_host("value"))
-        .select(F.col("value").alias("host"), "category")
-        .distinct()
-    )
+    """Distinct ``(host, category)`` examples of well-formed hosts.
+
+    They are used many times over, so the history is read once and each host checked, not each row.
+    """
+    listed = silver.where(F.col("value").isNotNull()).select(F.col("value").alias("host"), "category").distinct()
+    return cut_lineage(listed).where(is_valid_host("host"))
 
 
 def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +147,7 @@ def classify_hosts(silver: DataFrame, hosts: DataFrame) -> DataFrame:
     """
     examples = labeled_hosts(silver)
     likelihood, cats = train(examples.where(~is_holdout(F.col("host"))))
-    hosts = hosts.select("host").distinct()
+    hosts = cut_lineage(hosts.select("host").distinct())
     if cats.isEmpty():
         return hosts.select("host", F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("probability"))
     model, commonest = held_out_accuracy(examples, likelihood, cats)

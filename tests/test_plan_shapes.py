@@ -63,3 +63,10 @@ def test_silver_is_adopted_without_a_shuffle_or_sort(spark, tmp_path, monkeypatc
     [(plan, side_by_side)] = writes
     assert "Exchange" not in plan and side_by_side > 0 and spark.conf.get(name) == before
     assert sorted(map(tuple, warehouse.read_silver().collect())) == sorted(rows)
+
+
+def test_examples_are_read_from_the_history_once(spark):
+    silver = spark.createDataFrame([("a.example", DAY, "v", "c")] * 2 + [("no host", DAY, "v", "c")], "value string, date date, vendor string, category string")
+    examples = scoring.labeled_hosts(silver)
+    assert "Aggregate" not in plan_of(examples)
+    assert [tuple(r) for r in examples.collect()] == [("a.example", "c")]
