@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlake.feeds import Feed
@@ -154,30 +154,41 @@ def audit_outcome_counts(
 
 # -- lines per feed and day of the run stamp -----------------------------------------------
 
+#: Columns with the line numbers seen of a file, one bit each; together they hold 512 numbers in a row.
+LINE_BITS = [f"lines_{i}" for i in range(8)]
+
+
+def seen_lines(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, file and ``bucket`` of 512 lines: the numbers of the lines in ``rows``, as ``LINE_BITS``.
+
+    Whole numbers, unlike bitmaps, are put together in a hash table, so a task needn't hold and sort its rows.
+    """
+    slot = F.shiftright("line_no", 6).bitwiseAND(7)
+    bits = [F.bit_or(F.when(slot == i, F.expr("shiftleft(1L, line_no)"))).alias(name) for i, name in enumerate(LINE_BITS)]
+    return rows.groupBy(*keys, "object_key", F.shiftright("line_no", 9).alias("bucket")).agg(*bits)
+
 
 def daily_listing_counts(spark: SparkSession, bronze_lines: str, feeds: Sequence[Feed], out_dir: str, checkpoint: str) -> DataFrame:
     """Lines per feed in one-day windows of the file's run stamp (UTC), two-day watermark.
 
     A backlog is one batch, so the watermark never passes rows that are still to be read.
-    The state of a file is a bitmap of its line numbers: a stored copy of a line adds nothing.
+    The state of a file is one bit for each of its line numbers: a stored copy of a line adds nothing.
     """
     lines = parquet_stream(spark, bronze_lines, BRONZE_LINES)
     stamped = lines.withColumn("stamp", paths.run_stamp("object_key")).where(F.col("stamp").isNotNull())
     tagged = match_sink_prefix(stamped, "object_key", feeds)
-    seen = (
-        tagged.withWatermark("stamp", "2 days")
-        .groupBy(F.window("stamp", "1 day"), "category", "vendor", "object_key", F.bitmap_bucket_number("line_no").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "category", "vendor", "object_key", "bucket", "lines")
+    seen = seen_lines(tagged.withWatermark("stamp", "2 days"), F.window("stamp", "1 day"), "category", "vendor").select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "category", "vendor", "object_key", "bucket", *LINE_BITS
     )
     _run(seen.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)), checkpoint)
     latest = latest_per_key(
         spark,
         out_dir,
-        "window_start timestamp, window_end timestamp, category string, vendor string, object_key string, bucket long, lines binary",
+        "window_start timestamp, window_end timestamp, category string, vendor string, object_key string, bucket int, " + ", ".join(f"{name} long" for name in LINE_BITS),
         ["window_start", "category", "vendor", "object_key", "bucket"],
     )
-    return latest.groupBy("window_start", "window_end", "category", "vendor").agg(F.sum(F.bitmap_count("lines")).alias("n_lines"))
+    n_lines = sum(F.coalesce(F.bit_count(name), F.lit(0)) for name in LINE_BITS)
+    return latest.groupBy("window_start", "window_end", "category", "vendor").agg(F.sum(n_lines).alias("n_lines"))
 
 
 # -- first sighting of each host --------------------------------------------------------------

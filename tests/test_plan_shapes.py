@@ -75,3 +75,11 @@ def test_examples_are_read_from_the_history_once(spark):
     examples = scoring.labeled_hosts(silver)
     assert "Aggregate" not in plan_of(examples)
     assert [tuple(r) for r in examples.collect()] == [("a.example", "c")]
+
+
+def test_line_numbers_are_gathered_without_a_sort(spark):
+    numbers = [1, 1, 63, 64, 511, 512, 513, 70_000]
+    rows = spark.createDataFrame([("k", n) for n in numbers], "object_key string, line_no int")
+    seen = jobs.seen_lines(rows)
+    assert "Sort" not in plan_of(seen)
+    assert sum((r[name] or 0).bit_count() if (r[name] or 0) >= 0 else (r[name] + (1 << 64)).bit_count() for r in seen.collect() for name in jobs.LINE_BITS) == 7
