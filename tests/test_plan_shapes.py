@@ -35,6 +35,18 @@ def test_key_lookup_shuffles_the_rows_once(spark, monkeypatch):
     assert Counter(r["host"] for r in natural.collect()) == {"a": 3, "b": 2, None: 2}
 
 
+def test_only_frequent_hosts_are_sent_to_several_tasks(spark, monkeypatch):
+    for name, value in {"BROADCAST_MAX_ROWS": 2, "FREQUENT": 1, "LOOKED_AT": 1.0}.items():
+        monkeypatch.setattr(star, name, value)
+    sent, with_places = [], star.with_places
+    monkeypatch.setattr(star, "with_places", lambda *args: sent.append(with_places(*args)) or sent[-1])
+    listed = [("hot", n) for n in range(500)] + [(f"h{n}", n) for n in range(50)] + [(None, n) for n in range(50)]
+    hosts = spark.createDataFrame([(-1, "hot"), (-2, None)] + [(n, f"h{n}") for n in range(50)], "host_key long, host string")
+    joined = star.join_dimension(spark.createDataFrame(listed, "host string, n int"), hosts, "host", ["n"])
+    assert Counter((r["host"], r["host_key"]) for r in joined.collect()) == {("hot", -1): 500, (None, None): 50, **{(f"h{n}", n): 1 for n in range(50)}}
+    assert Counter(r["host"] for r in sent[0].collect()) == {"hot": star.SPREAD, **{f"h{n}": 1 for n in range(50)}}
+
+
 def test_new_members_are_gathered_once_for_their_keys(spark, tmp_path):
     spark.createDataFrame([(f"h{n % 40}",) for n in range(200)], "value string").write.parquet(f"{tmp_path}/staged")
     fresh = star.distinct_members(spark.read.parquet(f"{tmp_path}/staged"), "value", "host")
