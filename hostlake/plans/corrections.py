@@ -52,10 +52,10 @@ def correct_feed_rule(warehouse: Warehouse, feed: Feed) -> bool:
     folder = last["folder"] if known else f"corrected-{uuid.uuid4().hex[:12]}"
     if not known:
         value, keep = value_and_keep([feed], F.lit(0), F.col("value"))
-        silver.where(own & keep).withColumn("value", value).write.parquet(f"{warehouse.root}/{folder}")
+        warehouse.write_parts(silver.where(own & keep).withColumn("value", value).write, ["date"], f"{warehouse.root}/{folder}")
         note(folder, False)
     cleaned = warehouse.spark.read.schema(silver.schema).parquet(f"{warehouse.root}/{folder}")
-    warehouse.write_silver(cleaned)
+    warehouse.write_silver(cleaned, as_it_lies=True)
     feed_days = warehouse.silver_files().where(own).select("category", "vendor", "date").distinct()
     warehouse.clear_silver(feed_days.join(cleaned.select("date").distinct(), "date", "left_anti"))
     note(folder, True)

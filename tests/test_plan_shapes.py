@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hostlake.feeds import Feed
 from hostlake.operators import keys, star
-from hostlake.plans import reports, scoring
+from hostlake.plans import corrections, reports, scoring
 from hostlake.sources import bronze
 from hostlake.streaming import jobs
 from hostlake.warehouse import Warehouse
@@ -86,6 +87,19 @@ def test_silver_is_adopted_without_a_shuffle_or_sort(spark, tmp_path, monkeypatc
     assert sorted(map(tuple, warehouse.read_silver().collect())) == sorted(rows)
 
 
+def test_a_corrected_history_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write_silver(spark.createDataFrame([(f"|h{n}", DAY + dt.timedelta(days=n % 3), "v", "c") for n in range(9)], "value string, date date, vendor string, category string"))
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **kwargs: plans.append(plan_of(self._df)) or write(self, *args, **kwargs))
+    corrections.correct_feed_rule(wh, Feed("c", "v", "in", "in/v", "out", "c/v", "text", 3, "|", (("^[|]", ""),)))
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert Counter((r["value"], r["date"]) for r in wh.read_silver().collect()) == Counter((f"h{n}", DAY + dt.timedelta(days=n % 3)) for n in range(9))
+    # A rule that no line meets leaves no row.
+    assert corrections.correct_feed_rule(wh, Feed("c", "v", "in", "in/v", "out", "c/v", "text", 3, "none", ()))
+    assert wh.read_silver().count() == 0
+
+
 def test_examples_are_read_from_the_history_once(spark):
     silver = spark.createDataFrame([("a.example", DAY, "v", "c")] * 2 + [("no host", DAY, "v", "c")], "value string, date date, vendor string, category string")
     examples = scoring.labeled_hosts(silver)
